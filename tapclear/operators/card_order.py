@@ -78,9 +78,7 @@ def ordered_history(df: DataFrame, key: str = "card_id", rows_per_segment: int =
     rows = df.where(F.col(key).isNotNull())
     rows = _segment_column(rows, key, rows_per_segment)
     w = Window.partitionBy(key, "_seg").orderBy(*comparison_order())
-    local = rows.withColumn("_rn", F.row_number().over(w)).withColumn(
-        "_lag", F.lag("card_new_value").over(w)
-    )
+    local = rows.select("*", F.row_number().over(w).alias("_rn"), F.lag("card_new_value").over(w).alias("_lag"))
     summary = local.groupBy(key, "_seg").agg(
         F.count("*").alias("_cnt"),
         F.max_by("card_new_value", order_struct()).alias("_last"),
