@@ -1,11 +1,13 @@
 """Gap-free numbering of rows in a global order.
 
-Settlement sequence numbers must follow ``merchant_id`` order across all paid
-merchants.  A window with no partition key would sort every row in one task,
-so the numbering checks the row count first: small sets (the usual case, one
-row per paid merchant) are numbered in one sorted task, larger sets are cut
-into ordered ranges at approximate quantiles, numbered inside each range in
-parallel and shifted by the sizes of the ranges before them.
+Settlement sequence numbers follow ``merchant_id`` order across all paid
+merchants, and document lines follow the document's order.  A window with no
+partition key sorts every row in one task, so the numbering checks the row
+count first: sets up to ``single_task_rows`` (one row per paid merchant, a
+bank file of at most 999,999 records) are numbered in one sorted task.
+Larger sets are range-partitioned on the order, saved to the shared
+checkpoint folder so partition membership is fixed, numbered inside each
+range in parallel and shifted by the sizes of the ranges before them.
 """
 
 from __future__ import annotations
@@ -14,29 +16,28 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SINGLE_TASK_ROWS = 2_000_000
+ROWS_PER_RANGE = 1_000_000
 
 
-def number_rows(df: DataFrame, order_col: str, out_col: str = "row_nr",
-                single_task_rows: int = SINGLE_TASK_ROWS, rows_per_range: int = 1_000_000) -> DataFrame:
-    """Add ``out_col`` = 1, 2, ... following ``order_col`` ascending (a unique numeric key)."""
+def number_rows(df: DataFrame, order: str | list[str], out_col: str = "row_nr",
+                single_task_rows: int = SINGLE_TASK_ROWS, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+    """Add ``out_col`` = 1, 2, ... following ``order`` ascending (NULLs first)."""
+    cols = [order] if isinstance(order, str) else list(order)
     n = df.count()
     if n <= single_task_rows:
-        return df.withColumn(out_col, F.row_number().over(Window.orderBy(F.col(order_col))).cast("long"))
+        return df.withColumn(out_col, F.row_number().over(Window.orderBy(*cols)).cast("long"))
     ranges = max(2, -(-n // rows_per_range))
-    cuts = df.approxQuantile(order_col, [i / ranges for i in range(1, ranges)], 0.0005)
-    cuts = sorted(set(cuts))
-    bucket = F.lit(0)
-    for i, c in enumerate(cuts):
-        bucket = F.when(F.col(order_col) > F.lit(c), F.lit(i + 1)).otherwise(bucket)
-    with_bucket = df.withColumn("_range", bucket)
-    sizes = with_bucket.groupBy("_range").agg(F.count("*").alias("_size"))
+    ranged = df.repartitionByRange(ranges, *cols).withColumn("_range", F.spark_partition_id())
+    ranged = ranged.checkpoint(eager=True)
+    sizes = ranged.groupBy("_range").agg(F.count("*").alias("_size"))
+    # One row per range: the prefix sums run over at most n / rows_per_range rows.
     offsets = sizes.select(
         "_range",
-        (F.sum("_size").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
-    ).fillna(0, ["_offset"])
-    local = F.row_number().over(Window.partitionBy("_range").orderBy(F.col(order_col)))
+        F.coalesce(F.sum("_size").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+    )
+    local = F.row_number().over(Window.partitionBy("_range").orderBy(*cols))
     return (
-        with_bucket.withColumn("_local", local)
+        ranged.withColumn("_local", local)
         .join(F.broadcast(offsets), "_range")
         .withColumn(out_col, (F.col("_offset") + F.col("_local")).cast("long"))
         .drop("_range", "_local", "_offset")
