@@ -40,16 +40,34 @@ def comparison_order() -> list[Column]:
     ]
 
 
-def order_struct() -> Column:
-    """The comparison order as one struct; struct comparison matches the window order."""
-    return F.struct(*[e.alias(f"_o{i}") for i, e in enumerate(comparison_order())])
+def arrival_order() -> list[Column]:
+    """Order of arrival: download time, then number (NULLs last), then the remaining columns."""
+    return [
+        F.col("download_date"),
+        F.col("transaction_nr").isNull(),
+        F.col("transaction_nr"),
+        F.col("transaction_date").isNull(),
+        F.col("transaction_date"),
+        F.col("terminal_id"),
+        F.col("card_old_value"),
+        F.col("amount_cents"),
+        F.col("card_new_value"),
+        F.col("status"),
+        F.col("error_code"),
+    ]
+
+
+def order_struct(order: list[Column] | None = None) -> Column:
+    """An order as one struct; struct comparison matches the window order."""
+    return F.struct(*[e.alias(f"_o{i}") for i, e in enumerate(order or comparison_order())])
 
 
-def _segment_column(df: DataFrame, key: str, rows_per_segment: int) -> DataFrame:
+def _segment_column(df: DataFrame, key: str, rows_per_segment: int, position: Column) -> DataFrame:
     stats = (
         df.where(F.col(key).isNotNull())
+        .withColumn("_pos", position)
         .groupBy(key)
-        .agg(F.count("*").alias("_n"), F.min("transaction_nr").alias("_lo"), F.max("transaction_nr").alias("_hi"))
+        .agg(F.count("*").alias("_n"), F.min("_pos").alias("_lo"), F.max("_pos").alias("_hi"))
         .where(F.col("_n") > rows_per_segment)
         .select(key, F.ceil(F.col("_n") / F.lit(rows_per_segment)).cast("long").alias("_segs"), "_lo", "_hi")
     )
@@ -63,25 +81,31 @@ def _segment_column(df: DataFrame, key: str, rows_per_segment: int) -> DataFrame
     span = (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double")
     seg = (
         F.when(F.col("_segs").isNull(), F.lit(0))
-        .when(F.col("transaction_nr").isNull(), F.col("_segs"))
-        .otherwise(F.floor((F.col("transaction_nr") - F.col("_lo")).cast("double") * F.col("_segs") / span))
+        .when(position.isNull(), F.col("_segs"))
+        .otherwise(F.floor((position - F.col("_lo")).cast("double") * F.col("_segs") / span))
     ).cast("long")
     return joined.withColumn("_seg", seg).drop("_segs", "_lo", "_hi")
 
 
-def ordered_history(df: DataFrame, key: str = "card_id", rows_per_segment: int = ROWS_PER_SEGMENT) -> DataFrame:
+def ordered_history(df: DataFrame, key: str = "card_id", rows_per_segment: int = ROWS_PER_SEGMENT,
+                    order: list[Column] | None = None, position: Column | None = None) -> DataFrame:
     """Rows with non-null ``key`` plus ``seq`` (1-based position) and ``previous_new_value``.
 
     ``df`` must carry the ten feed columns.  Rows whose key is NULL are left out:
-    they belong to no card and are never compared.
+    they belong to no card and are never compared.  ``order`` defaults to the
+    comparison order; ``position`` is a number that never decreases along the
+    order (NULL only at its end) and is used to cut hot keys into segments; it
+    defaults to ``transaction_nr``.
     """
+    order = order or comparison_order()
+    position = F.col("transaction_nr") if position is None else position
     rows = df.where(F.col(key).isNotNull())
-    rows = _segment_column(rows, key, rows_per_segment)
-    w = Window.partitionBy(key, "_seg").orderBy(*comparison_order())
+    rows = _segment_column(rows, key, rows_per_segment, position)
+    w = Window.partitionBy(key, "_seg").orderBy(*order)
     local = rows.select("*", F.row_number().over(w).alias("_rn"), F.lag("card_new_value").over(w).alias("_lag"))
     summary = local.groupBy(key, "_seg").agg(
         F.count("*").alias("_cnt"),
-        F.max_by("card_new_value", order_struct()).alias("_last"),
+        F.max_by("card_new_value", order_struct(order)).alias("_last"),
     )
     ws = Window.partitionBy(key).orderBy("_seg")
     bounds = summary.select(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tapclear.functions.formats import as_date
 from tapclear.operators import fraud
-from tapclear.operators.card_order import ROWS_PER_SEGMENT, order_struct
+from tapclear.operators.card_order import ROWS_PER_SEGMENT, arrival_order, order_struct, ordered_history
 from tapclear.operators.ingest import new_transactions
 from tapclear.sources.schemas import FEED_COLUMNS
 from tapclear.sources.tables import Tables
@@ -338,3 +338,53 @@ def incremental_suspect_changes(spark: SparkSession, base_dir: str, business_dat
     return after.exceptAll(before).withColumn("change", F.lit("added")).unionByName(
         before.exceptAll(after).withColumn("change", F.lit("cleared"))
     )
+
+
+def arrival_order_balance_alerts(spark: SparkSession, base_dir: str, rows_per_segment: int = ROWS_PER_SEGMENT) -> DataFrame:
+    """Feed rows whose old value exceeds the new value of the same card's previously arrived row.
+
+    Rows are taken in arrival order (download time, then number, then
+    transaction time); exact copies after the first are skipped.
+    """
+    rows = Tables(spark, base_dir).raw_transactions.select(*FEED_COLUMNS).distinct()
+    hist = ordered_history(rows, "card_id", rows_per_segment, order=arrival_order(),
+                           position=F.unix_micros(F.col("download_date").cast("timestamp")))
+    return hist.where(fraud.is_break()).select(*fraud.SUSPECT_COLUMNS, "download_date")
+
+
+ARRIVAL_ORDER_BALANCE_ALERTS_SQL = """
+WITH d AS (SELECT DISTINCT transaction_nr, download_date, terminal_id, card_id, transaction_date, card_old_value,
+                  amount_cents, card_new_value, status, error_code FROM raw_transactions WHERE card_id IS NOT NULL),
+h AS (SELECT *, row_number() OVER w AS seq, lag(card_new_value) OVER w AS previous_new_value FROM d
+      WINDOW w AS (PARTITION BY card_id ORDER BY download_date, transaction_nr ASC NULLS LAST,
+                   transaction_date ASC NULLS LAST, terminal_id NULLS FIRST, card_old_value NULLS FIRST,
+                   amount_cents NULLS FIRST, card_new_value NULLS FIRST, status NULLS FIRST, error_code NULLS FIRST))
+SELECT transaction_nr, terminal_id, card_id, transaction_date, card_old_value, card_new_value, previous_new_value,
+       download_date
+FROM h WHERE seq > 1 AND NOT coalesce(card_old_value <= previous_new_value, false)
+"""
+
+
+_CHANGES_ORDER = _ORDER_SQL
+
+INCREMENTAL_SUSPECT_CHANGES_SQL = f"""
+WITH fresh AS (
+  SELECT transaction_nr, download_date, terminal_id, card_id, transaction_date, card_old_value, amount_cents,
+         card_new_value, status, error_code FROM raw_transactions WHERE CAST(download_date AS DATE) <= DATE '2024-01-16'
+  EXCEPT SELECT transaction_nr, download_date, terminal_id, card_id, transaction_date, card_old_value, amount_cents,
+         card_new_value, status, error_code FROM ledger),
+before_rows AS (SELECT transaction_nr, download_date, terminal_id, card_id, transaction_date, card_old_value,
+                       amount_cents, card_new_value, status, error_code FROM ledger WHERE card_id IS NOT NULL),
+after_rows AS (SELECT * FROM before_rows UNION ALL SELECT * FROM fresh WHERE card_id IS NOT NULL),
+b AS (SELECT *, row_number() OVER w AS seq, lag(card_new_value) OVER w AS previous_new_value FROM before_rows
+      WINDOW w AS (PARTITION BY card_id ORDER BY {_CHANGES_ORDER})),
+a AS (SELECT *, row_number() OVER w AS seq, lag(card_new_value) OVER w AS previous_new_value FROM after_rows
+      WINDOW w AS (PARTITION BY card_id ORDER BY {_CHANGES_ORDER})),
+bs AS (SELECT transaction_nr, terminal_id, card_id, transaction_date, card_old_value, card_new_value, previous_new_value
+       FROM b WHERE seq > 1 AND NOT coalesce(card_old_value <= previous_new_value, false)),
+as_ AS (SELECT transaction_nr, terminal_id, card_id, transaction_date, card_old_value, card_new_value, previous_new_value
+        FROM a WHERE seq > 1 AND NOT coalesce(card_old_value <= previous_new_value, false))
+SELECT *, 'added' AS change FROM (SELECT * FROM as_ EXCEPT ALL SELECT * FROM bs)
+UNION ALL
+SELECT *, 'cleared' FROM (SELECT * FROM bs EXCEPT ALL SELECT * FROM as_)
+"""

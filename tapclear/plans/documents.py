@@ -171,3 +171,45 @@ SELECT 'fraud_value', CAST(transaction_nr AS VARCHAR),
        CASE WHEN coalesce(abs(card_old_value), -1) >= coalesce(abs(card_new_value), -1) THEN card_old_value ELSE card_new_value END
 FROM ledger WHERE coalesce(abs(card_old_value) >= 100000000, false) OR coalesce(abs(card_new_value) >= 100000000, false)
 """
+
+
+def _bank_sql(status: str, day: str) -> str:
+    d = day.replace("-", "")
+    ddmmyy = d[6:8] + d[4:6] + d[2:4]
+    return f"""
+WITH c AS (
+  SELECT s.merchant_id, s.lodgement_ref, s.amount_cents, m.account_title,
+         substr(m.bsb, 1, 3) || '-' || substr(m.bsb, 4, 3) || lpad(m.account_nr, 9, ' ') AS account_number,
+         row_number() OVER (ORDER BY s.merchant_id, s.lodgement_ref) AS i
+  FROM settlements s JOIN merchants m ON s.merchant_id = m.merchant_id
+  WHERE s.print_status = '{status}' AND s.settlement_date = DATE '{day}'),
+t AS (SELECT CAST(coalesce(sum(amount_cents), 0) AS BIGINT) AS total, count(*) AS n FROM c),
+o AS (SELECT account_title, substr(bsb, 1, 3) || '-' || substr(bsb, 4, 3) || lpad(account_nr, 9, ' ') AS account_number
+      FROM organisation),
+r AS (
+  SELECT 1 AS record_nr, '0' AS record_type, NULL AS transaction_code, NULL AS account_number,
+         CAST(NULL AS BIGINT) AS amount_cents, NULL AS account_title, NULL AS lodgement_ref, CAST(NULL AS INTEGER) AS record_count
+  UNION ALL SELECT i + 1, '1', '50', account_number, amount_cents, account_title, lodgement_ref, NULL FROM c
+  UNION ALL SELECT n + 2, '1', '13', o.account_number, total, o.account_title, '800500000000000', NULL FROM t, o
+  UNION ALL SELECT n + 3, '7', NULL, NULL, total, NULL, NULL, CAST(n + 1 AS INTEGER) FROM t),
+lines AS (
+  SELECT CAST(record_nr AS INTEGER) AS line_nr, CASE
+    WHEN record_type = '0' THEN '0' || repeat(' ', 17) || '01WBC' || lpad('S/CARD BUS PAYMENTS', 26, ' ')
+         || lpad('038559', 13, ' ') || 'INVOICES' || lpad('{ddmmyy}', 10, ' ')
+    WHEN record_type = '1' THEN '1' || account_number || ' ' || transaction_code || lpad(CAST(amount_cents AS VARCHAR), 10, '0')
+         || rpad(coalesce(account_title, ''), 33, ' ') || CASE WHEN transaction_code = '50' THEN 'F ' ELSE 'N ' END
+         || lodgement_ref || '032-797   001006' || 'SMARTCARD TRANS ' || '00000000'
+    ELSE '7' || rpad('999-999', 19, ' ') || '0000000000' || lpad(CAST(amount_cents AS VARCHAR), 10, '0')
+         || lpad(CAST(amount_cents AS VARCHAR), 10, '0') || repeat(' ', 20) || lpad(CAST(record_count AS VARCHAR), 6, '0')
+    END AS line FROM r)
+"""
+
+
+BANK_FILE_RECORDS_SQL = _bank_sql("F", LAST_SETTLED_DATE) + """
+SELECT CAST(record_nr AS INTEGER) AS record_nr, record_type, transaction_code, account_number, amount_cents,
+       account_title, lodgement_ref, record_count FROM r
+"""
+
+BANK_FILE_TEXT_SQL = _bank_sql("F", LAST_SETTLED_DATE) + "SELECT line_nr, line FROM lines"
+
+REPRINT_BANK_FILE_SQL = _bank_sql("T", "2024-01-12") + "SELECT line_nr, line FROM lines"

@@ -208,3 +208,13 @@ SELECT minimum_dollars,
        count(*) FILTER (WHERE NOT coalesce(total_cents > minimum_dollars * 100, false)) AS carried_merchants
 FROM trial, totals GROUP BY minimum_dollars
 """
+
+
+LEDGER_STAMP_SQL = SETTLE_TRANSACTIONS_SQL.replace(
+    "SELECT strftime(DATE '2024-01-16', '%d%m%Y')", ", pays AS (SELECT strftime(DATE '2024-01-16', '%d%m%Y')", 1
+) + """)
+SELECT l.transaction_nr, l.download_date, l.terminal_id, l.card_id, l.transaction_date, l.card_old_value,
+       l.amount_cents, l.card_new_value, l.status, l.error_code, coalesce(l.lodgement_ref, p.lodgement_ref) AS lodgement_ref
+FROM ledger l LEFT JOIN terminals t ON l.terminal_id = t.terminal_id
+LEFT JOIN pays p ON p.merchant_id = t.merchant_id
+"""
