@@ -20,10 +20,15 @@ ROWS_PER_RANGE = 1_000_000
 
 
 def number_rows(df: DataFrame, order: str | list[str], out_col: str = "row_nr",
-                single_task_rows: int = SINGLE_TASK_ROWS, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
-    """Add ``out_col`` = 1, 2, ... following ``order`` ascending (NULLs first)."""
+                single_task_rows: int = SINGLE_TASK_ROWS, rows_per_range: int = ROWS_PER_RANGE,
+                at_most: int | None = None) -> DataFrame:
+    """Add ``out_col`` = 1, 2, ... following ``order`` ascending (NULLs first).
+
+    ``at_most`` is an upper bound on the row count already known to the
+    caller (for example the size of a dimension table); it saves counting.
+    """
     cols = [order] if isinstance(order, str) else list(order)
-    n = df.count()
+    n = at_most if at_most is not None and at_most <= single_task_rows else df.count()
     if n <= single_task_rows:
         return df.withColumn(out_col, F.row_number().over(Window.orderBy(*cols)).cast("long"))
     ranges = max(2, -(-n // rows_per_range))

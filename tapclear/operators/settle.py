@@ -74,14 +74,15 @@ def last_sequence(settlements: DataFrame, business_date: dt.date) -> DataFrame:
     )
 
 
-def new_settlements(eligible: DataFrame, settlements: DataFrame, business_date: dt.date) -> DataFrame:
+def new_settlements(eligible: DataFrame, settlements: DataFrame, business_date: dt.date,
+                    at_most: int | None = None) -> DataFrame:
     """One payment per eligible merchant, numbered on from the day's last sequence.
 
     ``eligible`` holds ``merchant_id``, ``total_cents`` and ``open_rows`` of paid
     merchants.  Evaluating the result fails if the day runs out of seven-digit
     sequence numbers.
     """
-    numbered = number_rows(eligible, "merchant_id", "_nr")
+    numbered = number_rows(eligible, "merchant_id", "_nr", at_most=at_most)
     seq = (F.col("_last_seq") + F.col("_nr")).cast("long")
     checked = F.when(
         seq > F.lit(MAX_DAILY_SEQUENCE),
@@ -108,7 +109,8 @@ def settle(ledger: DataFrame, terminals: DataFrame, merchants: DataFrame, settle
     totals = merchant_totals(ledger, terminals, merchants)
     judged = eligibility(totals, minimum_amount(parameters), business_date)
     paid = judged.where("eligible").select("merchant_id", "total_cents", "open_rows")
-    return new_settlements(paid, settlements, business_date)
+    # At most one payment per merchant: counting the merchants bounds the numbering.
+    return new_settlements(paid, settlements, business_date, at_most=merchants.count())
 
 
 def stamp(ledger: DataFrame, terminals: DataFrame, merchants: DataFrame, payments: DataFrame) -> DataFrame:

@@ -79,7 +79,8 @@ def merchant_turnover_forecast(spark: SparkSession, base_dir: str, train_until:
         F.coalesce(F.sum("amount_cents"), F.lit(0)).alias("cents")
     )
     train = daily.where(F.col("day") <= F.lit(cutoff))
-    active = train.where(F.col("cents") != 0).groupBy("merchant_id").agg(
+    # A merchant is active on every training day it has rows.
+    active = train.groupBy("merchant_id").agg(
         F.countDistinct("day").alias("_days"), F.min("day").alias("_start")
     ).where(F.col("_days") >= min_active_days)
     # Every calendar day of each active merchant's training span, zero when idle.
