@@ -73,7 +73,7 @@ def _segment_column(df: DataFrame, key: str, rows_per_segment: int, position: Co
     )
     hot = stats.count()
     if hot == 0:
-        return df.withColumn("_seg", F.lit(0).cast("long"))
+        return df
     # The hot-key list has at most rows / rows_per_segment entries; it is
     # broadcast only below a checked count and shuffled beyond it.
     hot_side = F.broadcast(stats) if hot <= BROADCAST_HOT_KEYS else stats
@@ -99,8 +99,15 @@ def ordered_history(df: DataFrame, key: str = "card_id", rows_per_segment: int =
     """
     order = order or comparison_order()
     position = F.col("transaction_nr") if position is None else position
-    rows = df.where(F.col(key).isNotNull())
-    rows = _segment_column(rows, key, rows_per_segment, position)
+    rows = _segment_column(df.where(F.col(key).isNotNull()), key, rows_per_segment, position)
+    if "_seg" not in rows.columns:
+        # No key is hot: one window per key gives positions and predecessors directly.
+        w = Window.partitionBy(key).orderBy(*order)
+        return rows.select(
+            *[F.col(c) for c in df.columns],
+            F.row_number().over(w).cast("long").alias("seq"),
+            F.lag("card_new_value").over(w).alias("previous_new_value"),
+        )
     w = Window.partitionBy(key, "_seg").orderBy(*order)
     local = rows.select("*", F.row_number().over(w).alias("_rn"), F.lag("card_new_value").over(w).alias("_lag"))
     summary = local.groupBy(key, "_seg").agg(
