@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapclear.functions.formats import (
@@ -98,9 +98,7 @@ def bank_credits(settlements: DataFrame, merchants: DataFrame, settlement_date:
 
 def bank_records(credits: DataFrame, organisation: DataFrame) -> DataFrame:
     """Header, credits in merchant and reference order, balancing debit and trailer."""
-    numbered = credits.withColumn(
-        "_i", F.row_number().over(Window.orderBy("merchant_id", "lodgement_ref")).cast("int")
-    )
+    numbered = number_rows(credits, ["merchant_id", "lodgement_ref"], "_i")
     totals = credits.agg(
         F.coalesce(F.sum("amount_cents"), F.lit(0)).cast("long").alias("_total"), F.count("*").cast("int").alias("_n")
     ).crossJoin(F.broadcast(checked_organisation(organisation)))
@@ -203,7 +201,7 @@ def summary_lines(records: DataFrame, settlement_date: dt.date, money_width: int
         "-" * 11 + "  " + "-" * 33 + "  " + "-" * 21 + "  " + "-" * 10 + "   " + "-" * 9,
     ]
     credits = records.where(F.col("line_kind") == "credit")
-    numbered = credits.withColumn("_i", F.row_number().over(Window.orderBy("merchant_id", "lodgement_ref")))
+    numbered = number_rows(credits, ["merchant_id", "lodgement_ref"], "_i")
     title = F.rpad(F.coalesce("account_title", F.lit("")), 35, " ")
     credit_lines = numbered.select(
         (F.col("_i") + len(head)).cast("int").alias("line_nr"),

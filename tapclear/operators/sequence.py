@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapclear.session import shared_work_dir
+
 SINGLE_TASK_ROWS = 2_000_000
 ROWS_PER_RANGE = 1_000_000
 
@@ -32,6 +34,7 @@ def number_rows(df: DataFrame, order: str | list[str], out_col: str = "row_nr",
     if n <= single_task_rows:
         return df.withColumn(out_col, F.row_number().over(Window.orderBy(*cols)).cast("long"))
     ranges = max(2, -(-n // rows_per_range))
+    shared_work_dir(df.sparkSession)
     ranged = df.repartitionByRange(ranges, *cols).withColumn("_range", F.spark_partition_id())
     ranged = ranged.checkpoint(eager=True)
     sizes = ranged.groupBy("_range").agg(F.count("*").alias("_size"))

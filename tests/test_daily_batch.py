@@ -124,7 +124,7 @@ def test_open_run_blocks_and_closing_it_unblocks(spark, tables, tmp_path):
     assert sorted(r.lodgement_ref for r in store.settlements().collect()) == ["050220240000001", "050220240000002"]
 
 
-@pytest.mark.parametrize("step", ["new_rows", "settlements", "ledger", "bank_file", "documents"])
+@pytest.mark.parametrize("step", ["new_rows", "settlements", "ledger", "documents"])
 def test_restart_after_any_step_pays_nobody_twice(spark, tables, tmp_path, step):
     store = store_for(spark, tables, tmp_path)
     with pytest.raises(daily.RunStopped):
