@@ -25,6 +25,31 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
     return spark
 
 
+# Settings for large clusters: adaptive execution sizes shuffle partitions at
+# run time, splits skewed join partitions and converts joins to broadcasts
+# only when a side measures below the threshold.  Scan splits and the target
+# shuffle partition size keep each task at a few hundred megabytes.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def apply_cluster_settings(spark: SparkSession, overrides: dict[str, str] | None = None) -> SparkSession:
+    """Apply ``CLUSTER_SETTINGS`` (and ``overrides``) to a running session."""
+    for key, value in {**CLUSTER_SETTINGS, **(overrides or {})}.items():
+        spark.conf.set(key, value)
+    return spark
+
+
 def shared_work_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
