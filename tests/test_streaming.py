@@ -21,6 +21,12 @@ def test_one_batch_matches_sql(spark, small_dir, name, tmp_path):
     assert_same(df, small_dir, getattr(streams, name.upper() + "_SQL"))
 
 
+@pytest.mark.parametrize("name", JOBS)
+def test_odd_rows_match_sql(spark, odd_dir, name, tmp_path):
+    df = getattr(streams, name)(spark, odd_dir, root=str(tmp_path / "job"))
+    assert_same(df, odd_dir, getattr(streams, name.upper() + "_SQL"))
+
+
 @pytest.fixture()
 def split_feed(spark, small_dir, tmp_path):
     """The feed cut into five files, in download order, so the stream sees several batches."""
