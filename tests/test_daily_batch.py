@@ -174,3 +174,16 @@ def test_second_ingest_adds_nothing(spark, tables, tmp_path):
     daily.run_daily(store, dt.date(2024, 2, 6))
     second = store.run_path(store.committed_runs()[-1], "new_rows")
     assert spark.read.parquet(second).count() == 0
+
+
+def test_carried_suspects_equal_a_full_recount(spark, small_dir, tmp_path):
+    from tapclear.operators import fraud
+    from tests.oracle import normalise
+
+    store = store_for(spark, small_dir, tmp_path)
+    for day in (16, 17, 18):
+        daily.run_daily(store, dt.date(2024, 1, day))
+    last = store.committed_runs()[-1]
+    carried = spark.read.parquet(store.run_path(last, "suspects")).drop("seq")
+    full = fraud.fraud_suspects(store.ledger())
+    assert normalise(carried.collect()) == normalise(full.collect())
