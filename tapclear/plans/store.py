@@ -27,10 +27,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapclear.operators import fraud
 from tapclear.operators import runs as rn
 from tapclear.session import shared_work_dir
-from tapclear.sources.folders import exists, write_once
 from tapclear.sources.schemas import LEDGER, SETTLEMENTS
 from tapclear.sources.tables import Tables
 
@@ -104,18 +102,8 @@ class SettlementStore:
         return self.paid_rows(committed).unionByName(self.open_rows(committed))
 
     def suspects(self, committed: list[int]) -> DataFrame:
-        """Balance-break suspects (with ``seq``) after the last committed run.
-
-        Before any run they are computed once over the given ledger and kept
-        under the store, so later runs only recompute the cards they touch.
-        """
-        if committed:
-            return self.spark.read.parquet(self.run_path(committed[-1], "suspects"))
-        path = f"{self.root}/base_suspects"
-        if not exists(self.spark, path):
-            hist = fraud.card_balance_history(self.base.ledger).where("is_break")
-            write_once(hist.select(*fraud.SUSPECT_COLUMNS, "seq"), path, f"{self.root}/_staging")
-        return self.spark.read.parquet(path)
+        """Balance-break suspects (with ``seq``) kept by the last committed run."""
+        return self.spark.read.parquet(self.run_path(committed[-1], "suspects"))
 
     def new_settlements(self, committed: list[int]) -> DataFrame | None:
         return self._parts(committed, "settlements", SETTLEMENTS)
