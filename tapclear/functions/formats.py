@@ -110,3 +110,12 @@ def is_month_end(d: dt.date) -> bool:
 
 def as_date(d: dt.date | str) -> dt.date:
     return d if isinstance(d, dt.date) else dt.date.fromisoformat(d)
+
+
+def require(df, problem: Column):
+    """``df`` with a check that fails the job on any row where ``problem`` (a message) is not NULL.
+
+    The check is a filter, not a projected column, so it runs however the
+    result is consumed, even by a plain row count that reads no columns.
+    """
+    return df.where(F.when(problem.isNotNull(), F.raise_error(problem)).otherwise(F.lit(True)))

@@ -24,6 +24,7 @@ from tapclear.functions.formats import (
     ddmmyy,
     default_date_text,
     format_money,
+    require,
     six_digits,
 )
 from tapclear.operators.sequence import number_rows
@@ -48,10 +49,6 @@ RECORD_COLUMNS = [
 ]
 
 
-def _fail(msg: str) -> Column:
-    return F.raise_error(F.lit(msg))
-
-
 def checked_organisation(organisation: DataFrame) -> DataFrame:
     """The single paying account as ``(org_title, org_account)``; fails unless exactly one valid row."""
     one = organisation.agg(
@@ -60,16 +57,12 @@ def checked_organisation(organisation: DataFrame) -> DataFrame:
         F.first("bsb").alias("_b"),
         F.first("account_nr").alias("_a"),
     )
-    ok_count = F.col("_n") == 1
-    ok_bsb = six_digits("_b")
-    ok_acc = F.col("_a").isNotNull() & (F.length("_a") <= 9)
-    acct = (
-        F.when(~ok_count, _fail("organisation must hold exactly one row"))
-        .when(~ok_bsb, _fail("organisation bsb must be six digits"))
-        .when(~ok_acc, _fail("organisation account must be one to nine characters"))
-        .otherwise(account_number("_b", "_a"))
+    problem = (
+        F.when(F.col("_n") != 1, F.lit("organisation must hold exactly one row"))
+        .when(~six_digits("_b"), F.lit("organisation bsb must be six digits"))
+        .when(F.col("_a").isNull() | (F.length("_a") > 9), F.lit("organisation account must be one to nine characters"))
     )
-    return one.select(F.col("_t").alias("org_title"), acct.alias("org_account"))
+    return require(one, problem).select(F.col("_t").alias("org_title"), account_number("_b", "_a").alias("org_account"))
 
 
 def bank_credits(settlements: DataFrame, merchants: DataFrame, settlement_date: dt.date, printed: bool = False) -> DataFrame:
@@ -88,11 +81,8 @@ def bank_credits(settlements: DataFrame, merchants: DataFrame, settlement_date:
         .when(F.col("amount_cents").isNull() | (F.col("amount_cents") < 0) | (F.col("amount_cents") > MAX_AMOUNT_CENTS),
               F.lit("a credit's amount is missing, negative or longer than ten digits"))
     )
-    acct = F.when(bad.isNotNull(), F.raise_error(F.concat(bad, F.lit(": "), F.col("lodgement_ref")))).otherwise(
-        account_number("bsb", "account_nr")
-    )
-    return rows.select(
-        "merchant_id", "lodgement_ref", "amount_cents", "account_title", acct.alias("account_number")
+    return require(rows, F.concat(bad, F.lit(": "), F.col("lodgement_ref"))).select(
+        "merchant_id", "lodgement_ref", "amount_cents", "account_title", account_number("bsb", "account_nr").alias("account_number")
     )
 
 
@@ -102,8 +92,13 @@ def bank_records(credits: DataFrame, organisation: DataFrame) -> DataFrame:
     totals = credits.agg(
         F.coalesce(F.sum("amount_cents"), F.lit(0)).cast("long").alias("_total"), F.count("*").cast("int").alias("_n")
     ).crossJoin(F.broadcast(checked_organisation(organisation)))
-    total = F.when(F.col("_total") > MAX_AMOUNT_CENTS, _fail("bank file total is longer than ten digits")).otherwise(F.col("_total"))
-    count = F.when(F.col("_n") + 1 > MAX_RECORDS, _fail("bank file has more than 999,999 records")).otherwise(F.col("_n") + 1)
+    totals = require(
+        totals,
+        F.when(F.col("_total") > MAX_AMOUNT_CENTS, F.lit("bank file total is longer than ten digits"))
+        .when(F.col("_n") + 1 > MAX_RECORDS, F.lit("bank file has more than 999,999 records")),
+    )
+    total = F.col("_total")
+    count = F.col("_n") + 1
     null_s = F.lit(None).cast("string")
     header = totals.select(
         F.lit(1).alias("record_nr"), F.lit("0").alias("record_type"), null_s.alias("transaction_code"),
@@ -165,9 +160,8 @@ def summary_records(settlements: DataFrame, merchants: DataFrame, organisation:
     )
     org = organisation.agg(F.count("*").alias("_n"), F.first("account_title").alias("_t"),
                            F.first("bsb").alias("_b"), F.first("account_nr").alias("_a"))
-    org = org.select(
-        F.when(F.col("_n") != 1, _fail("organisation must hold exactly one row")).otherwise(F.col("_t")).alias("org_title"),
-        account_number("_b", "_a", pad_account=False).alias("org_account"),
+    org = require(org, F.when(F.col("_n") != 1, F.lit("organisation must hold exactly one row"))).select(
+        F.col("_t").alias("org_title"), account_number("_b", "_a", pad_account=False).alias("org_account"),
     )
     total = credits.agg(F.coalesce(F.sum("credit"), F.lit(0)).cast("decimal(18,2)").alias("_total")).crossJoin(F.broadcast(org))
     debit = total.select(

@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapclear.functions.formats import dollars_to_cents, is_month_end, lodgement_ref
+from tapclear.functions.formats import dollars_to_cents, is_month_end, lodgement_ref, require
 from tapclear.operators.matching import merchant_owners, with_merchant
 from tapclear.operators.sequence import number_rows
 
@@ -35,11 +35,11 @@ def minimum_amount(parameters: DataFrame) -> DataFrame:
     found = parameters.where(F.col("parameter_id") == F.lit(MINIMUM_PARAMETER)).agg(
         F.count("*").alias("_n"), F.first("parameter_value").alias("_v")
     )
-    checked = F.when(
-        F.col("_n") != 1,
-        F.raise_error(F.concat(F.lit("expected exactly one DMIN parameter row, found "), F.col("_n").cast("string"))),
-    ).otherwise(F.col("_v"))
-    return found.select(checked.cast("decimal(18,2)").alias("minimum_dollars")).select(
+    found = require(
+        found,
+        F.when(F.col("_n") != 1, F.concat(F.lit("expected exactly one DMIN parameter row, found "), F.col("_n").cast("string"))),
+    )
+    return found.select(F.col("_v").cast("decimal(18,2)").alias("minimum_dollars")).select(
         "minimum_dollars", dollars_to_cents("minimum_dollars").alias("minimum_cents")
     )
 
@@ -84,13 +84,10 @@ def new_settlements(eligible: DataFrame, settlements: DataFrame, business_date:
     """
     numbered = number_rows(eligible, "merchant_id", "_nr", at_most=at_most)
     seq = (F.col("_last_seq") + F.col("_nr")).cast("long")
-    checked = F.when(
-        seq > F.lit(MAX_DAILY_SEQUENCE),
-        F.raise_error(F.lit("more than 9,999,999 settlements on one date")),
-    ).otherwise(seq)
+    joined = numbered.crossJoin(F.broadcast(last_sequence(settlements, business_date)))
+    joined = require(joined, F.when(seq > F.lit(MAX_DAILY_SEQUENCE), F.lit("more than 9,999,999 settlements on one date")))
     return (
-        numbered.crossJoin(F.broadcast(last_sequence(settlements, business_date)))
-        .withColumn("settlement_seq", checked.cast("long"))
+        joined.withColumn("settlement_seq", seq)
         .select(
             lodgement_ref(F.lit(business_date), "settlement_seq").alias("lodgement_ref"),
             F.col("merchant_id").cast("long"),

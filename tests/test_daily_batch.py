@@ -187,3 +187,15 @@ def test_carried_suspects_equal_a_full_recount(spark, small_dir, tmp_path):
     carried = spark.read.parquet(store.run_path(last, "suspects")).drop("seq")
     full = fraud.fraud_suspects(store.ledger())
     assert normalise(carried.collect()) == normalise(full.collect())
+
+
+@pytest.mark.parametrize("rows", [[], [("DMIN", Decimal("20.00")), ("DMIN", Decimal("1.00"))]], ids=["none", "two"])
+def test_minimum_must_be_single_even_for_counts(spark, tmp_path, rows):
+    from tapclear.plans import settlement
+
+    folder = fx.write_tables(spark, str(tmp_path / "tables"), settlement_parameters=rows,
+                             ledger=[r + (None,) for r in fx.feed_rows()[1:]])
+    with pytest.raises(Exception, match="DMIN"):
+        settlement.settlement_eligibility(spark, folder, D).count()
+    with pytest.raises(Exception, match="DMIN"):
+        settlement.minimum_amount(spark, folder).count()
