@@ -175,28 +175,29 @@ WHERE l.lodgement_ref IS NULL AND m.merchant_id IS NULL
 
 def dmin_sensitivity(spark: SparkSession, base_dir: str, business_date: str | dt.date = NEXT_BUSINESS_DATE,
                      minimums: tuple = (0, 5, 10, 20, 50, 100, 500)) -> DataFrame:
-    """For each trial minimum (dollars), how many merchants the date's settlement would pay and how much."""
+    """For each trial minimum (dollars), how many merchants the date's settlement would pay and how much.
+
+    One aggregate over the merchant totals computes the figures of every
+    trial minimum side by side; ``stack`` then turns them into one row each.
+    """
     d = as_date(business_date)
     t = Tables(spark, base_dir)
     totals = st.merchant_totals(t.ledger, t.terminals, t.merchants)
-    trial = spark.createDataFrame([(str(m),) for m in minimums], "m string").select(
-        F.col("m").cast("decimal(18,2)").alias("minimum_dollars")
-    )
-    paid = F.lit(is_month_end(d)) | F.coalesce(
-        F.col("total_cents") > (F.col("minimum_dollars") * 100), F.lit(False)
-    )
-    # Every merchant total is judged against each of the few trial minimums.
-    judged = totals.crossJoin(F.broadcast(trial)).withColumn("_paid", paid)
-    agg = judged.groupBy("minimum_dollars").agg(
-        F.count_if("_paid").alias("paid_merchants"),
-        F.coalesce(F.sum(F.when(F.col("_paid"), F.col("total_cents"))), F.lit(0)).cast("long").alias("paid_cents"),
-        F.count_if(~F.col("_paid")).alias("carried_merchants"),
-    )
-    return trial.join(agg, "minimum_dollars", "left").select(
-        "minimum_dollars",
-        F.coalesce("paid_merchants", F.lit(0)).cast("long").alias("paid_merchants"),
-        F.coalesce("paid_cents", F.lit(0)).cast("long").alias("paid_cents"),
-        F.coalesce("carried_merchants", F.lit(0)).cast("long").alias("carried_merchants"),
+    month_end = is_month_end(d)
+    figures = []
+    for i, m in enumerate(minimums):
+        paid = F.lit(month_end) | F.coalesce(F.col("total_cents") > F.lit(m * 100), F.lit(False))
+        figures += [
+            F.count_if(paid).alias(f"_p{i}"),
+            F.coalesce(F.sum(F.when(paid, F.col("total_cents"))), F.lit(0)).cast("long").alias(f"_c{i}"),
+            F.count_if(~paid).alias(f"_k{i}"),
+        ]
+    stacked = ", ".join(f"CAST('{m}' AS DECIMAL(18,2)), _p{i}, _c{i}, _k{i}" for i, m in enumerate(minimums))
+    return totals.agg(*figures).selectExpr(
+        f"stack({len(minimums)}, {stacked}) AS (minimum_dollars, paid_merchants, paid_cents, carried_merchants)"
+    ).select(
+        "minimum_dollars", F.col("paid_merchants").cast("long"), F.col("paid_cents").cast("long"),
+        F.col("carried_merchants").cast("long"),
     )
 
 

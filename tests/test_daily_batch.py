@@ -178,7 +178,7 @@ def test_second_ingest_adds_nothing(spark, tables, tmp_path):
 
 def test_carried_suspects_equal_a_full_recount(spark, small_dir, tmp_path):
     from tapclear.operators import fraud
-    from tests.oracle import normalise
+    from tests.sql_check import normalise
 
     store = store_for(spark, small_dir, tmp_path)
     for day in (16, 17, 18):

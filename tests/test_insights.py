@@ -10,7 +10,7 @@ from tapclear.operators.ingest import history
 from tapclear.operators.matching import with_merchant
 from tapclear.plans import insights
 from tapclear.sources.tables import Tables
-from tests.oracle import duckdb_rows
+from tests.sql_check import duckdb_rows
 
 MATCHED = """ledger l JOIN terminals t ON l.terminal_id = t.terminal_id JOIN merchants m ON m.merchant_id = t.merchant_id"""
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tapclear.operators.sequence import number_rows
 from tapclear.plans import cards
-from tests.oracle import assert_same
+from tests.sql_check import assert_same
 
 
 @pytest.mark.parametrize("segment", [5, 60, 1_000_000])

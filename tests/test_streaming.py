@@ -9,7 +9,7 @@ import pytest
 
 from tapclear.plans import streams
 from tapclear.sources.schemas import RAW_TRANSACTIONS
-from tests.oracle import assert_same, normalise
+from tests.sql_check import assert_same, normalise
 
 JOBS = ["streaming_ingest", "streaming_balance_breaks", "streaming_merchant_open_totals",
         "streaming_card_last_balance", "streaming_download_volume"]
