@@ -14,6 +14,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(conf), p
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path``, and the JVM view for building paths."""
+    fs, _ = _fs(spark, path)
+    return fs, spark.sparkContext._jvm
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))

@@ -199,3 +199,18 @@ def test_minimum_must_be_single_even_for_counts(spark, tmp_path, rows):
         settlement.settlement_eligibility(spark, folder, D).count()
     with pytest.raises(Exception, match="DMIN"):
         settlement.minimum_amount(spark, folder).count()
+
+
+def test_large_documents_publish_as_ordered_parts(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tapclear.sources.text import publish_text
+
+    lines = spark.range(1, 2001).select(F.col("id").cast("int").alias("line_nr"), F.format_string("line %05d", "id").alias("line"))
+    folder = str(tmp_path / "out")
+    path = publish_text(spark, lines, folder, "big.txt", single_file_lines=100, lines_per_part=300)
+    parts = sorted((tmp_path / "out" / "big.txt").glob("part-*"))
+    assert len(parts) > 1
+    text = [x for p in parts for x in p.read_text().splitlines()]
+    assert text == [f"line {i:05d}" for i in range(1, 2001)]
+    assert publish_text(spark, lines, folder, "big.txt", single_file_lines=100, lines_per_part=300) == path
