@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapclear.operators import fraud
-from tapclear.operators.card_order import order_struct
+from tapclear.operators.card_order import order_struct, ordered_history
 from tapclear.operators.matching import with_merchant
 from tapclear.session import shared_work_dir
 from tapclear.sources.folders import exists, write_once
@@ -118,7 +118,17 @@ def job_root(spark: SparkSession, name: str) -> str:
 # -- consumers -----------------------------------------------------------------
 
 class BalanceBreaks:
-    """Keeps the suspect list current: recomputes the cards each batch touches over their whole history."""
+    """Keeps the suspect list current as rows stream in.
+
+    A new row can only change its own status and that of the rows after it in
+    its card's order, so each batch recomputes, per touched card, the suffix
+    of history from the card's earliest new row on, seeded with the balance
+    of the row just before that point.  Earlier suspects of the card are
+    kept as they were.  Suspects are stored with all ten feed columns so the
+    suffix can be cut by the same order.
+    """
+
+    COLUMNS = FEED_COLUMNS + ["previous_new_value"]
 
     def __init__(self, job: FeedStreamJob):
         self.job = job
@@ -129,18 +139,39 @@ class BalanceBreaks:
             return
         base = self.job.ledger
         self.job.publish("touched", base.where(F.col("card_id").isNotNull()).select("card_id").distinct(), -1)
-        self.job.publish("suspects", fraud.fraud_suspects(base), -1)
+        hist = fraud.card_balance_history(base).where("is_break").select(*self.COLUMNS)
+        self.job.publish("suspects", hist, -1)
+
+    def _current_full(self) -> DataFrame:
+        latest = self.job.table("touched", "card_id string").groupBy("card_id").agg(F.max(BATCH).alias(BATCH))
+        sus = self.job.table("suspects", "transaction_nr bigint")
+        return sus.join(latest, ["card_id", BATCH], "left_semi").select(*self.COLUMNS)
 
     def __call__(self, batch: DataFrame, new_rows: DataFrame, batch_id: int) -> None:
-        touched = new_rows.where(F.col("card_id").isNotNull()).select("card_id").distinct()
-        hist = self.job.history(upto=batch_id).join(touched, "card_id", "left_semi")
-        self.job.publish("suspects", fraud.fraud_suspects(hist), batch_id)
-        self.job.publish("touched", touched, batch_id)
+        carded = new_rows.where(F.col("card_id").isNotNull())
+        starts = carded.groupBy("card_id").agg(F.min(order_struct()).alias("_from"))
+        hist = self.job.history(upto=batch_id).join(starts, "card_id")
+        earlier = hist.where(order_struct() < F.col("_from"))
+        seed = earlier.groupBy("card_id").agg(
+            F.max_by("card_new_value", order_struct()).alias("_seed"), F.count("*").alias("_before")
+        )
+        suffix = ordered_history(hist.where(order_struct() >= F.col("_from")).select(*FEED_COLUMNS))
+        suffix = suffix.join(seed, "card_id", "left")
+        first_here = F.col("seq") == 1
+        previous = F.when(first_here, F.col("_seed")).otherwise(F.col("previous_new_value"))
+        later_row = ~first_here | F.coalesce(F.col("_before") > 0, F.lit(False))
+        broken = later_row & ~F.coalesce(F.col("card_old_value") <= previous, F.lit(False))
+        recomputed = suffix.where(broken).select(*FEED_COLUMNS, previous.alias("previous_new_value"))
+        kept = (
+            self._current_full().join(starts, "card_id")
+            .where(order_struct() < F.col("_from"))
+            .select(*self.COLUMNS)
+        )
+        self.job.publish("suspects", kept.unionByName(recomputed), batch_id)
+        self.job.publish("touched", starts.select("card_id"), batch_id)
 
     def current(self) -> DataFrame:
-        latest = self.job.table("touched", "card_id string").groupBy("card_id").agg(F.max(BATCH).alias(BATCH))
-        sus = self.job.table("suspects", "transaction_nr bigint")
-        return sus.join(latest, ["card_id", BATCH], "left_semi").select(*fraud.SUSPECT_COLUMNS)
+        return self._current_full().select(*fraud.SUSPECT_COLUMNS)
 
 
 class MerchantOpenTotals:

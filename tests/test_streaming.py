@@ -66,3 +66,13 @@ def test_replayed_batch_adds_nothing(spark, small_dir, tmp_path):
     job.handle(batch, 1)
     assert normalise(job.appended().where("batch_id = 0").collect()) == first
     assert job.appended().where("batch_id = 1").count() == 0
+
+
+def test_breaks_with_rows_landing_mid_history(spark, odd_dir, tmp_path):
+    feed = spark.read.schema(RAW_TRANSACTIONS).parquet(os.path.join(odd_dir, "raw_transactions.parquet"))
+    folder = tmp_path / "mixed"
+    # Batches cut across numbers and times, so later batches insert rows before earlier ones.
+    feed.repartition(6, "transaction_nr").write.parquet(str(folder))
+    df = streams.streaming_balance_breaks(spark, odd_dir, root=str(tmp_path / "job"), files_per_batch=1,
+                                          feed_path=str(folder))
+    assert_same(df, odd_dir, streams.STREAMING_BALANCE_BREAKS_SQL)
