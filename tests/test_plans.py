@@ -47,3 +47,10 @@ def test_fraud_detection_shuffles_once_per_card_when_no_card_is_hot(spark, small
     plan = plan_text(cards.fraud_suspects(spark, small_dir))
     # One exchange to find hot cards (a pre-aggregated count) and one for the per-card window.
     assert plan.count("Exchange hashpartitioning") <= 2
+
+
+def test_hot_cards_are_split_across_tasks(spark, medium_dir):
+    # With small segments the shared card is hot: the window must be keyed by card and segment.
+    plan = plan_text(cards.fraud_suspects(spark, medium_dir, rows_per_segment=200))
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning(card_id" in line]
+    assert any("_seg" in line for line in exchanges)
