@@ -388,3 +388,23 @@ SELECT *, 'added' AS change FROM (SELECT * FROM as_ EXCEPT ALL SELECT * FROM bs)
 UNION ALL
 SELECT *, 'cleared' FROM (SELECT * FROM bs EXCEPT ALL SELECT * FROM as_)
 """
+
+
+def card_topups_implied(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per card and transaction day, value that appeared between consecutive uses (implied top-ups).
+
+    A rise is the balance before a use minus the balance left by the card's
+    previous use, in comparison order; positive rises are value loaded off
+    the feed (or unexplained).  Rows with either balance NULL are not counted.
+    """
+    hist = fraud.card_balance_history(Tables(spark, base_dir).ledger)
+    rises = hist.where(F.col("rise") > 0)
+    return rises.groupBy("card_id", F.to_date("transaction_date").alias("day")).agg(
+        F.count("*").alias("topups"), F.sum("rise").alias("topup_cents")
+    )
+
+
+CARD_TOPUPS_IMPLIED_SQL = _HISTORY_SQL + """
+SELECT card_id, CAST(transaction_date AS DATE) AS day, count(*) AS topups, CAST(sum(rise) AS BIGINT) AS topup_cents
+FROM hb WHERE rise > 0 GROUP BY 1, 2
+"""
