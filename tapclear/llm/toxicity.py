@@ -242,6 +242,13 @@ def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return found.withColumn("score", 1 / (1 + F.exp(-x))).select("doc_id", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "passages")
 
 
+def keep_clean(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The rows of ``docs`` whose text the model doesn't find toxic, with their columns."""
+    scored = docs.withColumn("_text", F.col("text")).mapInArrow(
+        _score(model), ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text"), "_text string, evidence double", PASSAGES]))
+    return scored.where(model.slope * F.col("evidence") + model.offset < 0).withColumnRenamed("_text", "text").select(*docs.columns)
+
+
 def held_out(doc_id: str = "doc_id", folds: int = 5):
     return F.crc32(F.col(doc_id).cast("string")) % folds == 0
 
