@@ -58,19 +58,19 @@ def term_hashes(words: Words) -> np.ndarray:
     return out
 
 
-def _terms_by_text(texts: pa.Array) -> Iterator[np.ndarray]:
+def _terms_by_text(texts: pa.Array) -> Iterator[list[np.ndarray]]:
+    """For each run of texts, the distinct terms of every text."""
     for _, data, offsets in runs(texts):
         words = find_words(data, offsets, PUNCTUATION)
         hashes = term_hashes(words)
-        for a, b in zip(words.first[:-1], words.first[1:]):
-            yield np.unique(hashes[a:b])
+        yield [np.unique(hashes[a:b]) for a, b in zip(words.first[:-1], words.first[1:])]
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [t for t in _terms_by_text(batch.column("text"))]
-        terms, n = np.unique(np.concatenate(found), return_counts=True) if found else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
-        yield pa.record_batch({"term": pa.array(terms.view(np.int64)), "n": pa.array(n, pa.int64())})
+        for found in _terms_by_text(batch.column("text")):
+            terms, n = np.unique(np.concatenate(found), return_counts=True)
+            yield pa.record_batch({"term": pa.array(terms.view(np.int64)), "n": pa.array(n, pa.int64())})
 
 
 class _Lookup:
@@ -94,7 +94,7 @@ def _count_known(terms: np.ndarray):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find, total, documents = _Lookup(terms), np.zeros(len(terms), np.int64), 0
         for batch in batches:
-            for own in _terms_by_text(batch.column("text")):
+            for own in (t for found in _terms_by_text(batch.column("text")) for t in found):
                 documents += 1
                 total[find(own)[1]] += 1
         used = np.flatnonzero(total)
@@ -243,10 +243,9 @@ def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def keep_clean(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """The rows of ``docs`` whose text the model doesn't find toxic, with their columns."""
-    scored = docs.withColumn("_text", F.col("text")).mapInArrow(
-        _score(model), ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text"), "_text string, evidence double", PASSAGES]))
-    return scored.where(model.slope * F.col("evidence") + model.offset < 0).withColumnRenamed("_text", "text").select(*docs.columns)
+    """The rows of ``docs`` whose text the model doesn't find toxic, with their columns; rows without an id stay."""
+    toxic = stored(score_documents(docs, model).where("predicted = 1").select("doc_id").distinct())
+    return join_counted(docs, toxic, "doc_id", "left_anti").select(*docs.columns)
 
 
 def held_out(doc_id: str = "doc_id", folds: int = 5):
