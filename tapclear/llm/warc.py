@@ -168,7 +168,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     pieces = chunks.mapInArrow(_records, "file string, until long, at long, whole boolean, raw binary")
     parts = F.transform(F.array_sort(F.collect_list(F.struct("at", "raw"))), lambda p: p["raw"])
     joined = F.aggregate(parts, F.lit(None).cast("binary"), lambda a, b: F.coalesce(F.concat(a, F.lit(END).cast("binary"), b), b))
-    pieces = stored(pieces)
+    # Parts of records that splits cut are few; the others aren't stored or shuffled.
     records = pieces.where("whole").select("raw").unionByName(pieces.where("not whole").groupBy("file", "until").agg(joined.alias("raw")).select("raw"))
     return records.mapInArrow(_parse, "record_type string, record_id string, refers_to string, target_uri string, digest string, http string, payload binary")
 
