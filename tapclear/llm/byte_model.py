@@ -22,7 +22,7 @@ from tapclear.llm.tables import stored, table
 from tapclear.llm.text import find_words, runs
 
 DEPTH = 5
-RARE = 1_000_000
+RARE = 16_000_000
 #: Words at least this share of all tokens are looked up in memory, the others in a join.
 FREQUENT_WORDS = 1_000_000
 #: Marks the end of a text; no UTF-8 text holds this byte.
