@@ -110,7 +110,7 @@ class ContextTree:
         for d in range(len(counts) - 2, -1, -1):
             up, (zeros, ones) = parents[d], seen[d]
             size = len(zeros)
-            below = np.bincount(up, weighted, size)
+            below = np.bincount(up, weighted, size).astype(float)
             # What occurred in contexts too rare for a node of their own counts as one more child.
             rest = [np.maximum(0, s - np.bincount(up, t, size)) for s, t in zip((zeros, ones), seen[d + 1])]
             below += _log_estimate(*rest)

@@ -35,7 +35,7 @@ BLANK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 NORMAL, UNKNOWN, CONTROL, USER, BYTE = 1, 2, 3, 4, 6
 #: Parts of texts whose ids a task remembers; it begins anew when there are more.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 
 def _fields(raw: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -217,6 +217,11 @@ class Transducer:
             ids = self._parts[part] = np.array(self.shortest_path(part), np.int32).tobytes()
         return ids
 
+    def forget(self) -> None:
+        """Free what was kept to spare repeated work."""
+        self._parts.clear()
+        self.follows.clear()
+
     def encode(self, text: str) -> bytes:
         """The ids of a text's pieces as 32-bit integers; an empty text has none."""
         if self.normal_form:
@@ -228,8 +233,7 @@ class Transducer:
             return b""
         parts, known = self.split(" " + text if self.blank_first else text), self._parts
         if len(known) > REMEMBERED:
-            known.clear()
-            self.follows.clear()
+            self.forget()
         for part in [p for p in set(parts) if p not in known]:
             border = self.border(part)
             if border:
@@ -302,6 +306,7 @@ def tokenize(docs: DataFrame, model_file: str | None = None) -> DataFrame:
                     [*part.columns, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids)),
                      pa.array(np.diff(ends), pa.int32()), model.decode(ids, ends)],
                     [*part.schema.names, *added])
+        model.forget()  # the process goes on to other tasks
 
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema), "token_ids array<int>, n_tokens int, decoded string"])
     return kept.mapInArrow(run, schema)
