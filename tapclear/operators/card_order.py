@@ -6,12 +6,14 @@ the order ``transaction_nr`` (NULLs last), ``transaction_date`` (NULLs last),
 order is total and repeatable.
 
 A plain ``Window.partitionBy("card_id")`` sorts each card in one task.  One
-shared card can hold a large share of all rows, so cards with more than
-``rows_per_segment`` rows are cut into consecutive *segments* by ranges of
-their transaction numbers.  Each segment is sorted and lagged on its own; a
-small per-segment summary (row count and last balance) then gives each
-segment's first row its predecessor and its position in the card.  The
-result is identical to the single-window answer for any segment size.
+shared card can hold a large share of all rows, so the rows of cards with more
+than ``rows_per_segment`` rows are dealt to *segments*: ranges of the whole
+comparison order, cut where a sample puts equally many rows in each.  Stray,
+equal or missing transaction numbers therefore don't fill one segment.  Each
+segment is sorted and lagged on its own; a small per-segment summary (row
+count and last balance) then gives each segment's first row its predecessor
+and its position in the card.  The result is identical to the single-window
+answer for any segment size.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapclear.session import shared_work_dir
+
 ROWS_PER_SEGMENT = 1_000_000
 BROADCAST_HOT_KEYS = 100_000
 
@@ -62,48 +66,40 @@ def order_struct(order: list[Column] | None = None) -> Column:
     return F.struct(*[e.alias(f"_o{i}") for i, e in enumerate(order or comparison_order())])
 
 
-def _segment_column(df: DataFrame, key: str, rows_per_segment: int, position: Column) -> DataFrame:
-    stats = (
-        df.where(F.col(key).isNotNull())
-        .withColumn("_pos", position)
-        .groupBy(key)
-        .agg(F.count("*").alias("_n"), F.min("_pos").alias("_lo"), F.max("_pos").alias("_hi"))
-        .where(F.col("_n") > rows_per_segment)
-        .select(key, F.ceil(F.col("_n") / F.lit(rows_per_segment)).cast("long").alias("_segs"), "_lo", "_hi")
-    )
-    hot = stats.count()
-    if hot == 0:
-        return df
+def with_segments(df: DataFrame, key: str, rows_per_segment: int, order: list[Column]) -> DataFrame | None:
+    """``df`` with ``_seg``, which ascends along each key's order; None if no key has too many rows for one task.
+
+    The rows of such keys are saved in the shared checkpoint folder, so their segments stay as they are.
+    """
+    counts = df.groupBy(key).agg(F.count("*").alias("_n")).where(F.col("_n") > rows_per_segment)
+    hot = counts.agg(F.count("*").alias("keys"), F.sum("_n").alias("rows")).first()
+    if not hot["keys"]:
+        return None
     # The hot-key list has at most rows / rows_per_segment entries; it is
     # broadcast only below a checked count and shuffled beyond it.
-    hot_side = F.broadcast(stats) if hot <= BROADCAST_HOT_KEYS else stats
-    joined = df.join(hot_side, key, "left")
-    span = (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double")
-    seg = (
-        F.when(F.col("_segs").isNull(), F.lit(0))
-        .when(position.isNull(), F.col("_segs"))
-        .otherwise(F.floor((position - F.col("_lo")).cast("double") * F.col("_segs") / span))
-    ).cast("long")
-    return joined.withColumn("_seg", seg).drop("_segs", "_lo", "_hi")
+    keys = F.broadcast(counts.select(key)) if hot["keys"] <= BROADCAST_HOT_KEYS else counts.select(key)
+    shared_work_dir(df.sparkSession)
+    ranged = df.join(keys, key, "left_semi").select(*df.columns).repartitionByRange(-(-hot["rows"] // rows_per_segment), key, *order)
+    dealt = ranged.withColumn("_seg", F.spark_partition_id().cast("long")).checkpoint()
+    rest = df.join(keys, key, "left_anti").select(*df.columns).withColumn("_seg", F.lit(0).cast("long"))
+    return rest.unionByName(dealt)
 
 
 def ordered_history(df: DataFrame, key: str = "card_id", rows_per_segment: int = ROWS_PER_SEGMENT,
-                    order: list[Column] | None = None, position: Column | None = None) -> DataFrame:
+                    order: list[Column] | None = None) -> DataFrame:
     """Rows with non-null ``key`` plus ``seq`` (1-based position) and ``previous_new_value``.
 
     ``df`` must carry the ten feed columns.  Rows whose key is NULL are left out:
     they belong to no card and are never compared.  ``order`` defaults to the
-    comparison order; ``position`` is a number that never decreases along the
-    order (NULL only at its end) and is used to cut hot keys into segments; it
-    defaults to ``transaction_nr``.
+    comparison order.
     """
     order = order or comparison_order()
-    position = F.col("transaction_nr") if position is None else position
-    rows = _segment_column(df.where(F.col(key).isNotNull()), key, rows_per_segment, position)
-    if "_seg" not in rows.columns:
+    keyed = df.where(F.col(key).isNotNull())
+    rows = with_segments(keyed, key, rows_per_segment, order)
+    if rows is None:
         # No key is hot: one window per key gives positions and predecessors directly.
         w = Window.partitionBy(key).orderBy(*order)
-        return rows.select(
+        return keyed.select(
             *[F.col(c) for c in df.columns],
             F.row_number().over(w).cast("long").alias("seq"),
             F.lag("card_new_value").over(w).alias("previous_new_value"),

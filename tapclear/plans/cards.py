@@ -97,14 +97,14 @@ FROM hb GROUP BY card_id HAVING count(*) FILTER (WHERE is_break) > 0
 def suspects_by_terminal(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per terminal in the ledger: its rows, how many break their card's chain, the share and the owner."""
     t = Tables(spark, base_dir)
-    ledger = t.ledger.where(F.col("terminal_id").isNotNull())
+    # A use without a terminal still is the use before the next one, so balances are compared over all rows.
     breaks = (
-        fraud.card_balance_history(ledger)
-        .where("is_break")
+        fraud.card_balance_history(t.ledger)
+        .where(F.col("is_break") & F.col("terminal_id").isNotNull())
         .groupBy("terminal_id")
         .agg(F.count("*").alias("breaks"))
     )
-    rows = ledger.groupBy("terminal_id").agg(F.count("*").alias("rows"))
+    rows = t.ledger.where(F.col("terminal_id").isNotNull()).groupBy("terminal_id").agg(F.count("*").alias("rows"))
     out = rows.join(breaks, "terminal_id", "left").join(t.terminals, "terminal_id", "left")
     return out.select(
         "terminal_id",
@@ -335,9 +335,10 @@ def incremental_suspect_changes(spark: SparkSession, base_dir: str, business_dat
     after_rows = before_rows.unionByName(fresh.where(F.col("card_id").isNotNull()))
     before = fraud.fraud_suspects(before_rows)
     after = fraud.fraud_suspects(after_rows)
-    return after.exceptAll(before).withColumn("change", F.lit("added")).unionByName(
-        before.exceptAll(after).withColumn("change", F.lit("cleared"))
-    )
+    both = after.withColumn("_n", F.lit(1)).unionByName(before.withColumn("_n", F.lit(-1)))
+    net = both.groupBy(*fraud.SUSPECT_COLUMNS).agg(F.sum("_n").cast("int").alias("_n")).where(F.col("_n") != 0)
+    change = F.when(F.col("_n") > 0, F.lit("added")).otherwise(F.lit("cleared"))
+    return net.select(*fraud.SUSPECT_COLUMNS, F.explode(F.array_repeat(change, F.abs("_n"))).alias("change"))
 
 
 def arrival_order_balance_alerts(spark: SparkSession, base_dir: str, rows_per_segment: int = ROWS_PER_SEGMENT) -> DataFrame:
@@ -347,8 +348,7 @@ def arrival_order_balance_alerts(spark: SparkSession, base_dir: str, rows_per_se
     transaction time); exact copies after the first are skipped.
     """
     rows = Tables(spark, base_dir).raw_transactions.select(*FEED_COLUMNS).distinct()
-    hist = ordered_history(rows, "card_id", rows_per_segment, order=arrival_order(),
-                           position=F.unix_micros(F.col("download_date").cast("timestamp")))
+    hist = ordered_history(rows, "card_id", rows_per_segment, order=arrival_order())
     return hist.where(fraud.is_break()).select(*fraud.SUSPECT_COLUMNS, "download_date")
 
 

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapclear.functions.formats import as_date
 from tapclear.operators import fraud
 from tapclear.operators.ingest import history
 from tapclear.operators.matching import with_merchant
+from tapclear.operators.sequence import number_rows
 from tapclear.operators.sketches import LG_CONFIG_K, distinct_estimate, union_estimate
+from tapclear.session import shared_work_dir
 from tapclear.sources.tables import Tables
 
 
@@ -24,12 +26,15 @@ def approx_distinct_cards_per_merchant(spark: SparkSession, base_dir: str) -> Da
 
 
 def approx_daily_active_cards(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Estimated distinct cards used per transaction day over ledger and feed (sketches merged per day)."""
+    """Estimated distinct cards used per transaction day over ledger and feed (sketches merged per day).
+
+    A day whose rows all lack a card has an estimate of 0.
+    """
     t = Tables(spark, base_dir)
     parts = []
     for source in (t.ledger, t.raw_transactions):
         parts.append(
-            source.where(F.col("card_id").isNotNull())
+            source.where(F.col("transaction_date").isNotNull())
             .groupBy(F.to_date("transaction_date").alias("day"))
             .agg(F.hll_sketch_agg("card_id", LG_CONFIG_K + 2).alias("sketch"))
         )
@@ -136,7 +141,8 @@ def card_anomaly_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     for p in parts[1:]:
         score = score + p
     out = scored.select("card_id", *[F.col(n) for n in names], score.alias("score"))
-    ranked = out.withColumn("rank", F.row_number().over(Window.orderBy(F.col("score").desc(), F.col("card_id"))).cast("int"))
-    return ranked.select("rank", "card_id", F.col("rows").cast("long").alias("rows"),
+    shared_work_dir(spark)
+    ranked = number_rows(out.withColumn("_from_top", -F.col("score")).checkpoint(), ["_from_top", "card_id"], "rank")
+    return ranked.select(F.col("rank").cast("int").alias("rank"), "card_id", F.col("rows").cast("long").alias("rows"),
                          F.col("terminals").cast("long").alias("terminals"), "night_share", "amount_spread",
                          "break_share", "score")

@@ -139,13 +139,15 @@ def carried_forward_merchants(spark: SparkSession, base_dir: str, business_date:
     t = Tables(spark, base_dir)
     totals = st.merchant_totals(t.ledger, t.terminals, t.merchants)
     judged = st.eligibility(totals, st.minimum_amount(t.settlement_parameters), d)
+    if is_month_end(d):
+        st.minimum_amount(t.settlement_parameters).first()  # every merchant is paid, but the setting must be valid
     out = judged.where(~F.col("eligible")).select(
         "merchant_id",
         F.col("total_cents").alias("open_cents"),
         F.col("open_rows").cast("long"),
         (F.col("minimum_cents") - F.col("total_cents")).cast("decimal(21,2)").alias("short_cents"),
     )
-    return out.where(F.lit(not is_month_end(d)))
+    return out
 
 
 CARRIED_FORWARD_MERCHANTS_SQL = _OPEN_TOTALS_SQL + """

@@ -7,7 +7,6 @@ The folder holding ``sf0.001``, ``sf0.01`` and ``sf0.1`` comes from the
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
@@ -24,8 +23,6 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(cores="*", shuffle_partitions=8, app="tapclear-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tapclear-test-"))
     yield session
 
 

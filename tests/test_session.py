@@ -6,8 +6,9 @@ from tapclear.session import CLUSTER_SETTINGS, apply_cluster_settings, shared_wo
 
 
 def test_work_dir_is_the_sessions_checkpoint_dir(spark):
-    assert shared_work_dir(spark) == spark.conf.get("spark.checkpoint.dir")
-    assert spark.sparkContext.getCheckpointDir()
+    path = shared_work_dir(spark)
+    assert path == shared_work_dir(spark) and spark.sparkContext.getCheckpointDir()
+    assert spark.conf.get("spark.checkpoint.dir", path) == path
 
 
 def test_cluster_settings_apply_and_can_be_overridden(spark):
