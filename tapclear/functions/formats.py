@@ -7,8 +7,8 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Width of the reports' money field, "999999.00": a sign position, six digits,
-# the point and two decimals.  Larger amounts print as a run of '#'.
+# Width of the reports' money column: a sign position, six digits, the point and
+# two decimals.  Amounts from the limit on are wider than the column.
 MONEY_WIDTH = 10
 MONEY_LIMIT_CENTS = 100_000_000
 
@@ -27,22 +27,20 @@ def dollars_to_cents(c: str | Column) -> Column:
     return (col_or(c) * F.lit(100)).cast("decimal(20,2)")
 
 
+def at_least(text: str | Column, width: int, right: bool = False) -> Column:
+    """Text filled with blanks to ``width`` characters, on the left if ``right``; longer text stays whole."""
+    whole = F.coalesce(col_or(text), F.lit(""))
+    return (F.lpad if right else F.rpad)(whole, F.greatest(F.length(whole), F.lit(width)), F.lit(" "))
+
+
 def format_money(dollars: str | Column, width: int = MONEY_WIDTH) -> Column:
-    """Dollars in the reports' fixed money field.
+    """Dollars right-aligned in at least ``width`` characters, always in full.
 
-    Right-aligned in ``width`` characters with a leading minus for negatives,
-    no zero before the point (``.50``), and ``width`` '#' characters when the
-    amount has more than ``width - 4`` integer digits.  NULL prints as blanks.
+    Negatives have a leading minus, and no zero stands before the point (``.50``). NULL prints as blanks.
     """
     d = col_or(dollars).cast("decimal(18,2)")
     digits = F.regexp_replace(F.abs(d).cast("string"), r"^0\.", ".")
-    signed = F.concat(F.when(d < 0, F.lit("-")).otherwise(F.lit("")), digits)
-    limit = 10 ** (width - 4)
-    return (
-        F.when(d.isNull(), F.lit(" " * width))
-        .when(F.abs(d) >= F.lit(limit), F.lit("#" * width))
-        .otherwise(F.lpad(signed, width, " "))
-    )
+    return at_least(F.concat(F.when(d < 0, F.lit("-")).otherwise(F.lit("")), digits), width, right=True)
 
 
 def centre(text: str | Column, page_width: int) -> Column:
@@ -70,7 +68,7 @@ def account_number(bsb: str | Column, account_nr: str | Column, pad_account: boo
 
 
 def six_digits(c: str | Column) -> Column:
-    return F.coalesce(col_or(c).rlike(r"^[0-9]{6}$"), F.lit(False))
+    return F.coalesce(col_or(c).rlike(r"\A[0-9]{6}\z"), F.lit(False))
 
 
 def ddmmyyyy(d: dt.date) -> str:

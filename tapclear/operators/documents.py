@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tapclear.functions.formats import (
     account_number,
+    at_least,
     centre_text,
     cents_to_dollars,
     dated_file_name,
@@ -40,8 +41,7 @@ DEBIT_REF = "800500000000000"
 MAX_AMOUNT_CENTS = 9_999_999_999
 MAX_RECORDS = 999_999
 
-SUMMARY_WIDTH = 95
-FRAUD_WIDTH = 100
+REPORT_WIDTH = 90
 
 RECORD_COLUMNS = [
     "record_nr", "record_type", "transaction_code", "account_number", "amount_cents",
@@ -178,83 +178,62 @@ def summary_records(settlements: DataFrame, merchants: DataFrame, organisation:
     return credits.unionByName(debit).unionByName(balance)
 
 
-def _frame_lines(spark, lines: list[str], start: int) -> DataFrame:
-    return spark.createDataFrame([(start + i, s) for i, s in enumerate(lines)], "line_nr int, line string")
+def _page(body: DataFrame, head: list[str], foot: DataFrame) -> DataFrame:
+    """A report's lines: ``head``, the numbered ``body`` (line_nr, line) and the array column ``lines`` of ``foot``'s one row.
 
+    ``foot`` also holds ``n``, the number of lines in the body.
+    """
+    top = body.sparkSession.createDataFrame(list(enumerate(head, 1)), "line_nr long, line string")
+    bottom = foot.select("n", F.posexplode("lines").alias("p", "line")).select((F.col("n") + F.col("p") + len(head) + 1).alias("line_nr"), "line")
+    return top.unionByName(body.select((F.col("line_nr") + len(head)).alias("line_nr"), "line")).unionByName(bottom)
+
+
+def _columns(*cells: tuple[str | Column, int]) -> Column:
+    """Cells side by side, each at least so wide; one that is wider stays whole. A line break in a cell becomes a blank."""
+    return F.rtrim(F.regexp_replace(F.concat_ws("  ", *[at_least(text, width) for text, width in cells]), r"[\r\n]", " "))
 
-def summary_lines(records: DataFrame, settlement_date: dt.date, money_width: int = 10) -> DataFrame:
-    """The banking summary as text lines: titles, headings, credits, debit, balance and footer."""
-    spark = records.sparkSession
-    date_text = dd_mon_yyyy(settlement_date)
+
+def summary_lines(records: DataFrame, settlement_date: dt.date) -> DataFrame:
+    """The banking summary as text lines: one per payment in merchant order, then what was debited and whether it balances."""
     head = [
-        centre_text("SMARTCARD SETTLEMENT SYSTEM", SUMMARY_WIDTH),
-        centre_text("DAILY DESKBANK SUMMARY", SUMMARY_WIDTH),
-        "Date " + date_text + "Page 1".rjust(77),
+        centre_text(f"Payments of {dd_mon_yyyy(settlement_date)}", REPORT_WIDTH),
+        f"File: {dated_file_name('DBS_', settlement_date)}",
         "",
-        "Merchant ID " + "Merchant Name".rjust(23) + "Account Number".rjust(30) + "Debit ".rjust(14) + "Credit ".rjust(13),
-        "-" * 11 + "  " + "-" * 33 + "  " + "-" * 21 + "  " + "-" * 10 + "   " + "-" * 9,
+        "      Paid  Reference        Merchant   Account            Payee",
     ]
     credits = records.where(F.col("line_kind") == "credit")
-    numbered = number_rows(credits, ["merchant_id", "lodgement_ref"], "_i")
-    title = F.rpad(F.coalesce("account_title", F.lit("")), 35, " ")
-    credit_lines = numbered.select(
-        (F.col("_i") + len(head)).cast("int").alias("line_nr"),
-        F.concat(F.col("merchant_id").cast("string"), F.lit(" " * 6), title,
-                 F.rpad(F.coalesce("account_number", F.lit("")), 31, " "),
-                 F.lpad(format_money("credit", money_width), 12, " ")).alias("line"),
-    )
-    n = credits.agg(F.count("*").alias("_n"))
-    tail = records.where(F.col("line_kind") == "debit").crossJoin(n)
-    m_total = format_money("debit", money_width)
-    file_name = dated_file_name("DBS_", settlement_date)
-    footer = ["", "", "Deskbank file Name : " + file_name, "Dispatch Date".ljust(19) + ": " + date_text,
-              centre_text("*** End of Report ***", SUMMARY_WIDTH)]
-    tail_lines = [
-        F.concat(F.lit(" " * 15), F.rpad(F.coalesce("account_title", F.lit("")), 35, " "),
-                 F.rpad(F.coalesce("account_number", F.lit("")), 20, " "), m_total),
-        F.lit(" " * 69 + "-" * 13 + " " + "-" * 10),
-        F.concat(F.rpad(F.lit("BALANCE TOTAL"), 70, " "), F.rpad(m_total, 11, " "), F.lpad(m_total, 12, " ")),
-    ] + [F.lit(s) for s in footer]
-    tail_df = tail.select(
-        F.posexplode(F.array(*tail_lines)).alias("_p", "line"), F.col("_n")
-    ).select((F.col("_n") + len(head) + 1 + F.col("_p")).cast("int").alias("line_nr"), "line")
-    return _frame_lines(spark, head, 1).unionByName(credit_lines).unionByName(tail_df)
+    payments = number_rows(credits, ["merchant_id", "lodgement_ref"], "line_nr").select("line_nr", _columns(
+        (format_money("credit"), 10), ("lodgement_ref", 15), (F.col("merchant_id").cast("string"), 9), ("account_number", 17), ("account_title", 0),
+    ).alias("line"))
+    totals = records.agg(
+        F.count_if(F.col("line_kind") == "credit").alias("n"), F.coalesce(F.sum(F.when(F.col("line_kind") == "credit", F.col("credit"))), F.lit(0)).alias("paid"),
+        *[F.max(F.when(F.col("line_kind") == "debit", F.col(c))).alias(c) for c in ("debit", "account_number", "account_title")],
+    )
+    foot = totals.select("n", F.array(
+        F.lit(""),
+        _columns((format_money("paid"), 10), (F.concat(F.lit("paid in "), F.col("n").cast("string"), F.lit(" payments")), 0)),
+        _columns((format_money("debit"), 10), (F.lit("debited to"), 0), ("account_number", 0), ("account_title", 0)),
+        _columns((format_money(F.col("debit") - F.col("paid")), 10), (F.lit("difference"), 0)),
+    ).alias("lines"))
+    return _page(payments, head, foot)
 
 
 def fraud_lines(suspects: DataFrame, report_date: dt.date) -> DataFrame:
-    """The fraud report as text lines, suspects in card and comparison order."""
-    spark = suspects.sparkSession
-    date_text = dd_mon_yyyy(report_date)
+    """The fraud report as text lines: one per suspect use, by card and in the order of use.
+
+    ``suspects`` is read more than once, so pass a stored table.
+    """
     head = [
-        centre_text("Fraud Report", FRAUD_WIDTH),
-        "Date " + date_text + "Page 1".rjust(83),
+        centre_text(f"Cards with more money than their last use left, {dd_mon_yyyy(report_date)}", REPORT_WIDTH),
+        f"File: {dated_file_name('Fraud_', report_date)}",
         "",
-        "Transactionnr" + "Terminal ID".rjust(18) + "Card ID".rjust(18) + "Transaction Date".rjust(26)
-        + "Old Value".rjust(12) + "New Value".rjust(12),
-        "-" * 13 + " " * 7 + "-" * 11 + " " * 6 + "-" * 17 + " " * 5 + "-" * 16 + "   " + "-" * 9 + "   " + "-" * 9,
+        "Card               Used on    Terminal    Transaction    Was left       Found   Left then",
     ]
-    s = suspects.withColumn("_nr_null", F.col("transaction_nr").isNull())
-    numbered = number_rows_multi(s, ["card_id", "seq"])
-    detail = numbered.select(
-        (F.col("_line") + len(head)).cast("int").alias("line_nr"),
-        F.concat(
-            F.coalesce(F.col("transaction_nr").cast("string"), F.lit("")), F.lit(" " * 15),
-            F.coalesce("terminal_id", F.lit("")), F.lit(" " * 7), F.coalesce("card_id", F.lit("")), F.lit(" " * 8),
-            F.coalesce(default_date_text("transaction_date"), F.lit("")), F.lit(" " * 6),
-            format_money(cents_to_dollars("card_old_value")), F.lit("  "),
-            F.lpad(format_money(cents_to_dollars("card_new_value")), 10, " "),
-        ).alias("line"),
-    )
-    n = suspects.agg(F.count("*").alias("_n"))
-    file_name = dated_file_name("Fraud_", report_date)
-    footer = ["", "", "Fraud Report file Name : " + file_name, "Dispatch Date".ljust(19) + ": " + date_text,
-              centre_text("*** End of Report ***", FRAUD_WIDTH)]
-    tail = n.select(F.posexplode(F.array(*[F.lit(x) for x in footer])).alias("_p", "line"), "_n").select(
-        (F.col("_n") + len(head) + 1 + F.col("_p")).cast("int").alias("line_nr"), "line"
-    )
-    return _frame_lines(spark, head, 1).unionByName(detail).unionByName(tail)
-
-
-def number_rows_multi(df: DataFrame, order: list[str]) -> DataFrame:
-    """``_line`` = 1, 2, ... in ``order``; large inputs are numbered range by range."""
-    return number_rows(df, order, "_line")
+    money = lambda c: (format_money(cents_to_dollars(c)), 10)
+    uses = number_rows(suspects, ["card_id", "seq"], "line_nr").select("line_nr", _columns(
+        ("card_id", 17), (default_date_text("transaction_date"), 9), ("terminal_id", 10), (F.col("transaction_nr").cast("string"), 11),
+        money("previous_new_value"), money("card_old_value"), money("card_new_value"),
+    ).alias("line"))
+    foot = suspects.agg(F.count("*").alias("n"), F.countDistinct("card_id").alias("cards")).select(
+        "n", F.array(F.lit(""), F.concat(F.col("n").cast("string"), F.lit(" uses of "), F.col("cards").cast("string"), F.lit(" cards"))).alias("lines"))
+    return _page(uses, head, foot)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tapclear.functions.formats import MONEY_LIMIT_CENTS, as_date
 from tapclear.operators import documents as doc
 from tapclear.operators import fraud
+from tapclear.session import shared_work_dir
 from tapclear.sources.tables import Tables
 
 LAST_SETTLED_DATE = "2024-01-15"
@@ -67,8 +68,9 @@ def banking_summary_text(spark: SparkSession, base_dir: str, settlement_date: st
 def fraud_report_text(spark: SparkSession, base_dir: str, report_date: str | dt.date = NEXT_BUSINESS_DATE) -> DataFrame:
     """The fraud report ``Fraud_ddMMyyyy_XL.dat`` over the whole ledger as numbered text lines."""
     d = as_date(report_date)
-    hist = fraud.card_balance_history(Tables(spark, base_dir).ledger).where("is_break")
-    return doc.fraud_lines(hist, d)
+    shared_work_dir(spark)
+    suspects = fraud.card_balance_history(Tables(spark, base_dir).ledger).where("is_break")
+    return doc.fraud_lines(suspects.select(*fraud.SUSPECT_COLUMNS, "seq").checkpoint(), d)
 
 
 def organisation_account(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -139,7 +141,7 @@ FROM f GROUP BY settlement_date
 
 
 def report_amount_overflow(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Amounts too wide for the reports' money field (they would print as '#')."""
+    """Amounts of a million dollars or more, which are wider than the reports' money column."""
     t = Tables(spark, base_dir)
     limit = F.lit(MONEY_LIMIT_CENTS)
     s = t.settlements

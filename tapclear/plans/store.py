@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from tapclear.operators import runs as rn
 from tapclear.session import shared_work_dir
+from tapclear.sources.folders import create_once
 from tapclear.sources.schemas import LEDGER, SETTLEMENTS
 from tapclear.sources.tables import Tables
 
@@ -71,6 +72,14 @@ class SettlementStore:
             self.events_path(f"{run_id}-{seq}-{uuid.uuid4().hex[:8]}")
         )
 
+    def open_run(self, business_date: dt.date) -> int:
+        """Write a new run's start row; returns its id, which no other attempt gets."""
+        run_id = (self.runs().agg(F.max("run_id")).first()[0] or 0) + 1
+        while not create_once(self.spark, f"{self.root}/run_ids/{run_id}"):
+            run_id += 1
+        self.append_event(run_id, 0, business_date, None, None)
+        return run_id
+
     def runs(self) -> DataFrame:
         """The runs table: given runs and the store's own, folded from their events."""
         return rn.fold_events(rn.runs_as_events(self.base.runs).unionByName(self.events()))
@@ -80,6 +89,11 @@ class SettlementStore:
         ids = self.events().where(F.col("outcome") == "SUCCESS").select("run_id").distinct().collect()
         return sorted(r.run_id for r in ids)
 
+    def committed_on(self, business_date: dt.date) -> list[int]:
+        """Ids of the store's runs that recorded SUCCESS for the date."""
+        ids = self.events().where((F.col("outcome") == "SUCCESS") & (F.col("business_date") == F.lit(business_date))).select("run_id").distinct()
+        return [r.run_id for r in ids.collect()]
+
     # -- tables ----------------------------------------------------------------
     def _parts(self, runs: list[int], part: str, schema) -> DataFrame | None:
         if not runs:

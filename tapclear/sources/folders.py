@@ -25,6 +25,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that doesn't exist yet; an error if that fails."""
+    fs, src = _fs(spark, source)
+    _, dst = _fs(spark, target)
+    fs.mkdirs(dst.getParent())
+    if fs.exists(dst) or not fs.rename(src, dst):
+        raise RuntimeError(f"could not rename {source} to {target}")
+
+
+def create_once(spark: SparkSession, path: str) -> bool:
+    """Create an empty file; False if it exists, so of several callers only one gets True."""
+    fs, p = _fs(spark, path)
+    return bool(fs.createNewFile(p))
+
+
 def write_once(df: DataFrame, target: str, staging_root: str) -> bool:
     """Write ``df`` as Parquet to ``target`` unless it already exists; returns whether it wrote.
 

@@ -8,8 +8,10 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tapclear.plans import daily
+from tapclear.operators import runs as rn
+from tapclear.plans import daily, documents
 from tapclear.plans.store import SettlementStore
+from tapclear.sources.text import PublishConflict, publish_text
 from tests import fixture_tables as fx
 
 D = dt.date(2024, 2, 5)
@@ -23,37 +25,27 @@ BANK = [
 ]
 
 SUMMARY = [
-    "                                  SMARTCARD SETTLEMENT SYSTEM",
-    "                                    DAILY DESKBANK SUMMARY",
-    "Date 05-Feb-2024                                                                       Page 1",
+    "                                 Payments of 05-Feb-2024",
+    "File: DBS_05022024_XL.dat",
     "",
-    "Merchant ID           Merchant Name                Account Number        Debit       Credit ",
-    "-----------  ---------------------------------  ---------------------  ----------   ---------",
-    "100000001      Harbour Cafe                       062-001000000011                      20.01",
-    "100000003      Northern Beaches Community Laundry 062-003000000033                      44.50",
-    "               CLEARING ACCOUNT                   032-000000000099         64.51",
-    "                                                                     ------------- ----------",
-    "BALANCE TOTAL                                                              64.51        64.51",
+    "      Paid  Reference        Merchant   Account            Payee",
+    "     20.01  050220240000001  100000001  062-001000000011   Harbour Cafe",
+    "     44.50  050220240000002  100000003  062-003000000033   Northern Beaches Community Laundry Co",
     "",
-    "",
-    "Deskbank file Name : DBS_05022024_XL.dat",
-    "Dispatch Date      : 05-Feb-2024",
-    "                                     *** End of Report ***",
+    "     64.51  paid in 2 payments",
+    "     64.51  debited to  032-000000000099  CLEARING ACCOUNT",
+    "       .00  difference",
 ]
 
 FRAUD = [
-    "                                            Fraud Report",
-    "Date 05-Feb-2024                                                                             Page 1",
-    "",
-    "Transactionnr       Terminal ID           Card ID          Transaction Date   Old Value   New Value",
-    "-------------       -----------      -----------------     ----------------   ---------   ---------",
-    "3               T000000003       00000000000000001        04-FEB-24           90.55       70.55",
-    "6               T000000004       00000000000000002        04-FEB-24           19.50         .50",
+    "               Cards with more money than their last use left, 05-Feb-2024",
+    "File: Fraud_05022024_XL.dat",
     "",
+    "Card               Used on    Terminal    Transaction    Was left       Found   Left then",
+    "00000000000000001  04-FEB-24  T000000003  3                 79.99       90.55       70.55",
+    "00000000000000002  04-FEB-24  T000000004  6                             19.50         .50",
     "",
-    "Fraud Report file Name : Fraud_05022024_XL.dat",
-    "Dispatch Date      : 05-Feb-2024",
-    "                                       *** End of Report ***",
+    "2 uses of 2 cards",
 ]
 
 
@@ -201,16 +193,43 @@ def test_minimum_must_be_single_even_for_counts(spark, tmp_path, rows):
         settlement.minimum_amount(spark, folder).count()
 
 
-def test_large_documents_publish_as_ordered_parts(spark, tmp_path):
-    from pyspark.sql import functions as F
+@pytest.mark.parametrize("rows", [10, 2000])
+def test_growing_documents_publish_as_ordered_parts(spark, tmp_path, rows):
+    lines = spark.range(1, rows + 1).select(F.col("id").alias("line_nr"), F.format_string("line %05d", "id").alias("line"))
+    publish = lambda x: publish_text(spark, x, str(tmp_path / "out"), "big.txt", one_file=False, lines_per_part=300)
+    path = publish(lines)
+    parts = sorted((tmp_path / "out" / "big.txt").glob("part-*"))
+    assert len(parts) == -(-rows // 300)
+    assert [x for p in parts for x in p.read_text().splitlines()] == [f"line {i:05d}" for i in range(1, rows + 1)]
+    assert publish(lines) == path
+    with pytest.raises(PublishConflict):
+        publish(lines.where("line_nr > 1"))
 
-    from tapclear.sources.text import publish_text
 
-    lines = spark.range(1, 2001).select(F.col("id").cast("int").alias("line_nr"), F.format_string("line %05d", "id").alias("line"))
-    folder = str(tmp_path / "out")
-    path = publish_text(spark, lines, folder, "big.txt", single_file_lines=100, lines_per_part=300)
-    parts = sorted((tmp_path / "out" / "big.txt").glob("part-*"))
-    assert len(parts) > 1
-    text = [x for p in parts for x in p.read_text().splitlines()]
-    assert text == [f"line {i:05d}" for i in range(1, 2001)]
-    assert publish_text(spark, lines, folder, "big.txt", single_file_lines=100, lines_per_part=300) == path
+def test_next_attempt_publishes_what_a_stop_after_the_commit_left_out(spark, tables, tmp_path):
+    store = store_for(spark, tables, tmp_path)
+    with pytest.raises(daily.RunStopped):
+        daily.run_daily(store, D, stop_after="commit")
+    assert not (tmp_path / "store" / "published").exists()
+    assert daily.run_daily(store, D).decision == "ALREADY_RUN"
+    assert published(spark, store, "DS_05022024_XL.dat") == BANK
+    assert published(spark, store, "DBS_05022024_XL.dat") == SUMMARY
+    assert published(spark, store, "Fraud_05022024_XL.dat") == FRAUD
+
+
+def test_attempts_at_the_same_time_get_ids_of_their_own(spark, tables, tmp_path, monkeypatch):
+    store = store_for(spark, tables, tmp_path)
+    before = store.runs()
+    monkeypatch.setattr(store, "runs", lambda: before)  # neither sees the other's start row yet
+    first, second = store.open_run(D), store.open_run(D)
+    monkeypatch.undo()
+    assert first != second
+    assert {rn.guard(store.runs(), D, own_run_id=i).first().decision for i in (first, second)} == {"RUNNING"}
+
+
+def test_summary_prints_large_amounts_and_long_titles_whole(spark, tmp_path):
+    title = "A title of more than thirty-five characters, all of it"
+    folder = fx.write_tables(spark, str(tmp_path / "tables"), merchants=[(1, title, "062001", "11")],
+                             settlements=[("050220240000001", 1, 500_000_000, D, "F", 1)])
+    lines = [r.line for r in documents.banking_summary_text(spark, folder, D).orderBy("line_nr").collect()]
+    assert "5000000.00" in lines[4] and lines[4].endswith(title) and lines[6].startswith("5000000.00  paid")

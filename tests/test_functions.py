@@ -22,7 +22,7 @@ def test_money_field(spark):
         Decimal("-5.50"): "     -5.50",
         Decimal("999999.99"): " 999999.99",
         Decimal("-999999.99"): "-999999.99",
-        Decimal("1000000.00"): "##########",
+        Decimal("1000000.00"): "1000000.00",
         None: "          ",
     }
     for value, text in cases.items():
@@ -58,3 +58,8 @@ def test_lodgement_ref_and_dates(spark):
     assert fm.is_month_end(dt.date(2024, 2, 29)) and not fm.is_month_end(dt.date(2024, 2, 28))
     ts = spark.createDataFrame([(dt.datetime(2024, 2, 4, 12),)], "t timestamp_ntz")
     assert ts.select(fm.default_date_text("t").alias("x")).first().x == "04-FEB-24"
+
+
+def test_six_digits_allow_no_line_break(spark):
+    df = spark.createDataFrame([("062001",), ("062001\n",), ("06200",), (None,)], "b string")
+    assert [r.x for r in df.select(fm.six_digits("b").alias("x")).collect()] == [True, False, False, False]
