@@ -1,7 +1,7 @@
 """Words and word windows of many texts at once, as numpy arrays over their UTF-8 bytes.
 
-Python tasks get texts in Arrow batches. Everything here works on a run of texts of a few
-megabytes, so a task's memory doesn't depend on how many texts a batch holds; a single longer
+Python tasks get texts in Arrow batches. Everything here works on a run of texts of about a
+megabyte, so a task's memory doesn't depend on how many texts a batch holds; a single longer
 text forms a run of its own.
 """
 
@@ -14,7 +14,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-RUN_BYTES = 2 << 20
+RUN_BYTES = 1 << 20
+#: Bytes hashed at once; the arrays that this needs take eight times as much each.
+HASH_BYTES = 1 << 18
 
 #: Bytes that end a word in a text split at ASCII white space.
 BLANKS = np.zeros(256, bool)
@@ -48,7 +50,7 @@ class _Powers:
     @classmethod
     def to(cls, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(cls.up) <= n:
-            size = max(n + 1, RUN_BYTES + 1)
+            size = max(n + 1, HASH_BYTES + 1)
             for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 2**64))):
                 steps = np.full(size, base, np.uint64)
                 steps[0] = 1
@@ -81,11 +83,19 @@ class Words:
 
     def hashes(self, lower: bool = True) -> np.ndarray:
         """A 64-bit hash of each word's bytes, with A-Z as a-z if ``lower``."""
-        up, down = _Powers.to(len(self.data))
         values = _BYTE_VALUES[_LOWER] if lower else _BYTE_VALUES
-        total = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum(values[self.data] * up[: len(self.data)], out=total[1:])
-        return mix((total[self.ends] - total[self.starts]) * down[self.starts])
+        out, k = np.empty(len(self.starts), np.uint64), 0
+        while k < len(out):
+            begin = self.starts[k]
+            end = max(k + 1, int(np.searchsorted(self.ends, begin + HASH_BYTES, "right")))
+            part = self.data[begin : self.ends[end - 1]]
+            up, down = _Powers.to(len(part))
+            total = np.zeros(len(part) + 1, np.uint64)
+            np.cumsum(values[part] * up[: len(part)], out=total[1:])
+            starts = self.starts[k:end] - begin
+            out[k:end] = (total[self.ends[k:end] - begin] - total[starts]) * down[starts]
+            k = end
+        return mix(out)
 
     def windows(self, hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all runs of ``size`` words, and the word that each begins with.
