@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapclear.functions.formats import MONEY_LIMIT_CENTS, as_date
+from tapclear.functions.formats import MONEY_LIMIT_CENTS, as_date, dated_file_name
 from tapclear.operators import documents as doc
 from tapclear.operators import fraud
 from tapclear.session import shared_work_dir
 from tapclear.sources.tables import Tables
+from tapclear.sources.text import publish_text
 
 LAST_SETTLED_DATE = "2024-01-15"
 NEXT_BUSINESS_DATE = "2024-01-16"
@@ -73,6 +75,35 @@ def fraud_report_text(spark: SparkSession, base_dir: str, report_date: str | dt.
     return doc.fraud_lines(suspects.select(*fraud.SUSPECT_COLUMNS, "seq").checkpoint(), d)
 
 
+def reprint_fraud_report(spark: SparkSession, base_dir: str, report_date: str | dt.date = "2024-01-12", folder: str | None = None) -> DataFrame:
+    """The suspects of a past day's fraud report, from the ledger rows downloaded by then; writes the report, too.
+
+    The file goes to ``folder``, by default a new one in the shared working folder. Without a
+    successful run for the day there was no report: no rows and no file.
+    """
+    d = as_date(report_date)
+    t = Tables(spark, base_dir)
+    work = shared_work_dir(spark)
+    ran = not t.runs.where((F.col("business_date") == F.lit(d)) & (F.col("outcome") == "SUCCESS")).isEmpty()
+    known = t.ledger.where((F.col("download_date") < F.lit(d + dt.timedelta(days=1))) & F.lit(ran))
+    suspects = fraud.card_balance_history(known).where("is_break").select(*fraud.SUSPECT_COLUMNS, "seq").checkpoint()
+    if ran:
+        publish_text(spark, doc.fraud_lines(suspects, d), folder or f"{work}/reprints/{uuid.uuid4().hex}", dated_file_name("Fraud_", d), one_file=False)
+    return suspects.select("transaction_nr", "terminal_id", "card_id", "transaction_date", "card_old_value", "card_new_value")
+
+
+REPRINT_FRAUD_REPORT_SQL = """
+WITH h AS (SELECT *, row_number() OVER w AS seq, lag(card_new_value) OVER w AS previous_new_value
+           FROM ledger WHERE card_id IS NOT NULL AND CAST(download_date AS DATE) <= DATE '2024-01-12'
+           WINDOW w AS (PARTITION BY card_id ORDER BY transaction_nr ASC NULLS LAST, transaction_date ASC NULLS LAST,
+                        download_date, terminal_id NULLS FIRST, card_old_value NULLS FIRST, amount_cents NULLS FIRST,
+                        card_new_value NULLS FIRST, status NULLS FIRST, error_code NULLS FIRST))
+SELECT transaction_nr, terminal_id, card_id, transaction_date, card_old_value, card_new_value FROM h
+WHERE seq > 1 AND NOT coalesce(card_old_value <= previous_new_value, false)
+  AND EXISTS (SELECT 1 FROM runs WHERE business_date = DATE '2024-01-12' AND outcome = 'SUCCESS')
+"""
+
+
 def organisation_account(spark: SparkSession, base_dir: str) -> DataFrame:
     """The paying organisation's title and formatted account number; fails unless one valid row."""
     org = doc.checked_organisation(Tables(spark, base_dir).organisation)
