@@ -95,25 +95,33 @@ def _distance() -> Column:
     return sum((off[i] * off[j] * F.col("scale")[i * k + j] for i in range(k) for j in range(k)), F.lit(0.0))
 
 
-def _estimates(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Centre and inverse covariance of each group's rows, one short row for each group."""
+def _estimates(ranked: DataFrame, keys: list[str], share: float) -> DataFrame:
+    """Centre and inverse covariance of each group's nearest rows, one short row for each group.
+
+    Rows are summed by group and ``rank`` first, so the ranks that make up ``share`` of a group are
+    chosen among sums, not rows, and a large group is spread over all tasks.
+    """
     k = len(FEATURES)
     pairs = [(i, j) for i in range(k) for j in range(i, k)]
-    sums = rows.groupBy(*keys).agg(F.count("*").alias("n"), *(F.avg(f).alias(f) for f in FEATURES),
-                                   *(F.covar_pop(FEATURES[i], FEATURES[j]).alias(f"c{i}{j}") for i, j in pairs))
+    sums = ranked.groupBy(*keys, "rank").agg(F.count("*").alias("n"), *(F.sum(f).alias(f) for f in FEATURES),
+                                             *(F.sum(F.col(FEATURES[i]) * F.col(FEATURES[j])).alias(f"c{i}{j}") for i, j in pairs))
+    group = Window.partitionBy(*keys)
+    nearer = F.sum("n").over(group.orderBy("rank")) - F.col("n")
+    near = sums.withColumn("nearer", nearer).withColumn("all", F.sum("n").over(group)).where(F.col("nearer") < share * F.col("all"))
+    means = near.groupBy(*keys).agg(*((F.sum(c) / F.sum("n")).alias(c) for c in (*FEATURES, *(f"c{i}{j}" for i, j in pairs))))
 
     def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         floor = np.diag(np.square(LEAST_SPREAD))
         for batch in batches:
+            centre = np.stack([batch.column(f).to_numpy(zero_copy_only=False) for f in FEATURES], 1)
             spread = np.zeros((batch.num_rows, k, k))
             for i, j in pairs:
-                spread[:, i, j] = spread[:, j, i] = batch.column(f"c{i}{j}").to_numpy(zero_copy_only=False)
-            centre = np.stack([batch.column(f).to_numpy(zero_copy_only=False) for f in FEATURES], 1)
+                spread[:, i, j] = spread[:, j, i] = batch.column(f"c{i}{j}").to_numpy(zero_copy_only=False) - centre[:, i] * centre[:, j]
             scale = np.linalg.inv(spread + floor) if batch.num_rows else spread
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keys), pa.array(list(centre), pa.list_(pa.float64())), pa.array(list(scale.reshape(-1, k * k)), pa.list_(pa.float64()))],
                                              [*keys, "centre", "scale"])
 
-    return sums.mapInArrow(invert, ", ".join([*(f"{c} string" for c in keys), "centre array<double>, scale array<double>"]))
+    return means.mapInArrow(invert, ", ".join([*(f"{c} string" for c in keys), "centre array<double>, scale array<double>"]))
 
 
 def outlier_distances(rows: DataFrame, keys: list[str], steps: int = STEPS) -> DataFrame:
@@ -130,11 +138,7 @@ def outlier_distances(rows: DataFrame, keys: list[str], steps: int = STEPS) -> D
     before = None
     for _ in range(steps):
         ranked = rows.join(now, keys).withColumn("rank", F.floor(F.log(_distance() + 1e-6) * RANKS))
-        sizes = ranked.groupBy(*keys, "rank").count()
-        below = Window.partitionBy(*keys).orderBy("rank")
-        half = (sizes.withColumn("to", F.sum("count").over(below)).withColumn("all", F.sum("count").over(Window.partitionBy(*keys)))
-                .where(F.col("to") >= SHARE * F.col("all")).groupBy(*keys).agg(F.min("rank").alias("last")))
-        now = stored(_estimates(ranked.join(half, keys).where("rank <= last"), keys))
+        now = stored(_estimates(ranked, keys, SHARE))
         after = now.agg(F.sum(F.round(F.aggregate("centre", F.lit(0.0), lambda a, b: a + b), 6))).first()[0]
         if before is not None and after == before:
             break
