@@ -185,7 +185,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found = blocks(html or "")
             mine = outline(found)
             same.update({(host, _key(found[i][0], found[i][3])) for i, j in align(mine, references[host]) if mine[i][1] == references[host][j][1]})
-            same[host, -1] += 1
+            same[host, -1] += bool(found)
         if len(same) > 500_000:
             yield _counts(same)
     yield _counts(same)
@@ -214,13 +214,17 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, main ``text`` and its length ``n_chars`` of each row of ``pages`` (``page_id``, ``url``, ``html``).
 
     Blocks are joined by line feeds. Null and empty pages have an empty text. Hosts with fewer than
-    ``LEAST_PAGES`` pages, and pages without a host, have no known template; markup alone decides there.
+    ``LEAST_PAGES`` different pages, and pages without a host, have no known template; markup alone decides there.
     """
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)", 1))
     rows = pages.select("page_id", "url", "html", F.when(host != "", host).alias("host"))
-    firsts = stored(rows.where("host is not null").groupBy("host").agg(F.min("page_id").alias("page_id"), F.count("*").alias("pages")).where(F.col("pages") >= LEAST_PAGES))
-    reference = stored(join_counted(rows, firsts.drop("pages"), ["host", "page_id"], "left_semi").groupBy("host").agg(F.min("html").alias("first_html")))
-    compared = join_counted(rows.select("host", "html"), reference, "host", "inner", small_rows=2_000).mapInArrow(_compare, "host string, block long, n long")
+    known = rows.where("host is not null and trim(html) <> ''").withColumn("digest", F.xxhash64("html"))
+    # Copies of one page say nothing about what its host's pages share.
+    copied = stored(known.groupBy("host", "digest").agg(F.min("page_id").alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    known = join_counted(known, copied, ["host", "digest"], "left").where("kept is null or kept = page_id")
+    firsts = stored(known.groupBy("host").agg(F.min("page_id").alias("page_id"), F.count("*").alias("pages")).where(F.col("pages") >= LEAST_PAGES))
+    reference = stored(join_counted(known, firsts.drop("pages"), ["host", "page_id"], "left_semi").groupBy("host").agg(F.min("html").alias("first_html")))
+    compared = join_counted(known.select("host", "html"), reference, "host", "inner", small_rows=2_000).mapInArrow(_compare, "host string, block long, n long")
     counts = stored(compared.groupBy("host", "block").agg(F.sum("n").alias("n")))
     pages_of = counts.where("block = -1").select("host", F.col("n").alias("pages"))
     constant = stored(counts.where("block <> -1").join(pages_of, "host").where(F.col("n") >= CONSTANT_SHARE * F.col("pages"))
