@@ -5,13 +5,15 @@ Krichevsky-Trofimov estimate, and context-tree weighting mixes the estimates of
 well each explained the training texts: a node's weighted probability is the mean of its own
 estimate's and of the product of its children's.
 
-Sequences of bytes rarer than one in ``RARE`` at their length are left to shorter contexts. So at most ``RARE`` remain
-for each length, whatever the corpus, and every task can hold the tree.
+Every sequence that occurs has its nodes, however rare. The tree is dealt out by the last ``SPLIT`` bytes of the contexts, so
+each part holds whole subtrees, and its size doesn't depend on the corpus. Only the nodes above them, of shorter contexts, are
+held in one place: there are at most 256 ** ``SPLIT`` sequences of them. Texts don't meet the tree: each group of texts asks the
+parts for the distinct sequences in it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapclear.llm.tables import stored, table
-from tapclear.llm.text import find_words, runs
+from tapclear.llm.text import find_words, mix, runs
 
 DEPTH = 5
-RARE = 16_000_000
+SPLIT = 3
+#: A part of the tree is made from about so many bytes of training texts, and a group of texts has about so many.
+PART_BYTES = 32 << 20
+GROUP_BYTES = 8 << 20
 #: Words at least this share of all tokens are looked up in memory, the others in a join.
 FREQUENT_WORDS = 1_000_000
 #: Marks the end of a text; no UTF-8 text holds this byte.
@@ -48,27 +53,52 @@ def byte_sequences(data: np.ndarray, offsets: np.ndarray, depth: int = DEPTH) ->
     return code[at], offsets + np.arange(count + 1)
 
 
-def _count_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held: list[tuple[np.ndarray, np.ndarray]] = []
+def _merged(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct codes and their total counts."""
+    codes, counts = (np.concatenate([np.zeros(0, np.int64), *x]) for x in zip(*held)) if held else (np.zeros(0, np.int64),) * 2
+    order = np.argsort(codes, kind="stable")
+    codes, counts = codes[order], counts[order]
+    begin = np.flatnonzero(np.diff(codes, prepend=-1))
+    return codes[begin], np.add.reduceat(counts, begin) if len(begin) else counts
 
-    def merged() -> tuple[np.ndarray, np.ndarray]:
-        codes, counts = (np.concatenate(x) for x in zip(*held))
-        order = np.argsort(codes, kind="stable")
-        codes, counts = codes[order], counts[order]
-        begin = np.flatnonzero(np.diff(codes, prepend=-1))
-        return codes[begin], np.add.reduceat(counts, begin)
 
-    for batch in batches:
-        for _, data, offsets in runs(batch.column("text")):
-            held.append(np.unique(byte_sequences(data, offsets)[0], return_counts=True))
-            if len(held) > 8:
-                held[:] = [merged()]
-                if len(held[0][0]) > 3_000_000:
-                    yield pa.record_batch({"code": pa.array(held[0][0]), "n": pa.array(held[0][1], pa.int64())})
-                    held.clear()
-    if held:
-        codes, counts = merged()
-        yield pa.record_batch({"code": pa.array(codes), "n": pa.array(counts, pa.int64())})
+def _by_part(codes: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The positions in ``codes`` that belong to each part of the tree."""
+    part = (mix((codes >> 8 & (1 << 8 * SPLIT) - 1).astype(np.uint64)) % np.uint64(parts)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    cuts = np.flatnonzero(np.diff(part[order], prepend=-1))
+    for at in np.split(order, cuts[1:]) if len(cuts) else []:
+        yield int(part[at[0]]), at
+
+
+PACKED = "part int, texts int, codes binary, numbers binary"
+
+
+def _packed(part: list[int], texts: list[int | None], codes: list[np.ndarray], numbers: list[np.ndarray | None]) -> pa.RecordBatch:
+    raw = lambda arrays: pa.array([None if a is None else a.tobytes() for a in arrays], pa.binary())
+    return pa.record_batch({"part": pa.array(part, pa.int32()), "texts": pa.array(texts, pa.int32()), "codes": raw(codes), "numbers": raw(numbers)})
+
+
+def _count_sequences(parts: int):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def dealt() -> Iterator[pa.RecordBatch]:
+            codes, counts = _merged(held)
+            for part, at in _by_part(codes, parts):
+                yield _packed([part], [None], [codes[at]], [counts[at]])
+
+        for batch in batches:
+            for _, data, offsets in runs(batch.column("text")):
+                held.append(np.unique(byte_sequences(data, offsets)[0], return_counts=True))
+                if len(held) > 8:
+                    held[:] = [_merged(held)]
+                    if len(held[0][0]) > 3_000_000:
+                        yield from dealt()
+                        held.clear()
+        yield from dealt()
+
+    return count
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -81,83 +111,155 @@ def _log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0) - np.log(np.pi)
 
 
+def _nodes(codes: np.ndarray, bit: int) -> np.ndarray:
+    """For each code, the node that decides this bit of its last byte: the context, and the bits before after a leading one."""
+    return (codes >> 8 << 8) | 1 << bit | (codes & 255) >> (8 - bit)
+
+
+def _summed(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Distinct keys, the position of each key among them, and the sums of the values."""
+    found, where = np.unique(keys, return_inverse=True)
+    return found, where, [np.bincount(where, v, len(found)).astype(float) for v in values]
+
+
+def count_nodes(codes: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Nodes of the longest contexts, and how often a zero and a one followed in each."""
+    keys = np.concatenate([_nodes(codes, bit) for bit in range(8)])
+    one = np.concatenate([codes >> (7 - bit) & 1 for bit in range(8)])
+    every = np.tile(n, 8)
+    found, _, (zeros, ones) = _summed(keys, every * (1 - one), every * one)
+    return found, zeros, ones
+
+
 class ContextTree:
-    """Probabilities of one bits, by depth: a node is a context followed by the bits decided so far.
+    """Probabilities of one bits in the nodes of contexts from ``first`` to ``last`` bytes.
 
-    Built from ``counts[d]``: sorted codes of d context bytes and the next byte, and how often each occurred.
+    Built from the nodes of the longest contexts. ``below`` holds the log of the product of their children's
+    weighted probabilities, if they have any. ``above`` is the tree of all shorter contexts; without it, only ``roots`` is known.
     """
 
-    def __init__(self, counts: list[tuple[np.ndarray, np.ndarray]]):
-        self.nodes: list[np.ndarray] = []
-        seen = []
-        for codes, n in counts:
-            keys, zeros, ones = [], [], []
-            for bit in range(8):
-                key = (codes >> 8 << 8) | 1 << bit | (codes & 255) >> (8 - bit)
-                order = np.argsort(key, kind="stable")
-                key, one = key[order], ((codes >> (7 - bit)) & 1)[order]
-                begin = np.flatnonzero(np.diff(key, prepend=-1))
-                keys.append(key[begin])
-                for to, which in ((zeros, 1 - one), (ones, one)):
-                    to.append(np.add.reduceat(n[order] * which, begin) if len(begin) else np.zeros(0))
-            key = np.concatenate(keys)
-            order = np.argsort(key)
-            self.nodes.append(key[order])
-            seen.append((np.concatenate(zeros)[order].astype(float), np.concatenate(ones)[order].astype(float)))
-        own = [_log_estimate(*s) for s in seen]
-        weighted, share = own[-1], [np.ones(len(own[-1]))]
-        parents = [self._parents(d) for d in range(1, len(counts))]
-        for d in range(len(counts) - 2, -1, -1):
-            up, (zeros, ones) = parents[d], seen[d]
-            size = len(zeros)
-            below = np.bincount(up, weighted, size).astype(float)
-            # What occurred in contexts too rare for a node of their own counts as one more child.
-            rest = [np.maximum(0, s - np.bincount(up, t, size)) for s, t in zip((zeros, ones), seen[d + 1])]
-            below += _log_estimate(*rest)
-            weighted = np.logaddexp(own[d], below) - np.log(2)
-            share.insert(0, np.exp(own[d] - np.log(2) - weighted))
-        self.ones: list[np.ndarray] = []
-        mixed, left = np.zeros(1), np.ones(1)
-        for d, (zeros, ones) in enumerate(seen):
+    def __init__(self, first: int, last: int, keys: np.ndarray, zeros: np.ndarray, ones: np.ndarray, below: np.ndarray | None = None, above: ContextTree | None = None):
+        self.first, self.above, self.nodes, self.ones = first, above, [keys], []
+        seen, parents = [(zeros, ones)], []
+        own = _log_estimate(zeros, ones)
+        weighted = own if below is None else np.logaddexp(own, below) - np.log(2)
+        share = [np.exp(own - np.log(2) - weighted) if below is not None else np.ones(len(own))]
+        for depth in range(last - 1, first - 1, -1):
+            keys, up, (zeros, ones, below) = _summed(keys & (1 << 8 * depth + 8) - 1, zeros, ones, weighted)
+            own = _log_estimate(zeros, ones)
+            weighted = np.logaddexp(own, below) - np.log(2)
+            self.nodes.insert(0, keys)
+            seen.insert(0, (zeros, ones))
+            parents.insert(0, up)
+            share.insert(0, np.exp(own - np.log(2) - weighted))
+        if first:
+            keys, up, sums = _summed(keys & (1 << 8 * first) - 1, zeros, ones, weighted)
+            self.roots = (keys, *sums)
+            if above is None:
+                return
+            at = np.searchsorted(above.nodes[-1], keys)[up]
+            mixed, left = above.mixed[at], above.left[at]
+        else:
+            mixed, left = np.zeros(len(keys)), np.ones(len(keys))
+        for k, (zeros, ones) in enumerate(seen):
+            if k:
+                mixed, left = mixed[parents[k - 1]], left[parents[k - 1]]
             estimate = (ones + 0.5) / (zeros + ones + 1)
-            up = parents[d - 1] if d else np.zeros(len(zeros), np.int64)
-            mixed, left = mixed[up], left[up]
             self.ones.append(mixed + left * estimate)
-            mixed, left = mixed + left * share[d] * estimate, left * (1 - share[d])
-
-    def _parents(self, depth: int) -> np.ndarray:
-        """Positions, one level up, of the nodes with the oldest context byte left out."""
-        return np.searchsorted(self.nodes[depth - 1], self.nodes[depth] & ((1 << (8 * depth)) - 1))
+            mixed, left = mixed + left * share[k] * estimate, left * (1 - share[k])
+        self.mixed, self.left = mixed, left
 
     def log10(self, codes: np.ndarray) -> np.ndarray:
         """Log probability of each code's last byte after the others, from the longest context known for each bit."""
         total = np.zeros(len(codes))
         for bit in range(8):
-            key = (codes >> 8 << 8) | 1 << bit | (codes & 255) >> (8 - bit)
-            one, chance, open_ = (codes >> (7 - bit)) & 1, np.full(len(codes), 0.5), np.arange(len(codes))
-            for depth in range(len(self.nodes) - 1, -1, -1):
-                nodes = self.nodes[depth]
-                if not len(nodes) or not len(open_):
-                    continue
-                own = key[open_] & ((1 << (8 * depth + 8)) - 1)
-                at = np.minimum(np.searchsorted(nodes, own), len(nodes) - 1)
-                known = nodes[at] == own
-                chance[open_[known]] = self.ones[depth][at[known]]
-                open_ = open_[~known]
-            total += np.log10(np.where(one, chance, 1 - chance))
+            one = self._chances(_nodes(codes, bit))
+            total += np.log10(np.where(codes >> (7 - bit) & 1, one, 1 - one))
         return total
 
+    def _chances(self, keys: np.ndarray) -> np.ndarray:
+        chance, open_ = np.full(len(keys), 0.5), np.arange(len(keys))
+        for k in range(len(self.nodes) - 1, -1, -1):
+            nodes = self.nodes[k]
+            if not len(nodes) or not len(open_):
+                continue
+            own = keys[open_] & (1 << 8 * (self.first + k) + 8) - 1
+            at = np.minimum(np.searchsorted(nodes, own), len(nodes) - 1)
+            known = nodes[at] == own
+            chance[open_[known]] = self.ones[k][at[known]]
+            open_ = open_[~known]
+        if self.above is not None and len(open_):
+            chance[open_] = self.above._chances(keys[open_])
+        return chance
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, np.ndarray, np.ndarray | None]]:
+    for batch in batches:
+        for k in range(batch.num_rows):
+            texts, codes, numbers = (batch.column(c)[k] for c in ("texts", "codes", "numbers"))
+            yield texts.as_py(), np.frombuffer(codes.as_buffer(), np.int64), np.frombuffer(numbers.as_buffer(), np.int64) if numbers.is_valid else None
 
-def train_tree(texts: DataFrame, depth: int = DEPTH, rare: int = RARE) -> ContextTree:
-    """A tree from all of ``texts`` (``text``; nulls are empty)."""
-    counted = stored(texts.select("text").mapInArrow(_count_sequences, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")))
-    least = (counted.agg(F.sum("n")).first()[0] or 0) / rare
-    counts = []
-    for d in range(depth + 1):
-        short = counted.groupBy(F.col("code").bitwiseAND(F.lit((1 << (8 * d + 8)) - 1)).alias("code")).agg(F.sum("n").alias("n"))
-        found = short.where(F.col("n") >= (least if d > 1 else 0)).toPandas().sort_values("code")
-        counts.append((found["code"].to_numpy(np.int64), found["n"].to_numpy(np.int64)))
-    return ContextTree(counts)
+
+def _total(held: list[tuple[np.ndarray, np.ndarray]], more: tuple[np.ndarray, np.ndarray]) -> None:
+    """Add counts to those held, merged whenever the new ones are as many as the old."""
+    held.append(more)
+    if sum(len(c) for c, _ in held[1:]) > max(1_000_000, len(held[0][0])):
+        held[:] = [_merged(held)]
+
+
+def _weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What the subtrees in a part add to the nodes above them."""
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+    for _, codes, counts in _unpacked(batches):
+        _total(held, (codes, counts))
+    if held:
+        roots = ContextTree(SPLIT, DEPTH, *count_nodes(*_merged(held))).roots
+        yield pa.record_batch(dict(zip(("node", "zeros", "ones", "below"), map(pa.array, roots))))
+
+
+def _answer(top):
+    """Log probabilities for the codes asked for; the counts of the part come first."""
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+        tree = None
+        for texts, codes, counts in _unpacked(batches):
+            if counts is not None:
+                _total(held, (codes, counts))
+                continue
+            if tree is None:
+                known, counts = _merged(held)
+                tree = ContextTree(SPLIT, DEPTH, *count_nodes(known, counts), above=top.value) if len(known) else top.value
+                values = tree.log10(known)
+                held.clear()
+            at = np.minimum(np.searchsorted(known, codes), max(0, len(known) - 1))
+            old = known[at] == codes if len(known) else np.zeros(len(codes), bool)
+            chance = np.empty(len(codes))
+            chance[old], chance[~old] = values[at[old]], tree.log10(codes[~old])
+            yield _packed([0], [texts], [codes], [chance])
+
+    return answer
+
+
+def _pieces(texts: DataFrame, size: int) -> int:
+    """How many pieces of about ``size`` bytes the texts make, but no fewer than a shuffle has partitions."""
+    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // size))
+
+
+def sequence_chances(training: DataFrame, asked: Callable[[int], DataFrame]) -> DataFrame:
+    """Log10 probabilities, under a model of all of ``training`` (``text``; nulls are empty), of the codes asked for.
+
+    ``asked`` gets the number of parts and returns ``PACKED`` rows: codes of one part, without numbers. The same rows come back with them.
+    """
+    parts = _pieces(training, PART_BYTES)
+    counted = stored(training.select("text").mapInArrow(_count_sequences(parts), PACKED))
+    roots = (counted.repartitionById(parts, F.col("part")).mapInArrow(_weigh, "node long, zeros double, ones double, below double")
+             .groupBy("node").agg(F.sum("zeros"), F.sum("ones"), F.sum("below")).toPandas().sort_values("node"))
+    keys, zeros, ones, below = (roots[c].to_numpy() for c in roots.columns)
+    top = training.sparkSession.sparkContext.broadcast(ContextTree(0, SPLIT - 1, keys.astype(np.int64), zeros, ones, below))
+    return (counted.unionByName(asked(parts)).repartitionById(parts, F.col("part")).sortWithinPartitions(F.col("numbers").isNull())
+            .mapInArrow(_answer(top), PACKED))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,24 +269,50 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": pa.array(np.append(words, END_WORD)), "n": pa.array(np.append(n, batch.num_rows), pa.int64())})
 
 
+def _ask(parts: int):
+    """The distinct codes in each group of texts, by part of the tree."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+        group = None
+
+        def dealt() -> Iterator[pa.RecordBatch]:
+            codes = np.unique(np.concatenate([np.zeros(0, np.int64), *held]))
+            for part, at in _by_part(codes, parts):
+                yield _packed([part], [group], [codes[at]], [None])
+
+        for batch in batches:
+            for rows, data, offsets in runs(batch.column("text")):
+                group = batch.column("texts")[rows.start].as_py()
+                held.append(np.unique(byte_sequences(data, offsets)[0]))
+                if len(held) > 8:
+                    held[:] = [np.unique(np.concatenate(held))]
+        yield from dealt()
+
+    return ask
+
+
 def _score(shared):
+    """Scores of a group's texts; the log probabilities of all codes in them come first."""
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, words, counts = shared.value
-        known, values = np.zeros(0, np.int64), np.zeros(0)
+        words, counts = shared.value
+        answers: list[tuple[np.ndarray, np.ndarray]] = []
+        known = None
         for batch in batches:
+            for row in np.flatnonzero(batch.column("codes").is_valid().to_numpy(zero_copy_only=False)).tolist():
+                answers.append((np.frombuffer(batch.column("codes")[row].as_buffer(), np.int64), np.frombuffer(batch.column("numbers")[row].as_buffer())))
+            batch = batch.filter(batch.column("codes").is_null())
+            if not batch.num_rows:
+                continue
+            if known is None:
+                known, values = (np.concatenate(x) for x in zip(*answers))
+                order = np.argsort(known)
+                known, values = known[order], values[order]
+                answers.clear()
             for rows, data, offsets in runs(batch.column("text")):
                 codes, begins = byte_sequences(data, offsets)
-                unique, where = np.unique(codes, return_inverse=True)
-                at = np.minimum(np.searchsorted(known, unique), max(0, len(known) - 1))
-                old = known[at] == unique if len(known) else np.zeros(len(unique), bool)
-                chance = np.empty(len(unique))
-                chance[old], chance[~old] = values[at[old]], tree.log10(unique[~old])
-                if len(known) > 3_000_000:
-                    known, values = unique, chance
-                elif not old.all():
-                    known, values = np.append(known, unique[~old]), np.append(values, chance[~old])
-                    order = np.argsort(known, kind="stable")
-                    known, values = known[order], values[order]
+                chance = values[np.searchsorted(known, codes)]
                 found = find_words(data, offsets)
                 hashes = found.hashes().view(np.int64)
                 at = np.minimum(np.searchsorted(words, hashes), max(0, len(words) - 1))
@@ -197,7 +325,7 @@ def _score(shared):
                     "doc_id": batch.column("doc_id").slice(rows.start, rows.stop - rows.start), "n_tokens": pa.array(found.counts + 1, pa.int64()),
                     "often": pa.array(total(often, found.first), pa.int64()), "logs": pa.array(total(logs, found.first)),
                     "seldom": pa.ListArray.from_arrays(pa.array(seldom, pa.int32()), pa.array(hashes[~often])),
-                    "score": pa.array(np.add.reduceat(chance[where], begins[:-1])), "n_bytes": pa.array(np.diff(offsets), pa.int64()),
+                    "score": pa.array(np.add.reduceat(chance, begins[:-1])), "n_bytes": pa.array(np.diff(offsets), pa.int64()),
                 })
 
     return score
@@ -210,14 +338,18 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     ``n_tokens`` (words and the end), ``n_known`` (tokens in the training texts), ``train_tokens`` and ``bits_per_byte``.
     """
     spark = docs.sparkSession
-    tree = train_tree(training)
     words = stored(training.select("text").mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
     size, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     ends = (words.where(F.col("word") == END_WORD).first() or (0, 0))[1]
     frequent = F.col("n") >= size / FREQUENT_WORDS
     often = words.where(frequent).toPandas().sort_values("word")
-    shared = spark.sparkContext.broadcast((tree, often["word"].to_numpy(np.int64), often["n"].to_numpy(np.int64)))
-    rows = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+    shared = spark.sparkContext.broadcast((often["word"].to_numpy(np.int64), often["n"].to_numpy(np.int64)))
+    groups = _pieces(docs, GROUP_BYTES)
+    # Each partition is a group: the texts are dealt the same way both times.
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn("texts", F.pmod(F.xxhash64("doc_id"), F.lit(groups)).cast("int"))
+    answers = sequence_chances(training, lambda parts: texts.repartitionById(groups, F.col("texts")).mapInArrow(_ask(parts), PACKED))
+    rows = stored(texts.unionByName(answers.select("texts", "codes", "numbers"), allowMissingColumns=True).repartitionById(groups, F.col("texts"))
+                  .sortWithinPartitions(F.col("codes").isNull()).mapInArrow(
         _score(shared), "doc_id long, n_tokens long, often long, logs double, seldom array<long>, score double, n_bytes long"))
     rare = (rows.select("doc_id", F.explode("seldom").alias("word")).join(words.where(~frequent), "word")
             .groupBy("doc_id").agg(F.count("*").alias("rare"), F.sum(F.log10(F.col("n") + 1.0)).alias("rare_logs")))

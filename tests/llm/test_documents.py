@@ -176,14 +176,37 @@ def test_quality_counts_and_outliers(spark, docs, texts):
     assert kept == {i for i, *_ in clean}
 
 
+def byte_chances(spark, docs, codes):
+    """Log probabilities of sorted codes under a byte model of ``docs``, in the codes' order."""
+    import numpy as np
+
+    def asked(parts):
+        return spark.createDataFrame([(part, 0, codes[at].tobytes(), None) for part, at in byte_model._by_part(codes, parts)], byte_model.PACKED)
+
+    found = byte_model.sequence_chances(docs.select("text"), asked).collect()
+    values = {c: v for r in found for c, v in zip(np.frombuffer(r.codes, np.int64).tolist(), np.frombuffer(r.numbers).tolist())}
+    return np.array([values[c] for c in codes.tolist()])
+
+
+def test_byte_model_keeps_rare_sequences_of_a_large_corpus(spark):
+    """A sequence seen once counts however long the other texts are, and the parts of the tree give what a whole one does."""
+    import numpy as np
+
+    data = spark.createDataFrame([("a quick brown fox " * 1_000_000,), ("zebra",)], "text string")
+    codes = np.array([int.from_bytes(b"zebr" + b, "big") | 0xFF << 40 for b in (b"a", b"o")])
+    once, never = byte_chances(spark, data, codes)
+    counted = [np.unique(byte_model.byte_sequences(np.frombuffer(t.encode(), np.uint8), np.array([0, len(t)]))[0], return_counts=True) for (t,) in data.collect()]
+    whole = byte_model.ContextTree(0, byte_model.DEPTH, *byte_model.count_nodes(*byte_model._merged(counted)))
+    assert np.allclose([once, never], whole.log10(codes)) and once > never
+
+
 def test_byte_model_scores_whole_texts(spark, docs, texts):
     """Probabilities of all next bytes add up to one, and related texts cost fewer bits than noise."""
     import numpy as np
 
-    tree = byte_model.train_tree(docs.select("text"))
     for context in (b"\xff\xff\xff\xff\xff", b"e riv", b"zzzzz", b"under"):
         codes = (int.from_bytes(context, "big") << 8) + np.arange(256)
-        assert abs((10 ** tree.log10(codes)).sum() - 1) < 1e-9
+        assert abs((10 ** byte_chances(spark, docs, codes)).sum() - 1) < 1e-9
     noise = "qzj kvx wqp zzk jjq"
     held = spark.createDataFrame([(1, texts[2]), (2, noise), (3, None), (4, "")], "doc_id long, text string")
     found = {r.doc_id: r for r in byte_model.score_texts(held, docs.select("text")).collect()}
