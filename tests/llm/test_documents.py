@@ -243,6 +243,17 @@ def test_licences_need_a_close_wording(spark):
     assert found == {1: ["CC-BY-NC-4.0"], 2: [], 3: [], 4: [], 5: ["MIT"]}
 
 
+def test_neighbouring_licences_and_full_texts_are_told_apart(spark):
+    gnu = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
+           "the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+    full = dict(license_scan.TEMPLATES[-len(license_scan.FULL_TEXTS):])
+    cases = [("GPL-2.0", gnu.format(2)), ("GPL-3.0", gnu.format(3)), ("AGPL-3.0", gnu.format(3).replace("GNU", "GNU Affero")),
+             ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."), *full.items()]
+    rows = [(k, f"Some prose here.\n{text}\nMore prose.") for k, (_, text) in enumerate(cases)]
+    found = {r.doc_id: [n.license for n in r.notices] for r in license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {k: [name] for k, (name, _) in enumerate(cases)}
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     items = spark.createDataFrame([], "item_id long, text string")
