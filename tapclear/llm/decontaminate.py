@@ -106,10 +106,11 @@ def _search(items, size: int, slop: int):
             whole = (starts >= 0) & (starts + length <= first[np.minimum(place + 1, len(first) - 1)])
             for p, s in zip(place[whole].tolist(), starts[whole].tolist()):
                 yield p, int(owners[w]), s - int(first[p]), length, True
-            if slop and length == size and not whole.any():
+            if slop and length == size:
+                exact = place[whole]
                 place = np.searchsorted(first, rarest, "right") - 1
                 low, high = np.maximum(first[place], rarest - size - slop + 1), np.minimum(first[place + 1], rarest + size + slop)
-                near = np.ones(len(rarest), bool)
+                near = ~np.isin(place, exact)
                 for k in order[1:]:
                     own = postings(k)
                     near &= np.searchsorted(own, high) > np.searchsorted(own, low)
@@ -136,8 +137,8 @@ def search_index(index: DataFrame, items: DataFrame, size: int = WINDOW, slop: i
 
     ``items`` has ``item_id`` and ``text``; one of fewer words counts as one phrase, one without
     words never occurs. Besides exact phrases, returns proximity matches (``exact`` false): places of a window's
-    rarest word in the segment with all its other words fewer than ``size + slop`` words away, for windows that
-    don't occur exactly there. Items go to the executors in passes of ``ITEMS_PER_PASS``.
+    rarest word in the segment with all its other words fewer than ``size + slop`` words away, in documents
+    where that window doesn't occur exactly. Items go to the executors in passes of ``ITEMS_PER_PASS``.
     """
     spark = index.sparkSession
     schema = "segment long, place int, doc_id long, item_id string, first_word int, n_words int, exact boolean"

@@ -120,6 +120,13 @@ def test_proximity_match_allows_words_between(spark):
     assert (rows[2].near_ids, rows[2].contaminated, rows[3].near_ids) == ([], True, [])
 
 
+def test_an_exact_copy_hides_no_proximity_match_beside_it(spark):
+    item = "red fox jumps over nine lazy dogs near old barn"
+    docs = spark.createDataFrame([(1, item.replace("over", "over some")), (2, item)], "doc_id long, text string").coalesce(1)
+    rows = {r.doc_id: r for r in decontaminate.contamination(docs, spark.createDataFrame([("a", item)], "item_id string, text string")).collect()}
+    assert (rows[1].near_ids, rows[1].item_ids, rows[2].near_ids, rows[2].item_ids) == (["a"], [], [], ["a"])
+
+
 def test_toxic_words_are_learned_and_held_out_texts_judged(spark):
     r = random.Random(2)
     common = [f"c{k}" for k in range(200)]
