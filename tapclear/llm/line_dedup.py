@@ -1,6 +1,7 @@
 """Removal of passages that repeat across a corpus, by windows of three consecutive lines.
 
-Text wraps anywhere, so a line here ends at a line feed or with a sentence, whichever comes first.
+Text wraps anywhere, so a line here ends at a line feed or with a sentence, whichever comes first. Longer lines are cut
+further, at words that their neighbours determine, so copies are cut alike wherever they stand.
 Every window of three lines in a row is hashed. Of equal windows the first in order of document
 and position stays; the lines that later ones cover go. A single common line, such as a greeting,
 never repeats a window on its own, and windows of very few words say too little to count.
@@ -22,30 +23,75 @@ from tapclear.llm.text import Words, find_words, mix, runs
 WINDOW = 3
 LEAST_WORDS = 8
 
-_STOPS = np.zeros(256, bool)
-_STOPS[list(b".!?")] = True
+#: Lines of more words are cut where a word's hash is the least of the ``REACH`` words on either side.
+LONG_LINE = 12
+REACH = 3
+#: In words of more bytes, which scripts without spaces make, each character of three or more bytes begins a word.
+LONG_WORD = 48
 
 
-def _lines(words: Words) -> np.ndarray:
+def _endings(*marks: str) -> list[tuple[int, np.ndarray]]:
+    """The marks' UTF-8 bytes as numbers, by length."""
+    codes = [m.encode() for m in "".join(marks)]
+    return [(n, np.array(sorted(int.from_bytes(c, "big") for c in codes if len(c) == n))) for n in (1, 2, 3)]
+
+
+_STOPS = _endings(".!?", "。！？｡।॥؟۔։።…")
+_CLOSERS = _endings("\"')]", "»”’」』）")
+
+
+def _split(data: np.ndarray, offsets: np.ndarray) -> Words:
+    words = find_words(data, offsets)
+    long = np.flatnonzero(words.ends - words.starts > LONG_WORD)
+    if not len(long):
+        return words
+    inside = np.zeros(len(data) + 1, np.int8)
+    inside[words.starts[long] + 1] += 1
+    inside[words.ends[long]] -= 1
+    more = np.flatnonzero((np.cumsum(inside[:-1], dtype=np.int8) > 0) & (data >= 0xE0))
+    starts, ends = np.sort(np.append(words.starts, more)), np.sort(np.append(words.ends, more))
+    return Words(data, offsets, starts, ends, np.searchsorted(starts, offsets))
+
+
+def _ending(words: Words, ends: np.ndarray, marks: list[tuple[int, np.ndarray]]) -> np.ndarray:
+    """How many bytes the mark takes that each word, up to ``ends``, closes with; 0 without one."""
+    size, code = np.zeros(len(ends), np.int64), np.zeros(len(ends), np.int64)
+    for n, known in marks:
+        code |= words.data[np.maximum(ends - n, 0)].astype(np.int64) << 8 * (n - 1)
+        size[np.isin(code, known) & (ends - n >= words.starts)] = n
+    return size
+
+
+def _lines(words: Words, hashes: np.ndarray) -> np.ndarray:
     """The words that begin a line."""
     feeds = np.searchsorted(np.flatnonzero(words.data == 10), words.starts)
+    ends = words.ends - _ending(words, words.ends, _CLOSERS)
     new = np.ones(len(feeds), bool)
-    new[1:] = (np.diff(feeds) > 0) | _STOPS[words.data[words.ends[:-1] - 1]]
+    new[1:] = (np.diff(feeds) > 0) | (_ending(words, ends, _STOPS) > 0)[:-1]
     new[words.first[:-1][words.counts > 0]] = True
-    return np.flatnonzero(new)
+    begin = np.flatnonzero(new)
+    size = np.diff(np.append(begin, len(new)))
+    place = np.arange(len(new)) - np.repeat(begin, size)
+    size = np.repeat(size, size)
+    cut = (size > LONG_LINE) & (place > REACH) & (size - place > REACH)
+    for k in range(1, REACH + 1):
+        cut[k:] &= hashes[k:] < hashes[:-k]
+        cut[:-k] &= hashes[:-k] <= hashes[k:]
+    return np.flatnonzero(new | cut)
 
 
 def _windows(batches: Iterator[pa.RecordBatch], size: int, least_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, data, offsets in runs(batch.column("text")):
-            words = find_words(data, offsets)
-            begin = _lines(words)
+            words = _split(data, offsets)
+            hashes = words.hashes(lower=False)
+            begin = _lines(words, hashes)
             if len(begin) < size:
                 continue
             ends = np.append(begin[1:], len(words.starts))
             owner = words.owners()[begin]
             place = np.arange(len(words.starts)) - np.repeat(begin, ends - begin)
-            value = mix(np.add.reduceat(mix(words.hashes(lower=False) + mix(place.astype(np.uint64))), begin))
+            value = mix(np.add.reduceat(mix(hashes + mix(place.astype(np.uint64))), begin))
             n = len(begin) - size + 1
             total = sum(mix(value[k : k + n] + np.uint64(k)) for k in range(size))
             first, last = begin[:n], ends[size - 1 :]
@@ -63,7 +109,7 @@ def cut_words(text: str, spans: list[tuple[int, int]]) -> tuple[str, int]:
     White space after a cut goes with it, but a line that begins before the cut keeps its end.
     """
     raw = text.encode()
-    words = find_words(np.frombuffer(raw, np.uint8), np.array([0, len(raw)]))
+    words = _split(np.frombuffer(raw, np.uint8), np.array([0, len(raw)]))
     gone = np.zeros(len(words.starts) + 1, np.int64)
     for first, last in spans:
         gone[first] += 1

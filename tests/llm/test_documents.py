@@ -65,6 +65,29 @@ def test_near_duplicates_equal_all_pairs(docs, texts, size, similarity, monkeypa
     assert found == {i: (len(s), root(i)) for i, s in sets.items()}
 
 
+def pieces_of(line):
+    """A line of (place, word), cut before words whose hash is less than those of three words on either side."""
+    import numpy as np
+
+    if len(line) <= 12:
+        return [line]
+    h = [int(line_dedup.find_words(np.frombuffer(w.encode(), np.uint8), np.array([0, len(w.encode())])).hashes(lower=False)[0]) for _, w in line]
+    cuts = [k for k in range(4, len(line) - 3) if h[k] < min(h[k - 3 : k]) and h[k] <= min(h[k + 1 : k + 4])]
+    return [line[a:b] for a, b in zip([0, *cuts], [*cuts, len(line)])]
+
+
+@pytest.mark.parametrize("mark, gap", [("", " "), ("।", " "), ('."', " "), ("。", "")])
+def test_repeated_passages_go_whatever_ends_their_sentences(spark, mark, gap):
+    """Invented passages of 60 words or characters between other ones, without line feeds."""
+    r = random.Random(3)
+    word = lambda: chr(r.randrange(0x4E00, 0x9000)) if not gap else f"w{r.randrange(10**6)}"
+    passage = lambda: gap.join(word() + (mark if k % 20 == 19 else "") for k in range(60))
+    shared = passage()
+    rows = [(k, gap.join([passage(), shared, passage()])) for k in (1, 2)]
+    found = {x.doc_id: x.removed_words for x in line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[1] == 0 and 30 <= found[2] <= 63
+
+
 def test_repeated_lines_equal_a_scan_in_order(docs, texts):
     seen, expected = set(), {}
     for i, text in texts.items():
@@ -74,6 +97,7 @@ def test_repeated_lines_equal_a_scan_in_order(docs, texts):
             if not k or found[k - 1][0][-1] in ".!?" or "\n" in text[found[k - 1].end() : m.start()]:
                 lines.append([])
             lines[-1].append((k, m[0]))
+        lines = [piece for line in lines for piece in pieces_of(line)]
         gone = set()
         for k in range(len(lines) - 2):
             window = lines[k : k + 3]
