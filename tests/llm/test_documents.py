@@ -65,6 +65,13 @@ def test_near_duplicates_equal_all_pairs(docs, texts, size, similarity, monkeypa
     assert found == {i: (len(s), root(i)) for i, s in sets.items()}
 
 
+def test_sets_of_a_frequent_signature_are_not_gathered_in_one_task(spark):
+    signed = spark.createDataFrame([(k, 7) for k in range(3, 50)] + [(1, 8), (3, 8), (2, 9)], "set_id long, signature long")
+    found = shingle_join._candidates(signed)
+    assert sorted(map(tuple, found.collect())) == [(3, 1), *((k, 3) for k in range(4, 50))]
+    assert "Window" not in found._jdf.queryExecution().toString()
+
+
 def pieces_of(line):
     """A line of (place, word), cut before words whose hash is less than those of three words on either side."""
     import numpy as np
