@@ -29,7 +29,7 @@ BEST = 2000
 NO_LANGUAGE = "und"
 
 #: Text counted at once, and words of the corpus per range of beginnings.
-SHARD_BYTES = 1 << 23
+SHARD_BYTES = 1 << 21
 RANGE_WORDS = 1 << 20
 #: Words at the front of a sequence that decide its range.
 FRONT = 3
