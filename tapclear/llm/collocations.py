@@ -188,14 +188,15 @@ def _pair_filter(pairs: DataFrame) -> np.ndarray:
         F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - FILTER_BITS}) & 63 as int))")).alias("bits")).toArrow()
     out = np.zeros(1 << (FILTER_BITS - 6), np.int64)
     out[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
-    return np.unpackbits(out.view(np.uint8), bitorder="little").view(bool)
+    return out.view(np.uint64)
 
 
 def _sequences(shard: _Shard, frequent: np.ndarray, longest: int) -> np.ndarray:
     """From each word on, up to ``longest`` words of its piece, ending before the first rare pair."""
     pairs, second = shard.pairs()
     linked = np.zeros(len(shard.hashes) + longest, bool)
-    linked[second] = frequent[pairs >> np.uint64(64 - FILTER_BITS)]
+    bit = pairs >> np.uint64(64 - FILTER_BITS)
+    linked[second] = (frequent[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) > 0
     begin = np.flatnonzero(linked[1 : len(shard.hashes) + 1])
     out = np.zeros((len(begin), longest), np.uint64)
     out[:, 0] = shard.hashes[begin]
