@@ -12,7 +12,6 @@ import json
 import math
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 from hashlib import sha256
 
 import numpy as np
@@ -33,7 +32,7 @@ PAIRS_AT_ONCE = 1 << 23
 #: Entries of a vector that are summed in one group of the tree.
 SUMMED_TOGETHER = 1 << 16
 #: Tokens aligned at once.
-TOKENS_AT_ONCE = 1 << 20
+TOKENS_AT_ONCE = 1 << 19
 
 #: How byte-level BPE cuts a text before it merges bytes.
 BYTE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -69,7 +68,6 @@ def _contents(byte_file: str, piece_file: str) -> tuple[bytes, bytes]:
         return b"\n".join(lines), file.read()
 
 
-@lru_cache(2)
 def _tokenizers(vocabulary: bytes, model: bytes) -> tuple:
     """Both tokenizers and the bytes of their tokens by id."""
     tokens = {base64.b64decode(t): i for i, t in enumerate(vocabulary.split(b"\n")) if t}
@@ -127,12 +125,27 @@ class PerfectHash:
         return at
 
 
+def _number_type(*kinds: int) -> type:
+    """The type in which ids are stored."""
+    return np.uint16 if max(kinds) <= 1 << 16 else np.uint32
+
+
+def _numbers(column: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """All rows' ids one after another, and where each row's begin."""
+    column = column.cast(pa.large_binary())
+    offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
+    size, body = np.dtype(kind).itemsize, column.buffers()[2]
+    flat = np.frombuffer(body, kind, (offsets[-1] - offsets[0]) // size, offsets[0]) if offsets[-1] > offsets[0] else np.zeros(0, kind)
+    return flat, (offsets - offsets[0]) // size
+
+
 def encoded(docs: DataFrame, contents: tuple[bytes, bytes]) -> DataFrame:
-    """A row per document with its ``a`` and ``b`` ids, both empty where a tokenizer doesn't give back the text's bytes."""
+    """A row per document with its ``a`` and ``b`` ids as plain numbers in a row, both empty where a tokenizer doesn't give back the text's bytes."""
     shared = docs.sparkSession.sparkContext.broadcast(contents)  # of the size of the vocabularies
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_bytes, by_piece, a_bytes, b_bytes = _tokenizers(*shared.value)
+        kind = _number_type(len(a_bytes), len(b_bytes))
         for batch in batches:
             for at in range(0, batch.num_rows, 200):
                 part = batch.slice(at, 200)
@@ -142,13 +155,13 @@ def encoded(docs: DataFrame, contents: tuple[bytes, bytes]) -> DataFrame:
                     whole = " " + text
                     a = by_bytes.encode_ordinary(whole)
                     same = text and b"".join(map(a_bytes.__getitem__, a)) == whole.encode() == b"".join(map(b_bytes.__getitem__, b))
-                    a_ids.append(np.array(a if same else [], np.int32))
-                    b_ids.append(np.array(b if same else [], np.int32))
-                lists = [pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, ids)]), pa.int32()), pa.array(np.concatenate(ids))) for ids in (a_ids, b_ids)]
-                yield pa.RecordBatch.from_arrays([part.column("row"), part.column("doc_id"), *lists], ["row", "doc_id", "a", "b"])
+                    a_ids.append(np.array(a if same else [], kind).tobytes())
+                    b_ids.append(np.array(b if same else [], kind).tobytes())
+                yield pa.RecordBatch.from_arrays([part.column("row"), part.column("doc_id"), pa.array(a_ids, pa.binary()), pa.array(b_ids, pa.binary())],
+                                                 ["row", "doc_id", "a", "b"])
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return stored(rows.mapInArrow(encode, "row long, doc_id long, a array<int>, b array<int>"))
+    return stored(rows.mapInArrow(encode, "row long, doc_id long, a binary, b binary"))
 
 
 class _Aligned:
@@ -157,10 +170,9 @@ class _Aligned:
     def __init__(self, batch: pa.RecordBatch, sizes: tuple[np.ndarray, np.ndarray]):
         self.ids, self.first, ends = [], [], []
         for name, size in zip("ab", sizes):
-            lists = batch.column(name)
-            offsets = lists.offsets.to_numpy().astype(np.int64)
-            self.ids.append(lists.flatten().to_numpy(zero_copy_only=False))
-            self.first.append(offsets - offsets[0])
+            ids, first = _numbers(batch.column(name), _number_type(*map(len, sizes)))
+            self.ids.append(ids)
+            self.first.append(first)
             ends.append(np.cumsum(size[self.ids[-1]]))
         bytes_ = int(ends[0][-1]) + 1 if len(ends[0]) else 1
         self.closes = []  # for each token, whether one of the other kind ends with it, which closes a group
@@ -182,15 +194,15 @@ class _Aligned:
         for side, (ids, own) in enumerate(zip(self.ids, group)):
             at = np.arange(len(ids))
             opens = at == begin[side][own]
-            merged[at + begin[1 - side][own + side]] = ids + opens * (side + 1) * most
+            merged[at + begin[1 - side][own + side]] = ids + opens * ((side + 1) * most)
         first = (self.first[0] + self.first[1]).tolist()
         return [sha256(b"".join(map(spelled.__getitem__, merged[a:b].tolist()))[1:]).hexdigest() if b > a else "" for a, b in zip(first, first[1:])]
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Parts of the batches of about a million tokens, or of one longer document."""
+    """Parts of the batches of about half a million tokens, or of one longer document."""
     for batch in batches:
-        offsets = batch.column("b").offsets.to_numpy()
+        _, offsets = _numbers(batch.column("b"), np.uint16)
         begin = 0
         while begin < batch.num_rows:
             end = max(begin + 1, int(np.searchsorted(offsets, offsets[begin] + TOKENS_AT_ONCE, "right")) - 1)
