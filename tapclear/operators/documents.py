@@ -86,12 +86,16 @@ def bank_credits(settlements: DataFrame, merchants: DataFrame, settlement_date:
     )
 
 
-def bank_records(credits: DataFrame, organisation: DataFrame) -> DataFrame:
-    """Header, credits in merchant and reference order, balancing debit and trailer."""
+def bank_records(credits: DataFrame, organisation: DataFrame | None = None, payer: DataFrame | None = None) -> DataFrame:
+    """Header, credits in merchant and reference order, balancing debit and trailer.
+
+    The debit is that of ``payer``, one row as ``checked_organisation`` returns it; without one, of ``organisation``.
+    """
+    payer = checked_organisation(organisation) if payer is None else payer
     numbered = number_rows(credits, ["merchant_id", "lodgement_ref"], "_i")
     totals = credits.agg(
         F.coalesce(F.sum("amount_cents"), F.lit(0)).cast("long").alias("_total"), F.count("*").cast("int").alias("_n")
-    ).crossJoin(F.broadcast(checked_organisation(organisation)))
+    ).crossJoin(F.broadcast(payer))
     totals = require(
         totals,
         F.when(F.col("_total") > MAX_AMOUNT_CENTS, F.lit("bank file total is longer than ten digits"))

@@ -123,3 +123,16 @@ def stamp(ledger: DataFrame, terminals: DataFrame, merchants: DataFrame, payment
         "lodgement_ref", F.coalesce(F.col("lodgement_ref"), F.col("_new_ref"))
     )
     return stamped.select(*cols)
+
+
+def stamp_by_outcome(open_rows: DataFrame, terminals: DataFrame, merchants: DataFrame, payments: DataFrame) -> DataFrame:
+    """Open ledger rows after a settlement, with ``outcome``: ``paid`` (now carrying the payment's reference), ``open`` or ``unpayable``.
+
+    Unpayable rows have no known merchant. One join finds all three, so a single pass over the rows can write them.
+    """
+    refs = merchant_owners(terminals, merchants).join(
+        payments.select("merchant_id", F.col("lodgement_ref").alias("_new_ref")), "merchant_id", "left"
+    ).select("terminal_id", "_new_ref", F.lit(True).alias("_known"))
+    outcome = F.when(F.col("_new_ref").isNotNull(), F.lit("paid")).when(F.col("_known"), F.lit("open")).otherwise(F.lit("unpayable"))
+    kept = [c for c in open_rows.columns if c != "lodgement_ref"]
+    return open_rows.join(refs, "terminal_id", "left").select(*kept, F.col("_new_ref").alias("lodgement_ref"), outcome.alias("outcome"))

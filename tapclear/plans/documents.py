@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from tapclear.operators import documents as doc
 from tapclear.operators import fraud
 from tapclear.session import shared_work_dir
 from tapclear.sources.tables import Tables
-from tapclear.sources.text import publish_text
+from tapclear.sources.text import is_whole, publish_text
 
 LAST_SETTLED_DATE = "2024-01-15"
 NEXT_BUSINESS_DATE = "2024-01-16"
@@ -92,6 +93,45 @@ def reprint_fraud_report(spark: SparkSession, base_dir: str, report_date: str |
     return suspects.select("transaction_nr", "terminal_id", "card_id", "transaction_date", "card_old_value", "card_new_value")
 
 
+def republish_day_files(spark: SparkSession, base_dir: str, settlement_date: str | dt.date = "2024-01-12", folder: str | None = None) -> DataFrame:
+    """Write whichever of a settled day's three files are missing from ``folder`` or damaged; whole ones stay as they are.
+
+    ``folder`` is by default a new one in the shared working folder. Returns each file's entries, their total and whether it is complete;
+    a file that breaks its own rules isn't, and doesn't hold back the others. Without a successful run for the day there are no rows. Nothing
+    is paid, stamped or ingested.
+    """
+    d = as_date(settlement_date)
+    t = Tables(spark, base_dir)
+    root = folder or f"{shared_work_dir(spark)}/reprints/{uuid.uuid4().hex}"
+    schema = "file_name string, entries bigint, total_cents bigint, complete boolean"
+    if t.runs.where((F.col("business_date") == F.lit(d)) & (F.col("outcome") == "SUCCESS")).isEmpty():
+        return spark.createDataFrame([], schema)
+    paid = t.settlements.where(F.col("settlement_date") == F.lit(d)).join(t.merchants.select("merchant_id"), "merchant_id", "left_semi")
+    printed = F.col("print_status") == "T"
+    cents = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("long")
+    sums = paid.agg(F.count_if(printed), cents(F.when(printed, F.col("amount_cents"))), F.count("*"), cents(F.col("amount_cents"))).first()
+    known = t.ledger.where(F.col("download_date") < F.lit(d + dt.timedelta(days=1)))
+    suspects = fraud.card_balance_history(known).where("is_break").select(*fraud.SUSPECT_COLUMNS, "seq").checkpoint()
+    files = [
+        ("DS_", lambda: reprint_bank_file(spark, base_dir, d), True, sums[0], sums[1]),
+        ("DBS_", lambda: banking_summary_text(spark, base_dir, d), True, sums[2], sums[3]),
+        ("Fraud_", lambda: doc.fraud_lines(suspects, d), False, suspects.count(), None),
+    ]
+    rows = []
+    for prefix, lines, one_file, entries, total in files:
+        name = dated_file_name(prefix, d)
+        complete = is_whole(spark, root, name)
+        if not complete:
+            try:
+                publish_text(spark, lines(), root, name, one_file)
+                complete = True
+            except PySparkException as problem:
+                if "USER_RAISED_EXCEPTION" not in str(problem):  # only a broken rule leaves a file out
+                    raise
+        rows.append((name, entries, total, complete))
+    return spark.createDataFrame(rows, schema)
+
+
 REPRINT_FRAUD_REPORT_SQL = """
 WITH h AS (SELECT *, row_number() OVER w AS seq, lag(card_new_value) OVER w AS previous_new_value
            FROM ledger WHERE card_id IS NOT NULL AND CAST(download_date AS DATE) <= DATE '2024-01-12'

@@ -1,4 +1,7 @@
-"""Atomic folder publishing on any Hadoop file system (local, HDFS, object stores with rename)."""
+"""Atomic folder publishing on a Hadoop file system that renames at once, as local disks and HDFS do.
+
+Object stores copy instead, file by file; keep stores on them only behind a file system layer with atomic renames.
+"""
 
 from __future__ import annotations
 
@@ -40,6 +43,39 @@ def create_once(spark: SparkSession, path: str) -> bool:
     return bool(fs.createNewFile(p))
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of the files and folders in a folder."""
+    fs, p = _fs(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(p)]
+
+
+def file_sizes(spark: SparkSession, path: str) -> list[int]:
+    """The sizes of a file or of the part files in a folder, in the order of their names."""
+    fs, p = _fs(spark, path)
+    found = fs.listStatus(p)
+    if fs.getFileStatus(p).isDirectory():
+        found = sorted((s for s in found if s.getPath().getName().startswith("part-")), key=lambda s: s.getPath().getName())
+    return [s.getLen() for s in found]
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The whole text of a small file."""
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file; an error if it exists."""
+    fs, p = _fs(spark, path)
+    stream = fs.create(p, False)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+
+
 def write_once(df: DataFrame, target: str, staging_root: str) -> bool:
     """Write ``df`` as Parquet to ``target`` unless it already exists; returns whether it wrote.
 
