@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tapclear.llm.hash_filter import hash_filter, may_be_in
 from tapclear.llm.tables import stored, table
 from tapclear.llm.text import find_words, mix, runs
 
@@ -181,22 +182,11 @@ def _small_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                                    "key": pa.array(key.view(np.int64)), "word": word, "n": pa.array(n.astype(np.int64))})
 
 
-def _pair_filter(pairs: DataFrame) -> np.ndarray:
-    """A bit for each possible beginning of a pair's hash, set if a frequent pair has it; its size is fixed."""
-    place = F.shiftrightunsigned("key", 64 - FILTER_BITS)
-    cells = pairs.groupBy(F.shiftright(place, 6).cast("int").alias("cell")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - FILTER_BITS}) & 63 as int))")).alias("bits")).toArrow()
-    out = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    out[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
-    return out.view(np.uint64)
-
-
 def _sequences(shard: _Shard, frequent: np.ndarray, longest: int) -> np.ndarray:
     """From each word on, up to ``longest`` words of its piece, ending before the first rare pair."""
     pairs, second = shard.pairs()
     linked = np.zeros(len(shard.hashes) + longest, bool)
-    bit = pairs >> np.uint64(64 - FILTER_BITS)
-    linked[second] = (frequent[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) > 0
+    linked[second] = may_be_in(frequent, pairs)
     begin = np.flatnonzero(linked[1 : len(shard.hashes) + 1])
     out = np.zeros((len(begin), longest), np.uint64)
     out[:, 0] = shard.hashes[begin]
@@ -217,7 +207,7 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST
     small = texts.mapInArrow(_small_counts, "lang string, size int, key long, word string, n long")
     small = stored(small.groupBy("lang", "size", "key", "word").agg(F.sum("n").alias("n")).where(F.col("size").eqNullSafe(0) | (F.col("n") >= least)))
     ranges = (small.where("size = 0").agg(F.sum("n")).first()[0] or 0) // RANGE_WORDS + 1
-    filter_ = texts.sparkSession.sparkContext.broadcast(_pair_filter(small.where("size = 2")))
+    filter_ = texts.sparkSession.sparkContext.broadcast(hash_filter(small.where("size = 2"), "key", FILTER_BITS))
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches):

@@ -17,11 +17,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapclear.llm.tables import join_counted, stored, table
+from tapclear.llm.hash_filter import hash_filter, may_be_in
+from tapclear.llm.tables import stored, table, unused_name
 from tapclear.llm.text import Words, find_words, mix, runs
 
 WINDOW = 3
 LEAST_WORDS = 8
+#: The filter that spares windows without a copy the join takes 32 MB.
+FILTER_BITS = 28
 
 #: Lines of more words are cut where a word's hash is the least of the ``REACH`` words on either side.
 LONG_LINE = 12
@@ -128,15 +131,16 @@ def cut_words(text: str, spans: list[tuple[int, int]]) -> tuple[str, int]:
     return b"".join([*parts, raw[at:]]).decode(), int(gone.sum())
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch], found: str) -> Iterator[pa.RecordBatch]:
+    """Cuts the spans that the column ``found`` holds."""
     for batch in batches:
         whole = batch.column("text")
-        hit = np.flatnonzero(batch.column("spans").is_valid().to_numpy(zero_copy_only=False) & whole.is_valid().to_numpy(zero_copy_only=False))
+        hit = np.flatnonzero(batch.column(found).is_valid().to_numpy(zero_copy_only=False) & whole.is_valid().to_numpy(zero_copy_only=False))
         cut = [cut_words(t, [(s["first"], s["last"]) for s in spans])
-               for t, spans in zip(whole.take(pa.array(hit)).to_pylist(), batch.column("spans").take(pa.array(hit)).to_pylist())]
+               for t, spans in zip(whole.take(pa.array(hit)).to_pylist(), batch.column(found).take(pa.array(hit)).to_pylist())]
         changed, removed = np.zeros(len(whole), bool), np.zeros(len(whole), np.int32)
         changed[hit], removed[hit] = True, [n for _, n in cut]
-        names = [c for c in batch.schema.names if c not in ("text", "spans")]
+        names = [c for c in batch.schema.names if c not in ("text", found)]
         texts = pc.replace_with_mask(whole, pa.array(changed), pa.array([t for t, _ in cut], whole.type))
         yield pa.RecordBatch.from_arrays([*map(batch.column, names), texts, pa.array(removed)], [*names, "text", "removed_words"])
 
@@ -154,12 +158,19 @@ def remove_repeated_lines(docs: DataFrame, size: int = WINDOW, least_words: int
         lambda b: _windows(b, size, least_words), "hash long, doc_id long, first int, last int"))
     origin = stored(windows.groupBy("hash").agg(F.min(F.struct("doc_id", "first")).alias("origin"), F.count("*").alias("n"))
                     .where("n > 1").select("hash", "origin"))
-    later = join_counted(windows, origin, "hash", "inner").where(F.struct("doc_id", "first") > F.col("origin"))
-    spans = stored(later.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set(F.struct("first", "last")).alias("spans")))
-    kept = [c for c in docs.columns if c.lower() not in ("spans", "_id", "removed_words")]
+    repeated = docs.sparkSession.sparkContext.broadcast(hash_filter(origin, "hash", FILTER_BITS))
+
+    def maybe_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(may_be_in(repeated.value, batch.column("hash").to_numpy())))
+
+    later = windows.mapInArrow(maybe_repeated, windows.schema).join(origin, "hash").where(F.struct("doc_id", "first") > F.col("origin"))
+    key, found = unused_name(docs, "document"), unused_name(docs, "spans")
+    spans = stored(later.groupBy(F.col("doc_id").alias(key)).agg(F.collect_set(F.struct("first", "last")).alias(found)))
+    kept = [c for c in docs.columns if c.lower() != "removed_words"]
     others = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*kept).schema if f.name != "text"]
-    joined = docs.select(*kept, F.col("doc_id").cast("long").alias("_id")).join(spans, "_id", "left").drop("_id")
-    return joined.mapInArrow(_cut, ", ".join([*others, "text string", "removed_words int"])).select(*kept, "removed_words")
+    joined = docs.select(*kept, F.col("doc_id").cast("long").alias(key)).join(spans, key, "left").drop(key)
+    return joined.mapInArrow(lambda b: _cut(b, found), ", ".join([*others, "text string", "removed_words int"])).select(*kept, "removed_words")
 
 
 def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:

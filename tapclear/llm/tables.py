@@ -35,3 +35,11 @@ def join_counted(large: DataFrame, small: DataFrame, on: str | list[str] | Colum
     Beyond ``small_rows`` both sides are shuffled.
     """
     return large.join(F.broadcast(small) if small.count() <= small_rows else small, on, how)
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, longer by as many underscores as it takes to differ from all columns."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -113,7 +113,8 @@ def test_repeated_lines_equal_a_scan_in_order(docs, texts):
                 gone.update(n for line in window for n, _ in line) if key in seen else seen.add(key)
         expected[i] = ([m[0] for k, m in enumerate(found) if k not in gone], len(gone))
     result = line_dedup.remove_repeated_lines(docs)
-    assert result.columns == [c for c in docs.columns if c != "spans"] + ["removed_words"]
+    assert result.columns == [*docs.columns, "removed_words"]
+    assert {r.spans for r in result.select("spans").collect()} == {2}  # a column of the caller's own
     rows = {r.doc_id: r for r in result.collect()}
     assert {i: (re.findall(BLANK, r.text or ""), r.removed_words) for i, r in rows.items()} == expected
     assert all(rows[i].text == t for i, t in texts.items() if not expected[i][1])
