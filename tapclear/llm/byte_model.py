@@ -17,6 +17,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ DEPTH = 5
 SPLIT = 3
 #: A part of the tree is made from about so many bytes of training texts, and a group of texts has about so many.
 PART_BYTES = 32 << 20
-GROUP_BYTES = 8 << 20
+GROUP_BYTES = 16 << 20
 #: Words at least this share of all tokens are looked up in memory, the others in a join.
 FREQUENT_WORDS = 1_000_000
 #: Marks the end of a text; no UTF-8 text holds this byte.
@@ -74,8 +75,17 @@ def _by_part(codes: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
 PACKED = "part int, texts int, codes binary, numbers binary"
 
 
+def pack(values: np.ndarray) -> bytes:
+    """Ascending codes, or counts, in a form that compresses well: the steps between them, all first bytes before all second ones."""
+    return np.ascontiguousarray(np.diff(values, prepend=0).view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def unpack(data: pa.Buffer) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.int64).reshape(-1))
+
+
 def _packed(part: list[int], texts: list[int | None], codes: list[np.ndarray], numbers: list[np.ndarray | None]) -> pa.RecordBatch:
-    raw = lambda arrays: pa.array([None if a is None else a.tobytes() for a in arrays], pa.binary())
+    raw = lambda arrays: pa.array([None if a is None else pack(a) if a.dtype == np.int64 else a.tobytes() for a in arrays], pa.binary())
     return pa.record_batch({"part": pa.array(part, pa.int32()), "texts": pa.array(texts, pa.int32()), "codes": raw(codes), "numbers": raw(numbers)})
 
 
@@ -193,11 +203,11 @@ class ContextTree:
         return chance
 
 
-def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, np.ndarray, np.ndarray | None]]:
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int | None, np.ndarray, np.ndarray | None]]:
     for batch in batches:
         for k in range(batch.num_rows):
-            texts, codes, numbers = (batch.column(c)[k] for c in ("texts", "codes", "numbers"))
-            yield texts.as_py(), np.frombuffer(codes.as_buffer(), np.int64), np.frombuffer(numbers.as_buffer(), np.int64) if numbers.is_valid else None
+            part, texts, codes, numbers = (batch.column(c)[k] for c in ("part", "texts", "codes", "numbers"))
+            yield part.as_py(), texts.as_py(), unpack(codes.as_buffer()), unpack(numbers.as_buffer()) if numbers.is_valid else None
 
 
 def _total(held: list[tuple[np.ndarray, np.ndarray]], more: tuple[np.ndarray, np.ndarray]) -> None:
@@ -210,20 +220,20 @@ def _total(held: list[tuple[np.ndarray, np.ndarray]], more: tuple[np.ndarray, np
 def _weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """What the subtrees in a part add to the nodes above them."""
     held: list[tuple[np.ndarray, np.ndarray]] = []
-    for _, codes, counts in _unpacked(batches):
+    for _, _, codes, counts in _unpacked(batches):
         _total(held, (codes, counts))
     if held:
         roots = ContextTree(SPLIT, DEPTH, *count_nodes(*_merged(held))).roots
         yield pa.record_batch(dict(zip(("node", "zeros", "ones", "below"), map(pa.array, roots))))
 
 
-def _answer(top):
+def _answer(top, kind: type):
     """Log probabilities for the codes asked for; the counts of the part come first."""
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
         tree = None
-        for texts, codes, counts in _unpacked(batches):
+        for part, texts, codes, counts in _unpacked(batches):
             if counts is not None:
                 _total(held, (codes, counts))
                 continue
@@ -236,7 +246,7 @@ def _answer(top):
             old = known[at] == codes if len(known) else np.zeros(len(codes), bool)
             chance = np.empty(len(codes))
             chance[old], chance[~old] = values[at[old]], tree.log10(codes[~old])
-            yield _packed([0], [texts], [codes], [chance])
+            yield _packed([part], [texts], [None], [chance.astype(kind)])  # the asker knows the codes and their order
 
     return answer
 
@@ -247,19 +257,20 @@ def _pieces(texts: DataFrame, size: int) -> int:
     return max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // size))
 
 
-def sequence_chances(training: DataFrame, asked: Callable[[int], DataFrame]) -> DataFrame:
+def sequence_chances(training: DataFrame, asked: Callable[[int], DataFrame], parts: int | None = None, kind: type = np.float64) -> DataFrame:
     """Log10 probabilities, under a model of all of ``training`` (``text``; nulls are empty), of the codes asked for.
 
-    ``asked`` gets the number of parts and returns ``PACKED`` rows: codes of one part, without numbers. The same rows come back with them.
+    ``asked`` gets the number of parts and returns ``PACKED`` rows: ascending codes of one part, without numbers. For each row one comes back that has their
+    probabilities, as floats of this ``kind`` in the same order, instead of the codes.
     """
-    parts = _pieces(training, PART_BYTES)
+    parts = parts or _pieces(training, PART_BYTES)
     counted = stored(training.select("text").mapInArrow(_count_sequences(parts), PACKED))
     roots = (counted.repartitionById(parts, F.col("part")).mapInArrow(_weigh, "node long, zeros double, ones double, below double")
              .groupBy("node").agg(F.sum("zeros"), F.sum("ones"), F.sum("below")).toPandas().sort_values("node"))
     keys, zeros, ones, below = (roots[c].to_numpy() for c in roots.columns)
     top = training.sparkSession.sparkContext.broadcast(ContextTree(0, SPLIT - 1, keys.astype(np.int64), zeros, ones, below))
     return (counted.unionByName(asked(parts)).repartitionById(parts, F.col("part")).sortWithinPartitions(F.col("numbers").isNull())
-            .mapInArrow(_answer(top), PACKED))
+            .mapInArrow(_answer(top, kind), PACKED))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -269,47 +280,53 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": pa.array(np.append(words, END_WORD)), "n": pa.array(np.append(n, batch.num_rows), pa.int64())})
 
 
+def _distinct_codes(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    """All codes in some texts, in order."""
+    held: list[np.ndarray] = [np.zeros(0, np.int64)]
+    for batch in batches:
+        for _, data, offsets in runs(batch.column("text")):
+            held.append(np.unique(byte_sequences(data, offsets)[0]))
+            if len(held) > 4:
+                held[:] = [np.unique(np.concatenate(held))]
+    return np.unique(np.concatenate(held))
+
+
 def _ask(parts: int):
     """The distinct codes in each group of texts, by part of the tree."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
-        group = None
+        group = []
 
-        def dealt() -> Iterator[pa.RecordBatch]:
-            codes = np.unique(np.concatenate([np.zeros(0, np.int64), *held]))
-            for part, at in _by_part(codes, parts):
-                yield _packed([part], [group], [codes[at]], [None])
+        def named() -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                group[:] = group or batch.column("texts")[:1].to_pylist()
+                yield batch
 
-        for batch in batches:
-            for rows, data, offsets in runs(batch.column("text")):
-                group = batch.column("texts")[rows.start].as_py()
-                held.append(np.unique(byte_sequences(data, offsets)[0]))
-                if len(held) > 8:
-                    held[:] = [np.unique(np.concatenate(held))]
-        yield from dealt()
+        codes = _distinct_codes(named())
+        for part, at in _by_part(codes, parts):
+            yield _packed([part], group, [codes[at]], [None])
 
     return ask
 
 
-def _score(shared):
-    """Scores of a group's texts; the log probabilities of all codes in them come first."""
+def _score(shared, parts: int):
+    """Scores of a group's texts from the probabilities of all codes in them, which come in the order in which the group asked."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, counts = shared.value
-        answers: list[tuple[np.ndarray, np.ndarray]] = []
-        known = None
+        answers: dict[int, np.ndarray] = {}
+        texts: list[pa.RecordBatch] = []
         for batch in batches:
-            for row in np.flatnonzero(batch.column("codes").is_valid().to_numpy(zero_copy_only=False)).tolist():
-                answers.append((np.frombuffer(batch.column("codes")[row].as_buffer(), np.int64), np.frombuffer(batch.column("numbers")[row].as_buffer())))
-            batch = batch.filter(batch.column("codes").is_null())
-            if not batch.num_rows:
-                continue
-            if known is None:
-                known, values = (np.concatenate(x) for x in zip(*answers))
-                order = np.argsort(known)
-                known, values = known[order], values[order]
-                answers.clear()
+            answered = batch.column("numbers").is_valid()
+            for row in np.flatnonzero(answered.to_numpy(zero_copy_only=False)).tolist():
+                answers[batch.column("part")[row].as_py()] = np.frombuffer(batch.column("numbers")[row].as_buffer(), np.float32)
+            texts.append(batch.filter(pc.invert(answered)).select(["doc_id", "text", "texts"]))
+        known = _distinct_codes(iter(texts))
+        values = np.empty(len(known))
+        for part, at in _by_part(known, parts):
+            values[at] = answers.pop(part)
+        row = 0
+        for batch in texts:
             for rows, data, offsets in runs(batch.column("text")):
                 codes, begins = byte_sequences(data, offsets)
                 chance = values[np.searchsorted(known, codes)]
@@ -321,12 +338,15 @@ def _score(shared):
                 logs[often] = np.log10(counts[at[often]] + 1.0)
                 total = lambda x, first: np.diff(np.concatenate([[0], np.cumsum(x)])[first])
                 seldom = np.concatenate([[0], np.cumsum(~often)])[found.first]
+                own = batch.slice(rows.start, rows.stop - rows.start)
                 yield pa.record_batch({
-                    "doc_id": batch.column("doc_id").slice(rows.start, rows.stop - rows.start), "n_tokens": pa.array(found.counts + 1, pa.int64()),
+                    "row": pa.array((own.column("texts").to_numpy().astype(np.int64) << 32) + row + np.arange(own.num_rows)),
+                    "doc_id": own.column("doc_id"), "n_tokens": pa.array(found.counts + 1, pa.int64()),
                     "often": pa.array(total(often, found.first), pa.int64()), "logs": pa.array(total(logs, found.first)),
                     "seldom": pa.ListArray.from_arrays(pa.array(seldom, pa.int32()), pa.array(hashes[~often])),
                     "score": pa.array(np.add.reduceat(chance, begins[:-1])), "n_bytes": pa.array(np.diff(offsets), pa.int64()),
                 })
+                row += own.num_rows
 
     return score
 
@@ -334,7 +354,7 @@ def _score(shared):
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     """Each text's log10 probability under the byte model (``score``) and under word frequencies (``base_score``).
 
-    ``docs`` needs unique ``doc_id`` and ``text``, ``training`` just ``text``. A-Z count as a-z, null texts as empty. Also returns
+    ``docs`` needs ``doc_id`` and ``text``, ``training`` just ``text``. A-Z count as a-z, null texts as empty; repeated and null ids are scored each on its own. Also returns
     ``n_tokens`` (words and the end), ``n_known`` (tokens in the training texts), ``train_tokens`` and ``bits_per_byte``.
     """
     spark = docs.sparkSession
@@ -347,14 +367,14 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     groups = _pieces(docs, GROUP_BYTES)
     # Each partition is a group: the texts are dealt the same way both times.
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn("texts", F.pmod(F.xxhash64("doc_id"), F.lit(groups)).cast("int"))
-    answers = sequence_chances(training, lambda parts: texts.repartitionById(groups, F.col("texts")).mapInArrow(_ask(parts), PACKED))
-    rows = stored(texts.unionByName(answers.select("texts", "codes", "numbers"), allowMissingColumns=True).repartitionById(groups, F.col("texts"))
-                  .sortWithinPartitions(F.col("codes").isNull()).mapInArrow(
-        _score(shared), "doc_id long, n_tokens long, often long, logs double, seldom array<long>, score double, n_bytes long"))
-    rare = (rows.select("doc_id", F.explode("seldom").alias("word")).join(words.where(~frequent), "word")
-            .groupBy("doc_id").agg(F.count("*").alias("rare"), F.sum(F.log10(F.col("n") + 1.0)).alias("rare_logs")))
+    parts = _pieces(training, PART_BYTES)
+    answers = sequence_chances(training, lambda _: texts.repartitionById(groups, F.col("texts")).mapInArrow(_ask(parts), PACKED), parts, np.float32)
+    rows = stored(texts.unionByName(answers.select("part", "texts", "numbers"), allowMissingColumns=True).repartitionById(groups, F.col("texts")).mapInArrow(
+        _score(shared, parts), "row long, doc_id long, n_tokens long, often long, logs double, seldom array<long>, score double, n_bytes long"))
+    rare = (rows.select("row", F.explode("seldom").alias("word")).join(words.where(~frequent), "word")
+            .groupBy("row").agg(F.count("*").alias("rare"), F.sum(F.log10(F.col("n") + 1.0)).alias("rare_logs")))
     base = F.col("logs") + F.coalesce("rare_logs", F.lit(0.0)) + float(np.log10(ends + 1)) - F.col("n_tokens") * float(np.log10(size + kinds + 1))
-    return rows.drop("seldom").join(rare, "doc_id", "left").select(
+    return rows.drop("seldom").join(rare, "row", "left").select(
         "doc_id", "n_tokens", (F.col("often") + F.coalesce("rare", F.lit(0)) + int(ends > 0)).alias("n_known"), F.lit(int(size)).cast("long").alias("train_tokens"),
         base.alias("base_score"), "score", (-F.col("score") / float(np.log10(2)) / F.greatest("n_bytes", F.lit(1))).alias("bits_per_byte"))
 

@@ -7,8 +7,10 @@ text forms a run of its own.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -140,6 +142,18 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+@cache
+def _trim():
+    """The C library's call that gives free memory back to the system; not all libraries have it."""
+    return getattr(ctypes.CDLL(None), "malloc_trim", lambda _: 0)
+
+
+def give_back_memory() -> None:
+    """Return what a worker has freed, so that workers waiting for their next task don't hold it."""
+    pa.default_memory_pool().release_unused()
+    _trim()(0)
+
+
 def runs(texts: pa.Array, most: int = RUN_BYTES) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """Cut a batch into runs of texts of up to ``most`` bytes together (or one longer text).
 
@@ -151,6 +165,7 @@ def runs(texts: pa.Array, most: int = RUN_BYTES) -> Iterator[tuple[slice, np.nda
         end = max(begin + 1, int(np.searchsorted(offsets, offsets[begin] + most, "right")) - 1)
         yield slice(begin, end), data[offsets[begin] : offsets[end]], offsets[begin : end + 1] - offsets[begin]
         begin = end
+    give_back_memory()
 
 
 def total_by_text(values: np.ndarray, first: np.ndarray) -> np.ndarray:

@@ -220,10 +220,16 @@ def byte_chances(spark, docs, codes):
     import numpy as np
 
     def asked(parts):
-        return spark.createDataFrame([(part, 0, codes[at].tobytes(), None) for part, at in byte_model._by_part(codes, parts)], byte_model.PACKED)
+        return spark.createDataFrame([(part, 0, byte_model.pack(np.sort(codes[at])), None) for part, at in byte_model._by_part(codes, parts)], byte_model.PACKED)
 
-    found = byte_model.sequence_chances(docs.select("text"), asked).collect()
-    values = {c: v for r in found for c, v in zip(np.frombuffer(r.codes, np.int64).tolist(), np.frombuffer(r.numbers).tolist())}
+    asked_by_part = {}
+
+    def remembered(parts):
+        asked_by_part.update((part, np.sort(codes[at]).tolist()) for part, at in byte_model._by_part(codes, parts))
+        return asked(parts)
+
+    found = byte_model.sequence_chances(docs.select("text"), remembered).collect()
+    values = {c: v for r in found for c, v in zip(asked_by_part[r.part], np.frombuffer(r.numbers).tolist())}
     return np.array([values[c] for c in codes.tolist()])
 
 
@@ -239,6 +245,16 @@ def test_byte_model_keeps_rare_sequences_of_a_large_corpus(spark):
     assert np.allclose([once, never], whole.log10(codes)) and once > never
 
 
+def test_byte_model_scores_repeated_and_null_ids_alike(spark, docs, texts, monkeypatch):
+    rows = [(1, texts[2]), (1, texts[2]), (None, texts[3]), (None, "moss lamp"), (1, "moss lamp"), (2, None)]
+    held = spark.createDataFrame(rows, "doc_id long, text string")
+    score = lambda: sorted(((r.doc_id or 0, r.n_tokens, r.n_known, round(r.base_score, 6), round(r.score, 3)) for r in byte_model.score_texts(held, docs.select("text")).collect()))
+    in_memory = score()
+    monkeypatch.setattr(byte_model, "FREQUENT_WORDS", 1)  # all words are looked up in the join
+    assert score() == in_memory and len(in_memory) == len(rows)
+    assert all(n_known <= n for _, n, n_known, *_ in in_memory)
+
+
 def test_byte_model_scores_whole_texts(spark, docs, texts):
     """Probabilities of all next bytes add up to one, and related texts cost fewer bits than noise."""
     import numpy as np
