@@ -17,12 +17,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapclear.llm.tables import stored, table
-from tapclear.llm.text import find_words, mix, runs
+from tapclear.llm.text import find_words, mix, runs, text_bytes, total_by_text
 
 DEPTH = 5
 SPLIT = 3
@@ -30,7 +29,7 @@ SPLIT = 3
 PART_BYTES = 32 << 20
 GROUP_BYTES = 16 << 20
 #: Words at least this share of all tokens are looked up in memory, the others in a join.
-FREQUENT_WORDS = 1_000_000
+FREQUENT_WORDS = 4_000_000
 #: Marks the end of a text; no UTF-8 text holds this byte.
 END = 0xFF
 END_WORD = 1
@@ -280,31 +279,40 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": pa.array(np.append(words, END_WORD)), "n": pa.array(np.append(n, batch.num_rows), pa.int64())})
 
 
-def _distinct_codes(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-    """All codes in some texts, in order."""
-    held: list[np.ndarray] = [np.zeros(0, np.int64)]
+def _deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts of each group in a batch as one compressed block, which takes a third of their size in a shuffle."""
     for batch in batches:
-        for _, data, offsets in runs(batch.column("text")):
-            held.append(np.unique(byte_sequences(data, offsets)[0]))
-            if len(held) > 4:
-                held[:] = [np.unique(np.concatenate(held))]
-    return np.unique(np.concatenate(held))
+        group = batch.column("texts").to_numpy()
+        order = np.argsort(group, kind="stable")
+        for at in np.split(order, np.flatnonzero(np.diff(group[order])) + 1) if len(order) else []:
+            own, sink = batch.select(["doc_id", "text"]).take(pa.array(at)), pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, own.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                stream.write_batch(own)
+            yield pa.record_batch({"texts": pa.array([group[at[0]]], pa.int32()), "block": pa.array([sink.getvalue().to_pybytes()], pa.binary())})
+
+
+def _opened(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The texts in the blocks of a batch."""
+    for block in batch.column("block"):
+        if block.is_valid:
+            yield from pa.ipc.open_stream(block.as_buffer())
 
 
 def _ask(parts: int):
     """The distinct codes in each group of texts, by part of the tree."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group = []
-
-        def named() -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                group[:] = group or batch.column("texts")[:1].to_pylist()
-                yield batch
-
-        codes = _distinct_codes(named())
+        group, held = None, [np.zeros(0, np.int64)]
+        for batch in batches:
+            group = batch.column("texts")[0].as_py()
+            for texts in _opened(batch):
+                for _, data, offsets in runs(texts.column("text")):
+                    held.append(np.unique(byte_sequences(data, offsets)[0]))
+                    if len(held) > 8:
+                        held[:] = [np.unique(np.concatenate(held))]
+        codes = np.unique(np.concatenate(held))
         for part, at in _by_part(codes, parts):
-            yield _packed([part], group, [codes[at]], [None])
+            yield _packed([part], [group], [codes[at]], [None])
 
     return ask
 
@@ -315,38 +323,39 @@ def _score(shared, parts: int):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, counts = shared.value
         answers: dict[int, np.ndarray] = {}
-        texts: list[pa.RecordBatch] = []
+        coded: list[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]] = []
+        group = None
         for batch in batches:
-            answered = batch.column("numbers").is_valid()
-            for row in np.flatnonzero(answered.to_numpy(zero_copy_only=False)).tolist():
-                answers[batch.column("part")[row].as_py()] = np.frombuffer(batch.column("numbers")[row].as_buffer(), np.float32)
-            texts.append(batch.filter(pc.invert(answered)).select(["doc_id", "text", "texts"]))
-        known = _distinct_codes(iter(texts))
+            group = batch.column("texts")[0].as_py()
+            for part, numbers in zip(batch.column("part").to_pylist(), batch.column("numbers")):
+                if numbers.is_valid:
+                    answers[part] = np.frombuffer(numbers.as_buffer(), np.float32)
+            for texts in _opened(batch):
+                for rows, data, offsets in runs(texts.column("text")):
+                    codes, begins = byte_sequences(data, offsets)
+                    distinct, place = np.unique(codes, return_inverse=True)
+                    coded.append((texts.slice(rows.start, rows.stop - rows.start), distinct, place.astype(np.int32), begins))
+        known = np.unique(np.concatenate([np.zeros(0, np.int64), *(distinct for _, distinct, _, _ in coded)]))
         values = np.empty(len(known))
         for part, at in _by_part(known, parts):
             values[at] = answers.pop(part)
         row = 0
-        for batch in texts:
-            for rows, data, offsets in runs(batch.column("text")):
-                codes, begins = byte_sequences(data, offsets)
-                chance = values[np.searchsorted(known, codes)]
-                found = find_words(data, offsets)
-                hashes = found.hashes().view(np.int64)
-                at = np.minimum(np.searchsorted(words, hashes), max(0, len(words) - 1))
-                often = words[at] == hashes if len(words) else np.zeros(len(hashes), bool)
-                logs = np.zeros(len(hashes))
-                logs[often] = np.log10(counts[at[often]] + 1.0)
-                total = lambda x, first: np.diff(np.concatenate([[0], np.cumsum(x)])[first])
-                seldom = np.concatenate([[0], np.cumsum(~often)])[found.first]
-                own = batch.slice(rows.start, rows.stop - rows.start)
-                yield pa.record_batch({
-                    "row": pa.array((own.column("texts").to_numpy().astype(np.int64) << 32) + row + np.arange(own.num_rows)),
-                    "doc_id": own.column("doc_id"), "n_tokens": pa.array(found.counts + 1, pa.int64()),
-                    "often": pa.array(total(often, found.first), pa.int64()), "logs": pa.array(total(logs, found.first)),
-                    "seldom": pa.ListArray.from_arrays(pa.array(seldom, pa.int32()), pa.array(hashes[~often])),
-                    "score": pa.array(np.add.reduceat(chance, begins[:-1])), "n_bytes": pa.array(np.diff(offsets), pa.int64()),
-                })
-                row += own.num_rows
+        for own, distinct, place, begins in coded:
+            chance = values[np.searchsorted(known, distinct)][place]
+            found = find_words(*text_bytes(own.column("text")))
+            hashes = found.hashes().view(np.int64)
+            at = np.minimum(np.searchsorted(words, hashes), max(0, len(words) - 1))
+            often = words[at] == hashes if len(words) else np.zeros(len(hashes), bool)
+            logs = np.zeros(len(hashes))
+            logs[often] = np.log10(counts[at[often]] + 1.0)
+            seldom = np.concatenate([[0], np.cumsum(~often)])[found.first]
+            yield pa.record_batch({
+                "row": pa.array((group << 32) + row + np.arange(own.num_rows)), "doc_id": own.column("doc_id"),
+                "n_tokens": pa.array(found.counts + 1, pa.int64()), "often": pa.array(total_by_text(often, found.first), pa.int64()),
+                "logs": pa.array(total_by_text(logs, found.first)), "seldom": pa.ListArray.from_arrays(pa.array(seldom, pa.int32()), pa.array(hashes[~often])),
+                "score": pa.array(np.add.reduceat(chance, begins[:-1])), "n_bytes": pa.array(np.diff(found.offsets), pa.int64()),
+            })
+            row += own.num_rows
 
     return score
 
@@ -367,6 +376,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     groups = _pieces(docs, GROUP_BYTES)
     # Each partition is a group: the texts are dealt the same way both times.
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn("texts", F.pmod(F.xxhash64("doc_id"), F.lit(groups)).cast("int"))
+    texts = texts.mapInArrow(_deal, "texts int, block binary")
     parts = _pieces(training, PART_BYTES)
     answers = sequence_chances(training, lambda _: texts.repartitionById(groups, F.col("texts")).mapInArrow(_ask(parts), PACKED), parts, np.float32)
     rows = stored(texts.unionByName(answers.select("part", "texts", "numbers"), allowMissingColumns=True).repartitionById(groups, F.col("texts")).mapInArrow(
