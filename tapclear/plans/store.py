@@ -13,6 +13,7 @@ A state lists these folders, "given" standing for the given tables:
 * ``settlements`` payments, ``printed`` those in a bank file with the bank details it used,
 * ``reopened``    references of payments that were taken back, which cancel their rows when read,
 * ``quarantine``  feed rows held for review,
+* ``bank_details`` versions of merchants' bank details,
 * ``unreported``  those of the open rows that no run has compared for its fraud report yet,
 
 and it has the end of every successful run. Run attempts are also events under ``run_events/``; a run's success is part of its
@@ -34,7 +35,7 @@ from pyspark.sql import functions as F
 from tapclear.operators import runs as rn
 from tapclear.session import shared_work_dir
 from tapclear.sources.folders import create_once, exists, list_names, move, read_text, write_text
-from tapclear.sources.schemas import FEED_COLUMNS, LEDGER, SETTLEMENTS
+from tapclear.sources.schemas import FEED_COLUMNS, LEDGER, MERCHANT_BANK_DETAILS, SETTLEMENTS
 from tapclear.sources.tables import Tables
 
 GIVEN = "given"
@@ -57,6 +58,7 @@ class State:
     reopened: list = field(default_factory=list)
     quarantine: list = field(default_factory=list)
     unreported: list = field(default_factory=list)
+    bank_details: list = field(default_factory=lambda: [GIVEN])
 
     def plus(self, **more: str | dict) -> State:
         """With one more entry in each of the named lists."""
@@ -225,3 +227,7 @@ class SettlementStore:
     def quarantine(self, state: State | None = None) -> DataFrame:
         """Feed rows held for review."""
         return self._read((state or self.state()).quarantine, self.base.raw_transactions.select(*FEED_COLUMNS).schema.add("reason", "string"))
+
+    def bank_details(self, state: State | None = None) -> DataFrame:
+        """All versions of merchants' bank details."""
+        return self._read((state or self.state()).bank_details, MERCHANT_BANK_DETAILS, self.base.merchant_bank_details)

@@ -99,6 +99,19 @@ RUNS = StructType(
     ]
 )
 
+# One row per version of a merchant's bank details, in force from ``valid_from``
+# until the merchant's next version; of two from the same date the later recorded counts.
+MERCHANT_BANK_DETAILS = StructType(
+    [
+        StructField("detail_id", LongType()),
+        StructField("merchant_id", LongType()),
+        StructField("valid_from", DateType()),
+        StructField("account_title", StringType()),
+        StructField("bsb", StringType()),
+        StructField("account_nr", StringType()),
+    ]
+)
+
 TABLE_SCHEMAS = {
     "raw_transactions": RAW_TRANSACTIONS,
     "ledger": LEDGER,
@@ -108,4 +121,5 @@ TABLE_SCHEMAS = {
     "organisation": ORGANISATION,
     "settlement_parameters": SETTLEMENT_PARAMETERS,
     "runs": RUNS,
+    "merchant_bank_details": MERCHANT_BANK_DETAILS,
 }
