@@ -58,16 +58,16 @@ def streaming_card_last_balance(spark: SparkSession, base_dir: str, root: str |
                                 files_per_batch: int | None = None, feed_path: str | None = None) -> DataFrame:
     """Each card's latest recorded balance, maintained while feed rows stream in."""
     job, t = _job(spark, base_dir, "last-balance", root)
-    state = CardLastBalance(job)
-    state.start()
+    state = CardLastBalance(job, table_path(base_dir, "ledger"))
     job.run(feed_path or table_path(base_dir, "raw_transactions"), files_per_batch)
+    state.run()
     return state.current()
 
 
 def streaming_download_volume(spark: SparkSession, base_dir: str, root: str | None = None,
                               files_per_batch: int | None = None, feed_path: str | None = None) -> DataFrame:
     """Hourly counts of downloaded rows (every copy, and distinct rows first seen) as the feed streams in."""
-    job, t = _job(spark, base_dir, "volume", root)
+    job = FeedStreamJob(spark, None, root or job_root(spark, "volume"))
     volume = DownloadVolume(job)
     job.run(feed_path or table_path(base_dir, "raw_transactions"), files_per_batch)
     return volume.current()

@@ -28,6 +28,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and those above it, where they don't exist yet."""
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a path that doesn't exist yet; an error if that fails."""
     fs, src = _fs(spark, source)
@@ -76,7 +82,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     stream.close()
 
 
-def write_once(df: DataFrame, target: str, staging_root: str) -> bool:
+def write_once(df: DataFrame, target: str, staging_root: str, *partition_by: str) -> bool:
     """Write ``df`` as Parquet to ``target`` unless it already exists; returns whether it wrote.
 
     The rows go to a fresh staging folder first and are then renamed into
@@ -87,7 +93,7 @@ def write_once(df: DataFrame, target: str, staging_root: str) -> bool:
     if exists(spark, target):
         return False
     staged = f"{staging_root.rstrip('/')}/{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(staged)
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(staged)
     fs, src = _fs(spark, staged)
     _, dst = _fs(spark, target)
     fs.mkdirs(dst.getParent())

@@ -1,11 +1,11 @@
 """The feed stream and its per-batch consumers.
 
-State that must survive micro-batches lives in tables under the job's
-folder, partitioned by batch id: appended ledger rows, distinct feed rows
-already seen, and per-batch deltas of running totals.  Each consumer's
-running result is the fold of its deltas, and each delta is an associative
-summary (counts, sums, maxima, ``max_by``), so folding is a two-phase
-aggregate rather than a replay.
+Rows that must survive micro-batches lie in tables under the job's folder,
+partitioned by batch id: appended ledger rows, distinct feed rows already
+seen, and per-batch deltas of running totals, whose fold is the result.
+Histories of cards are also cut into buckets of cards, so a batch reads only
+the buckets of the cards in it.  What is kept per card and nothing more (the
+latest balance) is in the stream's own state store.
 """
 
 from __future__ import annotations
@@ -15,17 +15,22 @@ import os
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from tapclear.operators import fraud
 from tapclear.operators.card_order import order_struct, ordered_history
 from tapclear.operators.matching import with_merchant
 from tapclear.session import shared_work_dir
-from tapclear.sources.folders import exists, write_once
+from tapclear.sources.folders import exists, make_folder, write_once
 from tapclear.sources.schemas import FEED_COLUMNS, LEDGER, RAW_TRANSACTIONS
 
 BATCH = "batch_id"
+BUCKET = "card_bucket"
+#: Rows of the starting ledger for each bucket of cards, and the most buckets there are.
+ROWS_PER_BUCKET = 5_000_000
+MOST_BUCKETS = 4096
 
 
 def stream_source(path: str) -> str:
@@ -48,14 +53,15 @@ class FeedStreamJob:
     """Ingest a feed stream on top of a starting ledger; consumers see each batch's new rows.
 
     ``root`` holds the job's tables and the stream checkpoint; running the job
-    again with the same ``root`` resumes where it stopped.
+    again with the same ``root`` resumes where it stopped.  Without a ledger
+    nothing is ingested, and consumers see the batch alone.
     """
 
-    def __init__(self, spark: SparkSession, ledger: DataFrame, root: str):
+    def __init__(self, spark: SparkSession, ledger: DataFrame | None, root: str):
         self.spark = spark
-        self.ledger = ledger.select(*FEED_COLUMNS)
+        self.ledger = None if ledger is None else ledger.select(*FEED_COLUMNS)
         self.root = root.rstrip("/")
-        self.consumers: list[Callable[[DataFrame, DataFrame, int], None]] = []
+        self.consumers: list[Callable[[DataFrame, DataFrame | None, int], None]] = []
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -67,8 +73,8 @@ class FeedStreamJob:
             return self.spark.createDataFrame([], schema).withColumn(BATCH, F.lit(0).cast("long")).limit(0)
         return self.spark.read.option("basePath", p).parquet(f"{p}/{BATCH}=*")
 
-    def publish(self, name: str, df: DataFrame, batch_id: int) -> bool:
-        return write_once(df, f"{self.path(name)}/{BATCH}={batch_id}", self.path("_staging"))
+    def publish(self, name: str, df: DataFrame, batch_id: int, *partition_by: str) -> bool:
+        return write_once(df, f"{self.path(name)}/{BATCH}={batch_id}", self.path("_staging"), *partition_by)
 
     def appended(self, before: int | None = None) -> DataFrame:
         rows = self.table("appended", LEDGER)
@@ -76,14 +82,11 @@ class FeedStreamJob:
             rows = rows.where(F.col(BATCH) < before)
         return rows
 
-    def history(self, upto: int | None = None) -> DataFrame:
-        """Starting ledger rows plus appended rows (of batches up to ``upto``)."""
-        more = self.appended()
-        if upto is not None:
-            more = more.where(F.col(BATCH) <= upto)
-        return self.ledger.unionByName(more.select(*FEED_COLUMNS))
-
     def handle(self, batch: DataFrame, batch_id: int) -> None:
+        if self.ledger is None:
+            for consumer in self.consumers:
+                consumer(batch, None, batch_id)
+            return
         rows = batch.select(*FEED_COLUMNS).distinct().persist()
         span = rows.agg(F.min("download_date").alias("lo"), F.max("download_date").alias("hi")).first()
         if span.lo is None:
@@ -117,6 +120,42 @@ def job_root(spark: SparkSession, name: str) -> str:
 
 # -- consumers -----------------------------------------------------------------
 
+class CardBuckets:
+    """Tables of a job cut by card: each published batch has one folder per bucket of cards.
+
+    The number of buckets follows the size of the starting ledger and is saved
+    with the job, so a card stays in its bucket over restarts.
+    """
+
+    def __init__(self, job: FeedStreamJob):
+        self.job = job
+
+    def start(self) -> None:
+        if not exists(self.job.spark, self.job.path("buckets")):
+            wanted = min(MOST_BUCKETS, 8 + self.job.ledger.count() // ROWS_PER_BUCKET)
+            self.job.publish("buckets", self.job.spark.range(wanted, wanted + 1), -1)
+        self.count = self.job.table("buckets", "id bigint").first()["id"]
+
+    def bucket(self) -> Column:
+        return F.pmod(F.hash("card_id"), F.lit(self.count))
+
+    def publish(self, name: str, df: DataFrame, batch_id: int) -> None:
+        # Rebalancing writes few files per bucket and deals a bucket with a very busy card to several tasks.
+        dealt = df.withColumn(BUCKET, self.bucket()).hint("rebalance", BUCKET)
+        self.job.publish(name, dealt, batch_id, BUCKET)
+
+    def table(self, name: str, columns: StructType, buckets: list[int] | None = None) -> DataFrame:
+        """The published rows of some buckets, or of all; other buckets' files aren't opened."""
+        path = self.job.path(name)
+        schema = StructType(columns.fields + [StructField(BATCH, LongType()), StructField(BUCKET, IntegerType())])
+        rows = self.job.spark.read.schema(schema).option("basePath", path).parquet(f"{path}/{BATCH}=*")
+        return rows if buckets is None else rows.where(F.col(BUCKET).isin(buckets))
+
+    def of(self, cards: DataFrame) -> list[int]:
+        """The buckets that hold these cards."""
+        return sorted(r[0] for r in cards.select(self.bucket()).distinct().collect())
+
+
 class BalanceBreaks:
     """Keeps the suspect list current as rows stream in.
 
@@ -125,32 +164,40 @@ class BalanceBreaks:
     of history from the card's earliest new row on, seeded with the balance
     of the row just before that point.  Earlier suspects of the card are
     kept as they were.  Suspects are stored with all ten feed columns so the
-    suffix can be cut by the same order.
+    suffix can be cut by the same order.  History, suspects and the batch that
+    last touched each card are kept in buckets of cards.
     """
 
-    COLUMNS = FEED_COLUMNS + ["previous_new_value"]
+    HISTORY = StructType([RAW_TRANSACTIONS[c] for c in FEED_COLUMNS])
+    SUSPECTS = StructType(HISTORY.fields + [StructField("previous_new_value", LongType())])
+    TOUCHED = StructType([RAW_TRANSACTIONS["card_id"]])
 
     def __init__(self, job: FeedStreamJob):
-        self.job = job
+        self.job, self.cards = job, CardBuckets(job)
         job.consumers.append(self)
 
     def start(self) -> None:
+        self.cards.start()
+        base = self.job.ledger.where(F.col("card_id").isNotNull())
         if exists(self.job.spark, f"{self.job.path('touched')}/{BATCH}=-1"):
             return
-        base = self.job.ledger
-        self.job.publish("touched", base.where(F.col("card_id").isNotNull()).select("card_id").distinct(), -1)
-        hist = fraud.card_balance_history(base).where("is_break").select(*self.COLUMNS)
-        self.job.publish("suspects", hist, -1)
+        self.cards.publish("card_history", base, -1)
+        self.cards.publish("suspects", fraud.card_balance_history(base).where("is_break").select(*self.SUSPECTS.names), -1)
+        self.cards.publish("touched", base.select("card_id").distinct(), -1)
 
-    def _current_full(self) -> DataFrame:
-        latest = self.job.table("touched", "card_id string").groupBy("card_id").agg(F.max(BATCH).alias(BATCH))
-        sus = self.job.table("suspects", "transaction_nr bigint")
-        return sus.join(latest, ["card_id", BATCH], "left_semi").select(*self.COLUMNS)
+    def _suspects(self, buckets: list[int] | None = None) -> DataFrame:
+        latest = self.cards.table("touched", self.TOUCHED, buckets).groupBy("card_id").agg(F.max(BATCH).alias(BATCH))
+        return self.cards.table("suspects", self.SUSPECTS, buckets).join(latest, ["card_id", BATCH], "left_semi").select(*self.SUSPECTS.names)
+
+    def history(self, buckets: list[int], upto: int) -> DataFrame:
+        return self.cards.table("card_history", self.HISTORY, buckets).where(F.col(BATCH) <= upto).select(*FEED_COLUMNS)
 
     def __call__(self, batch: DataFrame, new_rows: DataFrame, batch_id: int) -> None:
-        carded = new_rows.where(F.col("card_id").isNotNull())
+        carded = new_rows.where(F.col("card_id").isNotNull()).select(*FEED_COLUMNS)
+        self.cards.publish("card_history", carded, batch_id)
+        buckets = self.cards.of(carded)
         starts = carded.groupBy("card_id").agg(F.min(order_struct()).alias("_from"))
-        hist = self.job.history(upto=batch_id).join(starts, "card_id")
+        hist = self.history(buckets, batch_id).join(starts, "card_id")
         earlier = hist.where(order_struct() < F.col("_from"))
         seed = earlier.groupBy("card_id").agg(
             F.max_by("card_new_value", order_struct()).alias("_seed"), F.count("*").alias("_before")
@@ -163,15 +210,15 @@ class BalanceBreaks:
         broken = later_row & ~F.coalesce(F.col("card_old_value") <= previous, F.lit(False))
         recomputed = suffix.where(broken).select(*FEED_COLUMNS, previous.alias("previous_new_value"))
         kept = (
-            self._current_full().join(starts, "card_id")
+            self._suspects(buckets).join(starts, "card_id")
             .where(order_struct() < F.col("_from"))
-            .select(*self.COLUMNS)
+            .select(*self.SUSPECTS.names)
         )
-        self.job.publish("suspects", kept.unionByName(recomputed), batch_id)
-        self.job.publish("touched", starts.select("card_id"), batch_id)
+        self.cards.publish("suspects", kept.unionByName(recomputed), batch_id)
+        self.cards.publish("touched", starts.select("card_id"), batch_id)
 
     def current(self) -> DataFrame:
-        return self._current_full().select(*fraud.SUSPECT_COLUMNS)
+        return self._suspects().select(*fraud.SUSPECT_COLUMNS)
 
 
 class MerchantOpenTotals:
@@ -201,31 +248,38 @@ class MerchantOpenTotals:
 
 
 class CardLastBalance:
-    """The latest row of each card in comparison order, kept as mergeable per-card state."""
+    """The latest row of each card in comparison order, kept in the stream's state store.
 
-    def __init__(self, job: FeedStreamJob):
-        self.job = job
-        job.consumers.append(self)
+    The ledger's files as they were at the first start and the rows that the
+    job appended stream into one aggregate per card.  Its state holds one
+    entry per card, however many batches there were, and is read back as the
+    result.  Progress and state are saved together, so a restart counts no
+    row twice.
+    """
 
-    @staticmethod
-    def _delta(rows: DataFrame) -> DataFrame:
-        carded = rows.where(F.col("card_id").isNotNull())
-        return carded.groupBy("card_id").agg(
-            F.max_by(F.struct("transaction_nr", "transaction_date", "card_new_value"), order_struct()).alias("last"),
-            F.max(order_struct()).alias("order"),
-            F.count("*").alias("rows"),
+    def __init__(self, job: FeedStreamJob, ledger_path: str):
+        self.job, self.ledger_path = job, ledger_path
+
+    def run(self) -> None:
+        """Bring the state up to date with all rows appended so far."""
+        read = self.job.spark.readStream.schema(LEDGER)
+        rows = read.parquet(stream_source(self.ledger_path)).select(*FEED_COLUMNS)
+        # The folder is named even before it has rows: a stream can't gain a source at a restart.
+        make_folder(self.job.spark, self.job.path("appended"))
+        rows = rows.unionByName(read.parquet(self.job.path("appended")).select(*FEED_COLUMNS))
+        last = F.max(F.struct(order_struct().alias("order"), "transaction_nr", "transaction_date", "card_new_value"))
+        cards = rows.where(F.col("card_id").isNotNull()).groupBy("card_id").agg(last, F.count("*"))
+        query = (
+            cards.writeStream.format("noop").outputMode("update")
+            .option("checkpointLocation", self.job.path("_card_state"))
+            .trigger(availableNow=True)
+            .start()
         )
-
-    def start(self) -> None:
-        self.job.publish("card_state", self._delta(self.job.ledger), -1)
-
-    def __call__(self, batch: DataFrame, new_rows: DataFrame, batch_id: int) -> None:
-        self.job.publish("card_state", self._delta(new_rows), batch_id)
+        query.awaitTermination()
 
     def current(self) -> DataFrame:
-        state = self.job.table("card_state", "card_id string")
-        folded = state.groupBy("card_id").agg(F.max_by("last", "order").alias("last"), F.sum("rows").cast("long").alias("rows"))
-        return folded.select(
+        state = self.job.spark.read.format("statestore").load(self.job.path("_card_state"))
+        return state.select("key.card_id", "value.*").toDF("card_id", "last", "rows").select(
             "card_id", F.col("last.transaction_nr").alias("last_transaction_nr"),
             F.col("last.transaction_date").alias("last_transaction_date"), F.col("last.card_new_value").alias("balance"), "rows",
         )
@@ -238,10 +292,7 @@ class DownloadVolume:
         self.job = job
         job.consumers.append(self)
 
-    def start(self) -> None:
-        pass
-
-    def __call__(self, batch: DataFrame, new_rows: DataFrame, batch_id: int) -> None:
+    def __call__(self, batch: DataFrame, new_rows: DataFrame | None, batch_id: int) -> None:
         hour = F.window("download_date", "1 hour").start.cast("timestamp_ntz").alias("window_start")
         every = batch.groupBy(hour).agg(F.count("*").alias("rows"))
         distinct = batch.select(*FEED_COLUMNS).distinct()

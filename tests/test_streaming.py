@@ -76,3 +76,32 @@ def test_breaks_with_rows_landing_mid_history(spark, odd_dir, tmp_path):
     df = streams.streaming_balance_breaks(spark, odd_dir, root=str(tmp_path / "job"), files_per_batch=1,
                                           feed_path=str(folder))
     assert_same(df, odd_dir, streams.STREAMING_BALANCE_BREAKS_SQL)
+
+
+def test_a_batch_opens_only_the_buckets_of_its_cards(spark, small_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tapclear.sources.tables import Tables
+    from tapclear.streaming.feed_stream import BalanceBreaks, FeedStreamJob
+
+    job = FeedStreamJob(spark, Tables(spark, small_dir).ledger, str(tmp_path / "job"))
+    breaks = BalanceBreaks(job)
+    breaks.start()
+    card = job.ledger.where(F.col("card_id").isNotNull()).select("card_id").limit(1)
+    buckets = breaks.cards.of(card)
+    assert len(buckets) == 1 < breaks.cards.count
+    rows = breaks.history(buckets, 0).select("card_id", F.input_file_name().alias("file")).collect()
+    assert card.first().card_id in {r.card_id for r in rows}
+    assert all(f"card_bucket={buckets[0]}/" in r.file for r in rows)
+
+
+def test_card_state_holds_one_entry_per_card(spark, small_dir, split_feed, tmp_path):
+    """However many batches came in, and also when the job is run again without new rows."""
+    root = tmp_path / "job"
+    feed_dir = str(tmp_path / "parts")
+    first = streams.streaming_card_last_balance(spark, small_dir, root=str(root), files_per_batch=1, feed_path=feed_dir)
+    before = normalise(first.collect())
+    again = streams.streaming_card_last_balance(spark, small_dir, root=str(root), files_per_batch=1, feed_path=feed_dir)
+    assert normalise(again.collect()) == before
+    state = spark.read.format("statestore").load(str(root / "_card_state"))
+    assert state.count() == state.select("key.card_id").distinct().count() == len(before)
