@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import random
+import time
 
 import pytest
 
@@ -72,8 +73,65 @@ def test_articles_lose_what_pages_of_a_host_share(spark):
 
 
 def test_aligned_blocks_keep_tags_and_order():
-    one = html_extract.outline(html_extract.blocks("<div><p>a</p><p>b</p></div><ul><li>x</li></ul><p>end</p>"))
-    two = html_extract.outline(html_extract.blocks("<div><p>a</p></div><table><tr><td>n</td></tr></table><ul><li>x</li><li>y</li></ul><p>end</p>"))
-    found = html_extract.align(one, two)
-    assert found == sorted(found) and all(one[i][0] == two[j][0] for i, j in found)
+    one, left = html_extract.read_page("<div><p>a</p><p>b</p></div><ul><li>x</li></ul><p>end</p>")
+    two, right = html_extract.read_page("<div><p>a</p></div><table><tr><td>n</td></tr></table><ul><li>x</li><li>y</li></ul><p>end</p>")
+    found = html_extract.Matching().blocks(left, right)
+    assert found == sorted(found) and all(one[i].path == two[j].path for i, j in found)
     assert {(0, 0), (2, 2), (3, 4)} <= set(found)
+
+
+def _most_pairs(a, b):
+    """Simple tree matching as it is defined, with a full table for each pair of nodes."""
+    if a.tag != b.tag:
+        return 0
+    table = [[0] * (len(b.parts) + 1) for _ in range(len(a.parts) + 1)]
+    for i, x in enumerate(a.parts, 1):
+        for j, y in enumerate(b.parts, 1):
+            table[i][j] = max(table[i - 1][j], table[i][j - 1], table[i - 1][j - 1] + _most_pairs(x, y))
+    return 1 + table[-1][-1]
+
+
+def test_matches_are_as_large_as_a_full_search_finds():
+    r = random.Random(5)
+
+    def element(depth):
+        tag = r.choice(["div", "section", "ul"])
+        inner = "".join(element(depth - 1) if depth and r.random() < 0.6 else f"<p>{r.choice('abc')}</p>" for _ in range(r.randint(1, 4)))
+        return f"<{tag}>{inner}</{tag}>"
+
+    for _ in range(150):
+        (one, left), (two, right) = (html_extract.read_page("".join(element(3) for _ in range(r.randint(0, 3)))) for _ in range(2))
+        assert html_extract.Matching().size(left, right) == _most_pairs(left, right)
+        found = html_extract.Matching().blocks(left, right)
+        assert all(one[i].path == two[j].path for i, j in found)
+        assert all(a[0] < b[0] and a[1] < b[1] for a, b in zip(found, found[1:]))
+
+
+def test_long_pages_are_aligned_in_usable_time():
+    r = random.Random(6)
+    items = [f"<div><p>{k}</p></div>" if k % 2 else f"<ul><li>{k}</li><li>more</li></ul>" for k in range(3200)]
+    one = html_extract.read_page("".join(items))[1]
+    r.shuffle(items)
+    start = time.process_time()
+    assert html_extract.Matching().blocks(one, html_extract.read_page("".join(items))[1])
+    assert time.process_time() - start < 3
+
+
+def test_articles_stay_whole_whatever_surrounds_them(spark):
+    """Invented pages whose markup misleads: forms around all, names that only look like menus, teasers, deep nesting."""
+    long = "The council met on Monday and agreed on a new bridge across the river."
+    alone = {
+        f"<form id='aspnet'><div><h2>Bridge</h2><p>{long}</p></div></form>": f"Bridge\n{long}",
+        f"<p>{long}</p><form>Your name <input> <p>Send</p></form>": long,
+        f"<div class='navy-text'>{long}</div><div class='share-prices'>Up 3</div><div class='share-buttons'>Tell all</div>": f"{long}\nUp 3",
+        f"<div><p>{long}</p><p>{long}</p></div><article><h3>Also read</h3></article>": f"{long}\n{long}\nAlso read",
+        f"<div class='sidebar'><h1>Bridge</h1><p>{long}</p></div><div class='site-footer'>Imprint</div>": f"Bridge\n{long}",
+        f"<p>{long}</p><div id='comments'><article class='comment'>{long * 3}</article></div>": long,
+    }
+    rows = [(k, f"http://h{k}.example/", html, "x") for k, html in enumerate(alone)]
+    # Every tenth page of this host lacks the menu, and all text lies deep within it.
+    deep = "<div>" * 60
+    rows += [(100 + k, f"http://deep.example/{k}", f"{deep}{'<p>Start Shop Help</p>' if k % 10 else ''}<p>Story {k}</p><p>More of {k}</p>", "x") for k in range(20)]
+    found = {r.page_id: r.text for r in html_extract.extract_articles(spark.createDataFrame(rows, PAGE)).collect()}
+    assert [found[k] for k in range(len(alone))] == list(alone.values())
+    assert all(found[100 + k] == f"Story {k}\nMore of {k}" for k in range(20))
