@@ -8,6 +8,7 @@ t / (2 - t) of the template's bigrams. These bounds rule out nearly all template
 from __future__ import annotations
 
 import pkgutil
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -63,6 +64,38 @@ def _cc_notices() -> Iterator[tuple[str, str]]:
             yield f"CC-{short}-{version}", f"Licensed under CC {short} {version}."
 
 
+#: What section 13 of the Affero licence says instead of that of the General Public License.
+_REMOTE_INTERACTION = """  13. Remote Network Interaction; Use with the GNU General Public License.
+
+  Notwithstanding any other provision of this License, if you modify the Program, your modified version must prominently offer all users
+interacting with it remotely through a computer network (if your version supports such interaction) an opportunity to receive the
+Corresponding Source of your version by providing access to the Corresponding Source from a network server at no charge, through some
+standard or customary means of facilitating copying of software.  This Corresponding Source shall include the Corresponding Source for
+any work covered by version 3 of the GNU General Public License that is incorporated pursuant to the following paragraph.
+
+  Notwithstanding any other provision of this License, you have permission to link or combine any covered work with a work licensed under
+version 3 of the GNU General Public License into a single combined work, and to convey the resulting work.  The terms of this License will
+continue to apply to the part which is the covered work, but the work with which it is combined will remain governed by version 3 of the
+GNU General Public License.
+
+"""
+
+
+def _full_text(name: str) -> str:
+    return pkgutil.get_data("tapclear.llm", f"licenses/{name}.txt").decode()
+
+
+def _gnu_terms() -> Iterator[tuple[str, str]]:
+    """The terms of version 3 without preamble and appendix, and those of the Affero licence, which differ in name and section 13."""
+    text = _full_text("GPL-3.0")
+    terms = text[text.index("TERMS AND CONDITIONS") : text.index("END OF TERMS AND CONDITIONS")]
+    before, rest = terms.split("  13. Use with the GNU Affero General Public License.")
+    after = rest[rest.index("  14. Revised Versions of this License.") :]
+    affero = lambda part: re.sub(r"GNU(\s+)General", r"GNU\1Affero General", part)
+    yield "GPL-3.0", terms
+    yield "AGPL-3.0", affero(before) + _REMOTE_INTERACTION + affero(after)
+
+
 #: Licence identifier and notice or full text, one for each usual wording.
 TEMPLATES = (
     ("MIT", "Released under the MIT License."),
@@ -87,8 +120,8 @@ TEMPLATES = (
     ("CC0-1.0", "Licensed under CC0 1.0."), ("CC0-1.0", "This work is licensed under a Creative Commons Zero v1.0 Universal License."),
     ("Unlicense", "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, compile, sell, or "
                   "distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means."),
-    *_gnu_notices(), *_cc_notices(),
-    *((name, pkgutil.get_data("tapclear.llm", f"licenses/{name}.txt").decode()) for name in FULL_TEXTS),
+    *_gnu_notices(), *_cc_notices(), *_gnu_terms(),
+    *((name, _full_text(name)) for name in FULL_TEXTS),
 )
 SIMILARITY = 0.8
 

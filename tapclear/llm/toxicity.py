@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapclear.llm.hash_filter import hash_filter, may_be_in
 from tapclear.llm.tables import join_counted, stored, table
 from tapclear.llm.text import PUNCTUATION, Words, find_words, mix, runs
 
@@ -29,6 +30,8 @@ GAP = 0.25
 LEAST_DOCUMENTS = 6
 LEAST_DEVIATIONS = 4.0
 PRIOR_SHARE = 0.1
+#: Size of the filter of terms of toxic texts: two megabytes.
+FILTER_BITS = 24
 
 
 @dataclass
@@ -66,11 +69,17 @@ def _terms_by_text(texts: pa.Array) -> Iterator[list[np.ndarray]]:
         yield [np.unique(hashes[a:b]) for a, b in zip(words.first[:-1], words.first[1:])]
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for found in _terms_by_text(batch.column("text")):
-            terms, n = np.unique(np.concatenate(found), return_counts=True)
-            yield pa.record_batch({"term": pa.array(terms.view(np.int64)), "n": pa.array(n, pa.int64())})
+def _count_terms(wanted: np.ndarray | None = None):
+    """In how many texts each term occurs; with a filter, only terms that it lets through."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for found in _terms_by_text(batch.column("text")):
+                every = np.concatenate(found)
+                terms, n = np.unique(every if wanted is None else every[may_be_in(wanted, every)], return_counts=True)
+                yield pa.record_batch({"term": pa.array(terms.view(np.int64)), "n": pa.array(n, pa.int64())})
+
+    return count
 
 
 class _Lookup:
@@ -90,19 +99,6 @@ class _Lookup:
         return at[known], where[known]
 
 
-def _count_known(terms: np.ndarray):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        find, total, documents = _Lookup(terms), np.zeros(len(terms), np.int64), 0
-        for batch in batches:
-            for own in (t for found in _terms_by_text(batch.column("text")) for t in found):
-                documents += 1
-                total[find(own)[1]] += 1
-        used = np.flatnonzero(total)
-        yield pa.record_batch({"term": pa.array(np.append(used, -1), pa.int64()), "n": pa.array(np.append(total[used], documents), pa.int64())})
-
-    return count
-
-
 def segments(positions: np.ndarray, scores: np.ndarray, gap: float = GAP) -> list[tuple[int, int, float]]:
     """All maximal scoring segments (first, last, score) of a sequence of words.
 
@@ -193,38 +189,41 @@ def _fit_curve(evidence: np.ndarray, toxic: np.ndarray, n: np.ndarray) -> tuple[
     return float(max(at[0], 1e-3)), float(at[1])
 
 
-def train(labelled: DataFrame, max_rows: int = 400_000, max_terms: int = 200_000) -> ToxicityModel:
+def _weighed_terms(rows: DataFrame, n_toxic: int, n_clean: int) -> DataFrame:
+    """Each term that tells toxic texts from clean ones: ``weight`` and the number of clean texts with it, ``in_good``."""
+    bad, good = (rows.where(F.col("toxic") == k).select("text") for k in (1, 0))
+    count = lambda texts, wanted=None: texts.mapInArrow(_count_terms(wanted), "term long, n long").groupBy("term").agg(F.sum("n").cast("double").alias("n"))
+    in_bad = stored(count(bad).where((F.col("n") >= LEAST_DOCUMENTS) & (F.col("term") != 0)).withColumnRenamed("n", "in_bad"))
+    in_good = count(good, hash_filter(in_bad, "term", FILTER_BITS)).withColumnRenamed("n", "in_good")
+    both = in_bad.join(in_good, "term", "left").withColumn("in_good", F.coalesce("in_good", F.lit(0.0)))
+    prior = 0.5 + PRIOR_SHARE * (F.col("in_bad") + F.col("in_good"))
+    side = lambda n, size: F.log((n + prior) / (size + 2 * prior))
+    both = both.withColumn("weight", side(F.col("in_bad"), n_toxic) - side(F.col("in_good"), n_clean))
+    deviations = F.col("weight") / F.sqrt(1 / (F.col("in_bad") + prior) + 1 / (F.col("in_good") + prior))
+    return both.where((deviations >= LEAST_DEVIATIONS) & (F.col("weight") > 1)).select("term", "weight", "in_good")
+
+
+def train(labelled: DataFrame, max_rows: int = 400_000) -> ToxicityModel:
     """Learn from rows (doc_id, text, toxic 0 or 1); other columns are ignored.
 
-    Beyond ``max_rows`` labelled rows, about so many are chosen by a hash of their ids; the
-    ``max_terms`` terms that occur in most toxic ones are weighed. Rows without a label are left
-    out. Without any toxic or any clean row, no term gets a weight.
+    Beyond ``max_rows`` labelled rows, about so many are chosen by a hash of their ids, which also
+    bounds the model. Every term in them is weighed, however rare; those that tell the classes apart
+    make up the model. Rows without a label are left out. Without any toxic or any clean row, no term gets a weight.
     """
     rows = labelled.where("toxic is not null").select("doc_id", "text", "toxic")
     n = rows.count()
     if n > max_rows:
         rows = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.lit(int(1_000_000 * max_rows / n)))
-    bad, good = (rows.where(F.col("toxic") == k).select("text") for k in (1, 0))
-    often = (bad.mapInArrow(_count_terms, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
-             .where((F.col("n") >= LEAST_DOCUMENTS) & (F.col("term") != 0)).orderBy(F.desc("n"), "term").limit(max_terms).toPandas())
-    terms = often["term"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(terms)
-    terms, in_bad = terms[order], often["n"].to_numpy(np.float64)[order]
-    count = lambda part: part.mapInArrow(_count_known(terms), "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
-    in_good, size = np.zeros(len(terms)), {1: rows.where("toxic = 1").count(), 0: 0}
-    for term, number in count(good).itertuples(index=False):
-        if term >= 0:
-            in_good[term] = number
-        else:
-            size[0] = int(number)
-    if not len(terms) or not size[0] or not size[1]:
+    size = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
+    if not size.get(0) or not size.get(1):
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0))
-    prior = 0.5 + PRIOR_SHARE * (in_bad + in_good)
-    odds = np.log((in_bad + prior) / (size[1] + 2 * prior)) - np.log((in_good + prior) / (size[0] + 2 * prior))
-    keep = (odds / np.sqrt(1 / (in_bad + prior) + 1 / (in_good + prior)) >= LEAST_DEVIATIONS) & (odds > 1)
+    found = _weighed_terms(rows, size[1], size[0]).toPandas()
+    terms = found["term"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(terms)
+    in_good = found["in_good"].to_numpy(np.float64)[order]
     # A document has hundreds of words, so a term's share of words is well below that of documents.
-    model = ToxicityModel(terms[keep], odds[keep])
-    model.decay = _decay(model.weights, (in_good[keep] + 0.5) / (size[0] * 100))
+    model = ToxicityModel(terms[order], found["weight"].to_numpy(np.float64)[order])
+    model.decay = _decay(model.weights, (in_good + 0.5) / (size[0] * 100))
     seen = (rows.select("toxic", "text").mapInArrow(_score(model), f"toxic int, evidence double, {PASSAGES}")
             .groupBy(F.round(F.least("evidence", F.lit(100.0)), 1).alias("x")).agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).toPandas())
     model.slope, model.offset = _fit_curve(*(seen[c].to_numpy(np.float64) for c in ("x", "toxic", "n")))

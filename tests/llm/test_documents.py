@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
@@ -180,6 +181,37 @@ def test_toxic_words_are_learned_and_held_out_texts_judged(spark):
     assert toxicity.keep_clean(held, model).columns == held.columns
 
 
+def test_every_term_that_tells_the_classes_apart_gets_its_weight(spark):
+    """Against counts made one by one, on invented texts with terms of all frequencies."""
+    r = random.Random(9)
+    words = [f"w{k}" for k in range(60)]
+    rows = [(i, " ".join(r.choices(words, [1 / (k + 1) for k in range(60)], k=12)), int(i % 4 == 0)) for i in range(400)]
+    rows = [(i, text + (" vex" if y and i % 32 == 0 else " bile" if y else ""), y) for i, text, y in rows]
+    model = toxicity.train(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    size = [sum(y == k for *_, y in rows) for k in (0, 1)]
+    weights = []
+    for term in {w for _, text, _ in rows for w in text.split()}:  # none is long enough for prefixes but "bile", which equals its own
+        good, bad = (sum(term in text.split() for _, text, y in rows if y == k) for k in (0, 1))
+        prior = 0.5 + toxicity.PRIOR_SHARE * (good + bad)
+        weight = math.log((bad + prior) / (size[1] + 2 * prior)) - math.log((good + prior) / (size[0] + 2 * prior))
+        if bad >= toxicity.LEAST_DOCUMENTS and weight > 1 and weight / math.sqrt(1 / (bad + prior) + 1 / (good + prior)) >= toxicity.LEAST_DEVIATIONS:
+            weights.append(weight)
+    assert weights and sorted(model.weights) == pytest.approx(sorted(weights))
+    assert list(model.terms) == sorted(model.terms)
+
+
+def test_affero_terms_are_told_from_those_of_the_general_public_license(spark):
+    """Also without preamble or appendix."""
+    full = dict(license_scan.TEMPLATES[-len(license_scan.FULL_TEXTS):])["GPL-3.0"]
+    start, end = full.index("TERMS AND CONDITIONS"), full.index("END OF TERMS")
+    affero = next(text for name, text in license_scan.TEMPLATES if name == "AGPL-3.0" and len(text) > 20_000)
+    named = full[:start].replace("GNU General", "GNU Affero General")
+    rows = [(1, full), (2, full[:end]), (3, full[start:end]), (4, affero), (5, named + affero), (6, named + affero + full[end:].replace("GNU General", "GNU Affero General"))]
+    found = {r.doc_id: {n.license for n in r.notices} for r in license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all("GPL-3.0" in found[k] and "AGPL-3.0" not in found[k] for k in (1, 2, 3))
+    assert all("AGPL-3.0" in found[k] and "GPL-3.0" not in found[k] for k in (4, 5, 6))
+
+
 def test_maximal_segments_equal_the_definition():
     """Cut out the segment of the largest sum, then go on left and right of it."""
     import numpy as np
