@@ -296,10 +296,11 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     known.clear()
                 known[host] = [(found, tree, {b.text for b in found}) for found, tree in map(read_page, others)]
             found, tree = read_page(html)
-            texts, constant = {b.text for b in found}, set()
+            # Parts beside the article go in any case, so only other texts need to be compared.
+            texts, constant = {b.text for b in found if not b.apart}, set()
             for other, other_tree, other_texts in known[host]:
                 if not texts.isdisjoint(other_texts):
-                    constant |= {found[i].key for i, j in Matching().blocks(tree, other_tree) if found[i].text == other[j].text}
+                    constant |= {found[i].key for i, j in Matching().blocks(tree, other_tree) if not found[i].apart and found[i].text == other[j].text}
             same.update((host, key) for key in constant)
             same[host, -1] += bool(found)
         if len(same) > 500_000:
