@@ -10,8 +10,8 @@ are navigation, adverts, comments and the like by their own markup.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -46,8 +46,14 @@ CONSTANT_SHARE = 0.8
 REFERENCES = 3
 #: Bytes that may be sent to every executor.
 SMALL_BYTES = 32 << 20
+#: Pages held as trees and lists at a time, and sizes of matches remembered from page to page.
+PAGES_AT_ONCE = 250
+KNOWN_SIZES = 200_000
+BLOCK_LISTS = pa.list_(pa.struct({"key": pa.int64(), "article": pa.bool_(), "heading": pa.bool_(), "text": pa.string()}))
+READ = "page_id long, url string, host string, blocks array<struct<key: long, article: boolean, heading: boolean, text: string>>, same array<long>"
 
 
+@lru_cache(10_000)
 def names_part(names: str) -> bool:
     """Whether a class, id or role consists of words for a part beside the article, as ``site-footer`` but not ``footer-history`` does."""
     for name in names.lower().split():
@@ -285,46 +291,45 @@ class Matching:
         return sorted(out)
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts of each page that are the same in the aligned block of another page of its host, counted by host."""
-    same: Counter = Counter()
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each page's blocks outside the parts left out, and those of them that are the same in the aligned block of another page of its host."""
     known: dict[str, list] = {}
-    for batch in batches:
-        for host, html, others in zip(*(batch.column(c).to_pylist() for c in ("host", "html", "others"))):
-            if host not in known:
-                if len(known) > 200:
-                    known.clear()
-                known[host] = [(found, tree, {b.text for b in found}) for found, tree in map(read_page, others)]
-            found, tree = read_page(html)
+    matching = Matching()
+    for batch in (whole.slice(k, PAGES_AT_ONCE) for whole in batches for k in range(0, whole.num_rows, PAGES_AT_ONCE)):
+        others, blocks, same = batch.column("others"), [], []
+        for k, (host, html) in enumerate(zip(batch.column("host").to_pylist(), batch.column("html").to_pylist())):
+            found, tree = read_page(html or "")
             # Parts beside the article go in any case, so only other texts need to be compared.
             texts, constant = {b.text for b in found if not b.apart}, set()
-            for other, other_tree, other_texts in known[host]:
-                if not texts.isdisjoint(other_texts):
-                    constant |= {found[i].key for i, j in Matching().blocks(tree, other_tree) if not found[i].apart and found[i].text == other[j].text}
-            same.update((host, key) for key in constant)
-            same[host, -1] += bool(found)
-        if len(same) > 500_000:
-            yield _counts(same)
-    yield _counts(same)
-
-
-def _counts(same: Counter) -> pa.RecordBatch:
-    batch = pa.record_batch({"host": pa.array([k[0] for k in same], pa.string()), "block": pa.array([k[1] for k in same], pa.int64()), "n": pa.array(same.values(), pa.int64())})
-    same.clear()
-    return batch
+            if others[k].is_valid:
+                if host not in known:
+                    if len(known) > 200:
+                        known.clear()
+                    known[host] = [(page, other, {b.text for b in page}) for page, other in map(read_page, others[k].as_py())]
+                for page, other, other_texts in known[host]:
+                    if not texts.isdisjoint(other_texts):
+                        constant |= {found[i].key for i, j in matching.blocks(tree, other) if not found[i].apart and found[i].text == page[j].text}
+                if len(matching.sizes) > KNOWN_SIZES:
+                    matching = Matching()
+            blocks.append([{"key": b.key, "article": b.article, "heading": b.heading, "text": b.text} for b in found if not b.apart])
+            # The number that no key has counts the page itself.
+            same.append([*constant, -1] if found and others[k].is_valid else [])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("page_id"), batch.column("url"), batch.column("host"), pa.array(blocks, BLOCK_LISTS), pa.array(same, pa.list_(pa.int64()))],
+            ["page_id", "url", "host", "blocks", "same"])
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []
-        for html, constant in zip(batch.column("html").to_pylist(), batch.column("constant").to_pylist()):
-            fixed = set(constant or ())
-            slots = [b for b in read_page(html or "")[0] if not b.apart and (not fixed or b.key not in fixed)]
-            articles = [b for b in slots if b.article]
+        for blocks, constant in zip(batch.column("blocks"), batch.column("constant")):
+            fixed = set(constant.as_py() or ())
+            slots = [b for b in blocks.as_py() if b["key"] not in fixed]
+            articles = [b for b in slots if b["article"]]
             # An article element is the main one if it has the page's heading or most of the text; others are teasers.
-            if any(b.heading for b in articles) or 2 * sum(len(b.text) for b in articles) > sum(len(b.text) for b in slots):
+            if any(b["heading"] for b in articles) or 2 * sum(len(b["text"]) for b in articles) > sum(len(b["text"]) for b in slots):
                 slots = articles
-            texts.append("\n".join(b.text for b in slots))
+            texts.append("\n".join(b["text"] for b in slots))
         yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 
@@ -351,12 +356,15 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     drawn = stored(drawn.select("host", F.explode(F.array_distinct("digests")).alias("digest")))
     others = stored(join_counted(known, drawn, ["host", "digest"], "left_semi").groupBy("host").agg(F.collect_set("html").alias("others")))
     size = F.aggregate("others", F.lit(0).cast("long"), lambda total, html: total + F.octet_length(html))
-    compared = _join_sized(known.select("host", "html"), others, size, "inner").mapInArrow(_compare, "host string, block long, n long")
-    counts = stored(compared.groupBy("host", "block").agg(F.sum("n").alias("n")))
+    pages_with_others = _join_sized(rows, others, size, "left").withColumn("digest", F.xxhash64("html"))
+    counted = F.expr("trim(html) <> '' and (kept is null or kept = page_id)")
+    read = stored(join_counted(pages_with_others, copied, ["host", "digest"], "left").select(
+        "page_id", "url", "host", "html", F.when(counted, F.col("others")).alias("others")).mapInArrow(_read, READ))
+    counts = stored(read.select("host", F.explode("same").alias("block")).groupBy("host", "block").agg(F.count("*").alias("n")))
     pages_of = counts.where("block = -1").select("host", F.col("n").alias("pages"))
     constant = stored(counts.where("block <> -1").join(pages_of, "host").where(F.col("n") >= CONSTANT_SHARE * F.col("pages"))
                       .groupBy("host").agg(F.collect_list("block").alias("constant")))
-    found = _join_sized(rows, constant, 40 + 8 * F.size("constant"), "left").select("page_id", "url", "html", "constant").mapInArrow(_extract, "page_id long, url string, text string")
+    found = _join_sized(read, constant, 40 + 8 * F.size("constant"), "left").select("page_id", "url", "blocks", "constant").mapInArrow(_extract, "page_id long, url string, text string")
     return found.withColumn("n_chars", F.length("text").cast("long"))
 
 
