@@ -112,6 +112,16 @@ MERCHANT_BANK_DETAILS = StructType(
     ]
 )
 
+# One row per owner that a terminal has had, from ``valid_from`` until the terminal's next row.
+TERMINAL_OWNERS = StructType(
+    [
+        StructField("ownership_id", LongType()),
+        StructField("terminal_id", StringType()),
+        StructField("merchant_id", LongType()),
+        StructField("valid_from", DateType()),
+    ]
+)
+
 TABLE_SCHEMAS = {
     "raw_transactions": RAW_TRANSACTIONS,
     "ledger": LEDGER,
@@ -122,4 +132,5 @@ TABLE_SCHEMAS = {
     "settlement_parameters": SETTLEMENT_PARAMETERS,
     "runs": RUNS,
     "merchant_bank_details": MERCHANT_BANK_DETAILS,
+    "terminal_owners": TERMINAL_OWNERS,
 }

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "raw_transactions", "ledger", "terminals", "merchants", "settlements",
-    "organisation", "settlement_parameters", "runs", "merchant_bank_details",
+    "organisation", "settlement_parameters", "runs", "merchant_bank_details", "terminal_owners",
 ]
 
 
