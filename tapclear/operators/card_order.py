@@ -86,16 +86,22 @@ def with_segments(df: DataFrame, key: str, rows_per_segment: int, order: list[Co
 
 
 def ordered_history(df: DataFrame, key: str = "card_id", rows_per_segment: int = ROWS_PER_SEGMENT,
-                    order: list[Column] | None = None) -> DataFrame:
+                    order: list[Column] | None = None, known: str | None = None) -> DataFrame:
     """Rows with non-null ``key`` plus ``seq`` (1-based position) and ``previous_new_value``.
 
     ``df`` must carry the ten feed columns.  Rows whose key is NULL are left out:
     they belong to no card and are never compared.  ``order`` defaults to the
-    comparison order.
+    comparison order.  ``known`` names a boolean column; ``previous_known`` then holds,
+    as a struct, ``card_new_value`` of the last earlier row where it is true, or NULL without one.
     """
     order = order or comparison_order()
     keyed = df.where(F.col(key).isNotNull())
     rows = with_segments(keyed, key, rows_per_segment, order)
+    known_value = F.when(F.col(known), F.struct("card_new_value")) if known else None
+
+    def last_known(w) -> list[Column]:
+        return [F.last(known_value, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("previous_known")] if known else []
+
     if rows is None:
         # No key is hot: one window per key gives positions and predecessors directly.
         w = Window.partitionBy(key).orderBy(*order)
@@ -103,12 +109,14 @@ def ordered_history(df: DataFrame, key: str = "card_id", rows_per_segment: int =
             *[F.col(c) for c in df.columns],
             F.row_number().over(w).cast("long").alias("seq"),
             F.lag("card_new_value").over(w).alias("previous_new_value"),
+            *last_known(w),
         )
     w = Window.partitionBy(key, "_seg").orderBy(*order)
-    local = rows.select("*", F.row_number().over(w).alias("_rn"), F.lag("card_new_value").over(w).alias("_lag"))
+    local = rows.select("*", F.row_number().over(w).alias("_rn"), F.lag("card_new_value").over(w).alias("_lag"), *last_known(w))
     summary = local.groupBy(key, "_seg").agg(
         F.count("*").alias("_cnt"),
         F.max_by("card_new_value", order_struct(order)).alias("_last"),
+        *([F.max_by(known_value, F.when(F.col(known), order_struct(order))).alias("_known_last")] if known else []),
     )
     ws = Window.partitionBy(key).orderBy("_seg")
     bounds = summary.select(
@@ -116,12 +124,14 @@ def ordered_history(df: DataFrame, key: str = "card_id", rows_per_segment: int =
         "_seg",
         F.lag("_last").over(ws).alias("_seg_prev"),
         F.coalesce(F.sum("_cnt").over(ws.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+        *([F.last("_known_last", ignorenulls=True).over(ws.rowsBetween(Window.unboundedPreceding, -1)).alias("_known_before")] if known else []),
     )
     out = local.join(bounds, [key, "_seg"], "inner")
     return out.select(
         *[F.col(c) for c in df.columns],
         (F.col("_offset") + F.col("_rn")).cast("long").alias("seq"),
         F.when(F.col("_rn") == 1, F.col("_seg_prev")).otherwise(F.col("_lag")).alias("previous_new_value"),
+        *([F.coalesce("previous_known", "_known_before").alias("previous_known")] if known else []),
     )
 
 

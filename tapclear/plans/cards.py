@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapclear.functions.formats import as_date
 from tapclear.operators import fraud
 from tapclear.operators.card_order import ROWS_PER_SEGMENT, arrival_order, order_struct, ordered_history
 from tapclear.operators.ingest import new_transactions
+from tapclear.session import shared_work_dir
 from tapclear.sources.schemas import FEED_COLUMNS
 from tapclear.sources.tables import Tables
 
@@ -320,22 +321,30 @@ FROM days d LEFT JOIN bal USING (day) GROUP BY d.day
 """
 
 
-def incremental_suspect_changes(spark: SparkSession, base_dir: str, business_date: str | dt.date = "2024-01-16") -> DataFrame:
+def incremental_suspect_changes(spark: SparkSession, base_dir: str, business_date: str | dt.date = "2024-01-16",
+                                rows_per_segment: int = ROWS_PER_SEGMENT) -> DataFrame:
     """Breaks added and cleared when the date's new feed rows join the ledger.
 
-    Only cards that receive new rows can change, so both sides are computed
-    over those cards' histories alone.
+    Only cards that receive new rows can change. Their rows are put in order once, old and new together: a
+    ledger row right after another ledger row is judged as before, so only new rows and those right after one are compared.
     """
     d = as_date(business_date)
     t = Tables(spark, base_dir)
-    ledger = t.ledger.select(*FEED_COLUMNS)
-    fresh = new_transactions(t.raw_transactions, t.ledger, d).select(*FEED_COLUMNS)
-    touched = fresh.where(F.col("card_id").isNotNull()).select("card_id").distinct()
-    before_rows = ledger.join(touched, "card_id", "left_semi").select(*FEED_COLUMNS)
-    after_rows = before_rows.unionByName(fresh.where(F.col("card_id").isNotNull()))
-    before = fraud.fraud_suspects(before_rows)
-    after = fraud.fraud_suspects(after_rows)
-    both = after.withColumn("_n", F.lit(1)).unionByName(before.withColumn("_n", F.lit(-1)))
+    shared_work_dir(spark)
+    # Saved, since the set difference would otherwise be made again for each use.
+    fresh = new_transactions(t.raw_transactions, t.ledger, d).where(F.col("card_id").isNotNull()).select(*FEED_COLUMNS).checkpoint()
+    rows = t.ledger.select(*FEED_COLUMNS, F.lit(True).alias("known")).unionByName(fresh.withColumn("known", F.lit(False)))
+    rows = rows.join(fresh.select("card_id").distinct(), "card_id", "left_semi")
+    hist = ordered_history(rows, "card_id", rows_per_segment, known="known")
+    earlier = F.col("previous_known.card_new_value")
+    was_break = F.col("known") & F.col("previous_known").isNotNull() & ~F.coalesce(F.col("card_old_value") <= earlier, F.lit(False))
+    unmoved = F.col("known") & F.col("previous_known").isNotNull() & F.col("previous_new_value").eqNullSafe(earlier)
+
+    def suspect(previous: Column, n: int) -> Column:
+        return F.struct(*fraud.SUSPECT_COLUMNS[:-1], previous.alias("previous_new_value"), F.lit(n).alias("_n"))
+
+    sides = F.array(F.when(fraud.is_break(), suspect(F.col("previous_new_value"), 1)), F.when(was_break, suspect(earlier, -1)))
+    both = hist.where(~unmoved).select(F.explode(F.array_compact(sides)).alias("s")).select("s.*")
     net = both.groupBy(*fraud.SUSPECT_COLUMNS).agg(F.sum("_n").cast("int").alias("_n")).where(F.col("_n") != 0)
     change = F.when(F.col("_n") > 0, F.lit("added")).otherwise(F.lit("cleared"))
     return net.select(*fraud.SUSPECT_COLUMNS, F.explode(F.array_repeat(change, F.abs("_n"))).alias("change"))

@@ -25,6 +25,12 @@ def test_arrival_alerts_independent_of_segments(spark, odd_dir, segment):
                 cards.ARRIVAL_ORDER_BALANCE_ALERTS_SQL)
 
 
+@pytest.mark.parametrize("segment", [5, 60, 1_000_000])
+def test_suspect_changes_independent_of_segments(spark, odd_dir, segment):
+    assert_same(cards.incremental_suspect_changes(spark, odd_dir, rows_per_segment=segment), odd_dir,
+                cards.INCREMENTAL_SUSPECT_CHANGES_SQL)
+
+
 def test_numbering_by_ranges_equals_one_sort(spark):
     df = spark.range(0, 5000).select(((F.col("id") * 7919) % 5003).alias("k"), F.col("id"))
     ranged = number_rows(df, "k", "nr", single_task_rows=10, rows_per_range=700)

@@ -54,3 +54,8 @@ def test_hot_cards_are_split_across_tasks(spark, medium_dir):
     plan = plan_text(cards.fraud_suspects(spark, medium_dir, rows_per_segment=200))
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning(card_id" in line]
     assert any("_seg" in line for line in exchanges)
+
+
+def test_suspect_changes_order_each_card_once(spark, small_dir):
+    plan = plan_text(cards.incremental_suspect_changes(spark, small_dir))
+    assert sum(line.strip(" :+-*()0123456789").startswith("Window ") for line in plan.splitlines()) == 1
