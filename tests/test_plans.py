@@ -59,3 +59,8 @@ def test_hot_cards_are_split_across_tasks(spark, medium_dir):
 def test_suspect_changes_order_each_card_once(spark, small_dir):
     plan = plan_text(cards.incremental_suspect_changes(spark, small_dir))
     assert sum(line.strip(" :+-*()0123456789").startswith("Window ") for line in plan.splitlines()) == 1
+
+
+def test_distinct_payments_are_kept_for_repeated_numbers_only(spark, small_dir):
+    plan = plan_text(merchants.double_payment_exposure(spark, small_dir))
+    assert -1 < plan.index("Expand") < plan.index("LeftSemi")  # the expanded rows come out of the join
