@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapclear.operators import runs as rn
-from tapclear.plans import daily, documents
+from tapclear.plans import daily, documents, steps
 from tapclear.plans.store import SettlementStore
 from tapclear.sources.text import PublishConflict, publish_text
 from tests import fixture_tables as fx
@@ -156,8 +156,14 @@ def test_negative_total_at_month_end_fails(spark, tmp_path):
     rows = [(1, "T000000003", 5, 1000, -700, 1700, "OK", None)]
     folder = fx.write_tables(spark, str(tmp_path / "tables"), raw_transactions=fx.feed_rows(rows))
     store = store_for(spark, folder, tmp_path)
-    with pytest.raises(daily.RunFailed):
-        daily.run_daily(store, dt.date(2024, 2, 29))
+    # Printing the payment fails, so the run settles it and leaves it out of the bank file.
+    result = daily.run_daily(store, dt.date(2024, 2, 29))
+    assert (result.decision, result.payments) == ("PROCEED", 1)
+    assert [(r.merchant_id, r.amount_cents, r.print_status) for r in store.settlements().collect()] == [(100000002, -700, "F")]
+    assert [r.lodgement_ref for r in store.ledger().collect()] == ["290220240000001"]
+    assert store.printed().count() == 0
+    with pytest.raises(Exception, match="missing, negative"):
+        steps.print_bank_file(store, dt.date(2024, 2, 29))
 
 
 def test_second_ingest_adds_nothing(spark, tables, tmp_path):
