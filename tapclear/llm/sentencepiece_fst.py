@@ -20,6 +20,7 @@ import os
 import re
 import struct
 import unicodedata
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import pairwise
@@ -30,11 +31,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapclear.llm.tables import table
+from tapclear.llm.text import give_back_memory
 
 BLANK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 NORMAL, UNKNOWN, CONTROL, USER, BYTE = 1, 2, 3, 4, 6
-#: Parts of texts whose ids a task remembers; it begins anew when there are more.
+#: Parts of texts whose ids a task remembers, and pairs of pieces; it begins anew when there are more.
 REMEMBERED = 200_000
 
 
@@ -99,12 +101,18 @@ class Transducer:
             self._compile_merges()
 
     def _compile_arcs(self) -> None:
-        """``arcs``: by the characters read so far, the pieces that end among them, longest first."""
+        """``arcs``: by the characters read so far, the pieces that end among them, longest first.
+
+        Characters that end no piece share the arcs of those before them.
+        """
         self.arcs: dict[str, tuple[tuple[int, int], ...]] = {}
         for piece in self.ids:
+            arcs = ()
             for k in range(1, len(piece) + 1):
-                if piece[:k] not in self.arcs:
-                    self.arcs[piece[:k]] = tuple((n, self.ids[piece[:n]]) for n in range(k, 0, -1) if piece[:n] in self.ids)
+                read = piece[:k]
+                if read not in self.arcs:
+                    self.arcs[read] = ((k, self.ids[read]), *arcs) if read in self.ids else arcs
+                arcs = self.arcs[read]
 
     def _compile_merges(self) -> None:
         """For each piece, what its first and last parts are while merging builds it, and until when.
@@ -112,8 +120,9 @@ class Transducer:
         ``heads[i]`` and ``tails[i]`` list (part, score of the merge that takes it up) from the single character to
         the whole piece. Pieces that merging never builds lose their arcs.
         """
-        self.heads: dict[int, list[tuple[str, float]]] = {}
-        self.tails: dict[int, list[tuple[str, float]]] = {}
+        self.heads: dict[int, tuple[tuple[str, float], ...]] = {}
+        self.tails: dict[int, tuple[tuple[str, float], ...]] = {}
+        pairs: dict[tuple[str, float], tuple[str, float]] = {}  # pieces that begin or end alike share their parts
         for piece, i in self.ids.items():
             parts, head, tail = list(piece), [], []
             while len(parts) > 1:
@@ -122,13 +131,15 @@ class Transducer:
                     break
                 k = -best[1]
                 if k == 0:
-                    head.append((parts[0], best[0]))
+                    head.append(pairs.setdefault(pair := (parts[0], best[0]), pair))
                 if k == len(parts) - 2:
-                    tail.append((parts[-1], best[0]))
+                    tail.append(pairs.setdefault(pair := (parts[-1], best[0]), pair))
                 parts[k : k + 2] = [parts[k] + parts[k + 1]]
             if len(parts) == 1:
-                self.heads[i], self.tails[i] = [*head, (piece, -np.inf)], [*tail, (piece, -np.inf)]
-        self.arcs = {k: tuple(a for a in arcs if a[1] in self.heads) for k, arcs in self.arcs.items()}
+                whole = (piece, -np.inf)
+                self.heads[i], self.tails[i] = (*head, whole), (*tail, whole)
+        if len(self.heads) < len(self.ids):
+            self.arcs = {k: tuple(a for a in arcs if a[1] in self.heads) for k, arcs in self.arcs.items()}
 
     def may_follow(self, one: int, two: int) -> bool:
         """Whether merging leaves the border between two neighbouring pieces as it is.
@@ -180,41 +191,53 @@ class Transducer:
         """
         if not self.merges:
             return self._least_sum(part)
-        n, at, skip = len(part), 0, 0
+        whole = self.ids.get(part)
+        if whole in self.heads:
+            return [whole]
+        n, at, skip, before = len(part), 0, 0, -1
         path: list[tuple[int, int, int]] = []  # where an arc begins, its number among the arcs there, its piece
-        closed, arcs_from, follows = set(), {}, self.follows
+        closed, arcs_from, follows, known = set(), {}, self.follows, self.arcs
         while at < n:
             arcs = arcs_from.get(at)
             if arcs is None:
-                end = at + 1
-                while end < n and part[at : end + 1] in self.arcs:
-                    end += 1
-                arcs = arcs_from[at] = self.arcs.get(part[at:end]) or ((1, -1),)
-            before = path[-1][2] if path else -1
-            for k in range(skip, len(arcs)):
-                size, piece = arcs[k]
-                if at + size in closed:
-                    continue
-                if before >= 0 and piece >= 0:
+                # All beginnings of what has arcs have arcs, so the search may start at the third character.
+                end = at + 3
+                if end > n or (arcs := known.get(part[at:end])) is None:
+                    end = at + 2
+                    arcs = known.get(part[at:end]) or known.get(part[at])
+                else:
+                    while end < n:
+                        end += 1
+                        longer = known.get(part[at:end])
+                        if longer is None:
+                            break
+                        arcs = longer
+                arcs = arcs_from[at] = arcs or ((1, -1),)
+            k = skip
+            for size, piece in arcs[skip:] if skip else arcs:
+                if at + size not in closed:
+                    if before < 0 or piece < 0:
+                        break
                     pair = before << 32 | piece
                     fits = follows.get(pair)
                     if fits is None:
                         fits = follows[pair] = self.may_follow(before, piece)
-                    if not fits:
-                        continue
-                path.append((at, k, piece))
-                at, skip = at + size, 0
-                break
+                    if fits:
+                        break
+                k += 1
             else:
                 closed.add(at)
                 at, k, _ = path.pop()
-                skip = k + 1
+                skip, before = k + 1, path[-1][2] if path else -1
+                continue
+            path.append((at, k, piece))
+            at, skip, before = at + size, 0, piece
         return [i for begin, _, piece in path for i in ((piece,) if piece >= 0 else self._spell(part[begin]))]
 
     def _ids_of(self, part: str) -> bytes:
         ids = self._parts.get(part)
         if ids is None:
-            ids = self._parts[part] = np.array(self.shortest_path(part), np.int32).tobytes()
+            ids = self._parts[part] = array("i", self.shortest_path(part)).tobytes()
         return ids
 
     def forget(self) -> None:
@@ -233,7 +256,9 @@ class Transducer:
             return b""
         parts, known = self.split(" " + text if self.blank_first else text), self._parts
         if len(known) > REMEMBERED:
-            self.forget()
+            known.clear()
+        if len(self.follows) > REMEMBERED:
+            self.follows.clear()
         for part in [p for p in set(parts) if p not in known]:
             border = self.border(part)
             if border:
@@ -307,6 +332,7 @@ def tokenize(docs: DataFrame, model_file: str | None = None) -> DataFrame:
                      pa.array(np.diff(ends), pa.int32()), model.decode(ids, ends)],
                     [*part.schema.names, *added])
         model.forget()  # the process goes on to other tasks
+        give_back_memory()
 
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema), "token_ids array<int>, n_tokens int, decoded string"])
     return kept.mapInArrow(run, schema)

@@ -8,6 +8,7 @@ import random
 import re
 from fractions import Fraction
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,6 +67,19 @@ def test_near_duplicates_equal_all_pairs(docs, texts, size, similarity, monkeypa
     assert found == {i: (len(s), root(i)) for i, s in sets.items()}
 
 
+def test_signatures_join_all_sets_that_link_and_no_strangers():
+    r, similarity = np.random.default_rng(3), Fraction(4, 5)
+    bands = shingle_join._bands(similarity, 1 << 34)
+    sets = [np.unique(r.integers(0, 2**63, n).astype(np.uint64)) for n in r.integers(2, 400, 300)]
+    for left_out in (0.0, 0.7, 1.0):  # the share of each set's shingles that very many texts hold
+        common = np.sort(np.concatenate([s[: int(left_out * len(s))] for s in sets]))
+        signs = [set(shingle_join._signatures(s, common, similarity, bands).tolist()) for s in sets]
+        assert len(set().union(*signs)) == sum(map(len, signs))  # the sets have no shingle in common
+        for s, own in zip(sets, signs):
+            other = np.sort(s[r.permutation(len(s))[: max(1, -(-4 * len(s) // 5))]])
+            assert len(other) == len(s) or own & set(shingle_join._signatures(other, common, similarity, bands).tolist())
+
+
 def test_sets_of_a_frequent_signature_are_not_gathered_in_one_task(spark):
     signed = spark.createDataFrame([(k, 7) for k in range(3, 50)] + [(1, 8), (3, 8), (2, 9)], "set_id long, signature long")
     found = shingle_join._candidates(signed)
