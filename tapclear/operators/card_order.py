@@ -86,17 +86,19 @@ def with_segments(df: DataFrame, key: str, rows_per_segment: int, order: list[Co
 
 
 def ordered_history(df: DataFrame, key: str = "card_id", rows_per_segment: int = ROWS_PER_SEGMENT,
-                    order: list[Column] | None = None, known: str | None = None) -> DataFrame:
+                    order: list[Column] | None = None, known: str | None = None, most_rows: int | None = None) -> DataFrame:
     """Rows with non-null ``key`` plus ``seq`` (1-based position) and ``previous_new_value``.
 
     ``df`` must carry the ten feed columns.  Rows whose key is NULL are left out:
     they belong to no card and are never compared.  ``order`` defaults to the
     comparison order.  ``known`` names a boolean column; ``previous_known`` then holds,
     as a struct, ``card_new_value`` of the last earlier row where it is true, or NULL without one.
+    ``most_rows`` is a number of rows that no key exceeds, if the caller knows one; it can spare counting them.
     """
     order = order or comparison_order()
     keyed = df.where(F.col(key).isNotNull())
-    rows = with_segments(keyed, key, rows_per_segment, order)
+    few = most_rows is not None and most_rows <= rows_per_segment
+    rows = None if few else with_segments(keyed, key, rows_per_segment, order)
     known_value = F.when(F.col(known), F.struct("card_new_value")) if known else None
 
     def last_known(w) -> list[Column]:

@@ -87,20 +87,21 @@ class FeedStreamJob:
             for consumer in self.consumers:
                 consumer(batch, None, batch_id)
             return
-        rows = batch.select(*FEED_COLUMNS).distinct().persist()
+        rows = batch.select(*FEED_COLUMNS)
         span = rows.agg(F.min("download_date").alias("lo"), F.max("download_date").alias("hi")).first()
         if span.lo is None:
-            rows.unpersist()
             return
         # Equal rows share their download time, so only that span of history can hold a copy.
         in_span = (F.col("download_date") >= F.lit(span.lo)) & (F.col("download_date") <= F.lit(span.hi))
         known = self.ledger.where(in_span).unionByName(self.appended(before=batch_id).where(in_span).select(*FEED_COLUMNS))
-        fresh = rows.subtract(known).withColumn("lodgement_ref", F.lit(None).cast("string"))
+        # One grouping both finds the known rows and drops copies, so the feed is shuffled once.
+        both = rows.withColumn("_known", F.lit(False)).unionByName(known.withColumn("_known", F.lit(True)))
+        fresh = both.groupBy(*FEED_COLUMNS).agg(F.max("_known").alias("_known")).where(~F.col("_known"))
+        fresh = fresh.select(*FEED_COLUMNS, F.lit(None).cast("string").alias("lodgement_ref"))
         self.publish("appended", fresh, batch_id)
         new_rows = self.appended().where(F.col(BATCH) == batch_id).drop(BATCH)
         for consumer in self.consumers:
             consumer(batch, new_rows, batch_id)
-        rows.unpersist()
 
     def run(self, feed_path: str, files_per_batch: int | None = None) -> None:
         """Process everything available now, then stop."""
@@ -197,12 +198,15 @@ class BalanceBreaks:
         self.cards.publish("card_history", carded, batch_id)
         buckets = self.cards.of(carded)
         starts = carded.groupBy("card_id").agg(F.min(order_struct()).alias("_from"))
-        hist = self.history(buckets, batch_id).join(starts, "card_id")
+        history = self.history(buckets, batch_id)
+        # Counting all stored rows of each card moves a number per card; counting them after the join would move the rows.
+        busiest = history.groupBy("card_id").count().agg(F.max("count")).first()[0]
+        hist = history.join(starts, "card_id")
         earlier = hist.where(order_struct() < F.col("_from"))
         seed = earlier.groupBy("card_id").agg(
             F.max_by("card_new_value", order_struct()).alias("_seed"), F.count("*").alias("_before")
         )
-        suffix = ordered_history(hist.where(order_struct() >= F.col("_from")).select(*FEED_COLUMNS))
+        suffix = ordered_history(hist.where(order_struct() >= F.col("_from")).select(*FEED_COLUMNS), most_rows=busiest)
         suffix = suffix.join(seed, "card_id", "left")
         first_here = F.col("seq") == 1
         previous = F.when(first_here, F.col("_seed")).otherwise(F.col("previous_new_value"))

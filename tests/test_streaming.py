@@ -105,3 +105,19 @@ def test_card_state_holds_one_entry_per_card(spark, small_dir, split_feed, tmp_p
     assert normalise(again.collect()) == before
     state = spark.read.format("statestore").load(str(root / "_card_state"))
     assert state.count() == state.select("key.card_id").distinct().count() == len(before)
+
+
+def test_a_batch_moves_its_cards_histories_once(spark, small_dir, tmp_path, monkeypatch):
+    from tapclear.operators import card_order
+    from tapclear.sources.tables import Tables
+    from tapclear.streaming.feed_stream import BalanceBreaks, FeedStreamJob
+
+    t = Tables(spark, small_dir)
+    job = FeedStreamJob(spark, t.ledger, str(tmp_path / "job"))
+    breaks = BalanceBreaks(job)
+    breaks.start()
+    counted = []
+    monkeypatch.setattr(card_order, "with_segments", lambda *rows: counted.append(rows))
+    job.handle(t.raw_transactions, 0)
+    assert not counted  # no card has so many rows that the joined histories must be counted before they are sorted
+    assert_same(breaks.current(), small_dir, streams.STREAMING_BALANCE_BREAKS_SQL)
