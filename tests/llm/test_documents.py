@@ -80,6 +80,17 @@ def test_signatures_join_all_sets_that_link_and_no_strangers():
             assert len(other) == len(s) or own & set(shingle_join._signatures(other, common, similarity, bands).tolist())
 
 
+def test_many_shared_signatures_are_found_without_another_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "SHARED_ROWS", 2)
+    signed = spark.createDataFrame([(i, s) for s in range(-3, 4) for i in (abs(s), 10 + s, 20)], "set_id long, signature long")
+    joins = []
+    kept = shingle_join.stored
+    monkeypatch.setattr(shingle_join, "stored", lambda df: joins.append(df._jdf.queryExecution().executedPlan().toString()) or kept(df))
+    found = {(r.a, r.b) for r in shingle_join._candidates(signed).collect()}
+    assert found == {(i, abs(s)) for s in range(-3, 4) for i in (10 + s, 20)}
+    assert len(joins) == 5 and all("BroadcastHashJoin" in plan for plan in joins[1:])
+
+
 def test_sets_of_a_frequent_signature_are_not_gathered_in_one_task(spark):
     signed = spark.createDataFrame([(k, 7) for k in range(3, 50)] + [(1, 8), (3, 8), (2, 9)], "set_id long, signature long")
     found = shingle_join._candidates(signed)
