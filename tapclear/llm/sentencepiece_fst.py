@@ -17,6 +17,7 @@ from blank to blank, and parts that occur again are looked up.
 from __future__ import annotations
 
 import os
+import pickle
 import re
 import struct
 import unicodedata
@@ -240,11 +241,6 @@ class Transducer:
             ids = self._parts[part] = array("i", self.shortest_path(part)).tobytes()
         return ids
 
-    def forget(self) -> None:
-        """Free what was kept to spare repeated work."""
-        self._parts.clear()
-        self.follows.clear()
-
     def encode(self, text: str) -> bytes:
         """The ids of a text's pieces as 32-bit integers; an empty text has none."""
         if self.normal_form:
@@ -316,12 +312,13 @@ def tokenize(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     it's the model in the folder that TOKENIZER_DIR names.
     """
     compiled = compile_model(model_file or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
-    shared = docs.sparkSession.sparkContext.broadcast(compiled)  # of the size of the vocabulary
+    # Workers keep what was broadcast while they wait, so the model is sent packed and each task has its own for as long as it runs.
+    packed = docs.sparkSession.sparkContext.broadcast(pickle.dumps(compiled))  # of the size of the vocabulary
     added = ("token_ids", "n_tokens", "decoded")
     kept = docs.drop(*added)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = pickle.loads(packed.value)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
@@ -331,8 +328,10 @@ def tokenize(docs: DataFrame, model_file: str | None = None) -> DataFrame:
                     [*part.columns, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids)),
                      pa.array(np.diff(ends), pa.int32()), model.decode(ids, ends)],
                     [*part.schema.names, *added])
-        model.forget()  # the process goes on to other tasks
-        give_back_memory()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from encoded(batches)
+        give_back_memory()  # the process goes on to other tasks
 
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema), "token_ids array<int>, n_tokens int, decoded string"])
     return kept.mapInArrow(run, schema)

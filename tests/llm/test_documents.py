@@ -9,9 +9,11 @@ import re
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tapclear.llm import byte_model, decontaminate, license_scan, line_dedup, quality, sentencepiece_fst, shingle_join, toxicity
 
 BLANK = r"[^\x20\x09-\x0D]+"
@@ -342,6 +344,18 @@ def test_tokenizer_equals_the_library_and_round_trips(docs, texts):
     assert all(x.decoded == (x.text or "") and x.n_tokens == len(x.token_ids) for x in rows) and len(rows) == len(texts)
 
 
+def test_long_texts_go_to_python_tasks_in_small_batches(spark, docs):
+    spark.conf.unset(name := "spark.sql.execution.arrow.maxBytesPerBatch")
+    try:
+        corpus_pipeline.tokens(spark, docs, "")
+        texts = spark.range(0, 48, 1, 1).select(F.repeat(F.lit("x"), 1 << 20).alias("text"))
+        sizes = texts.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"size": [b.nbytes]}) for b in batches), "size long").collect()
+        assert sum(r["size"] for r in sizes) >= 48 << 20
+        assert max(r["size"] for r in sizes) <= 8 << 20
+    finally:
+        spark.conf.unset(name)
+
+
 def test_unigram_path_has_the_least_weight():
     pieces = [("<unk>", 0.0, 2), ("▁a", -1.0, 1), ("b", -1.0, 1), ("ab", -3.0, 1), ("▁", -0.5, 1), ("bb", -1.5, 1), ("▁ab", -2.5, 1)]
     model = sentencepiece_fst.Transducer(pieces, merges=False)
