streaming_balance_breaks: write new rows once and count cards' rows once

Symptom: The job read its input and its own tables again and again: each batch's new rows four times, and all stored histories of the touched cards just to find the card with the most rows.
Evidence: On a ledger of 1,173,526 rows and a feed of 1,510,044 rows, 18,022,990 rows were read for 211,134 suspects; 461 MB were written to shuffles and 592 MB read.
Fix: Appended rows are stored in their cards' buckets and serve as history there, instead of being copied. Each card's earliest new row and its number of rows are stored once per batch, and later steps read those. Job folders made before this change can't be resumed.
Effect: at 1 GB of input CPU 1410 -> 1168 s, shuffle 9.93 -> 9.41 GB, spill 0.00 -> 0.00 GB, read 8.49 -> 7.36 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 806 -> 805 MB; at 6 GB of input CPU 6528 -> 4465 s, shuffle 62.33 -> 59.04 GB, spill 3.02 -> 2.55 GB, read 53.01 -> 46.01 GB, longest task 26 -> 29 s, peak JVM execution memory of a task 2286 -> 1745 MB; with hot keys, at 1 GB of input CPU 1429 -> 1425 s, shuffle 11.04 -> 10.52 GB, spill 0.00 -> 0.00 GB, read 9.30 -> 7.87 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 974 -> 973 MB.

@@ -29,9 +29,12 @@ def is_break() -> F.Column:
     return (F.col("seq") > 1) & ~F.coalesce(F.col("card_old_value") <= F.col("previous_new_value"), F.lit(False))
 
 
-def card_balance_history(ledger: DataFrame, rows_per_segment: int = ROWS_PER_SEGMENT) -> DataFrame:
-    """Every carded ledger row with its position, previous balance, rise and break flag."""
-    hist = ordered_history(ledger, "card_id", rows_per_segment)
+def card_balance_history(ledger: DataFrame, rows_per_segment: int = ROWS_PER_SEGMENT, most_rows: int | None = None) -> DataFrame:
+    """Every carded ledger row with its position, previous balance, rise and break flag.
+
+    ``most_rows`` is a number of rows that no card exceeds, if the caller knows one.
+    """
+    hist = ordered_history(ledger, "card_id", rows_per_segment, most_rows=most_rows)
     return hist.withColumn("rise", F.col("card_old_value") - F.col("previous_new_value")).withColumn(
         "is_break", is_break()
     )

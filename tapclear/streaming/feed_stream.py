@@ -62,6 +62,8 @@ class FeedStreamJob:
         self.ledger = None if ledger is None else ledger.select(*FEED_COLUMNS)
         self.root = root.rstrip("/")
         self.consumers: list[Callable[[DataFrame, DataFrame | None, int], None]] = []
+        #: Cuts the appended rows by card, if a consumer looks them up that way.
+        self.buckets: CardBuckets | None = None
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -77,7 +79,7 @@ class FeedStreamJob:
         return write_once(df, f"{self.path(name)}/{BATCH}={batch_id}", self.path("_staging"), *partition_by)
 
     def appended(self, before: int | None = None) -> DataFrame:
-        rows = self.table("appended", LEDGER)
+        rows = (self.buckets or self).table("appended", LEDGER).drop(BUCKET)
         if before is not None:
             rows = rows.where(F.col(BATCH) < before)
         return rows
@@ -98,7 +100,7 @@ class FeedStreamJob:
         both = rows.withColumn("_known", F.lit(False)).unionByName(known.withColumn("_known", F.lit(True)))
         fresh = both.groupBy(*FEED_COLUMNS).agg(F.max("_known").alias("_known")).where(~F.col("_known"))
         fresh = fresh.select(*FEED_COLUMNS, F.lit(None).cast("string").alias("lodgement_ref"))
-        self.publish("appended", fresh, batch_id)
+        (self.buckets or self).publish("appended", fresh, batch_id)
         new_rows = self.appended().where(F.col(BATCH) == batch_id).drop(BATCH)
         for consumer in self.consumers:
             consumer(batch, new_rows, batch_id)
@@ -149,6 +151,8 @@ class CardBuckets:
         """The published rows of some buckets, or of all; other buckets' files aren't opened."""
         path = self.job.path(name)
         schema = StructType(columns.fields + [StructField(BATCH, LongType()), StructField(BUCKET, IntegerType())])
+        if not exists(self.job.spark, path):
+            return self.job.spark.createDataFrame([], schema).limit(0)
         rows = self.job.spark.read.schema(schema).option("basePath", path).parquet(f"{path}/{BATCH}=*")
         return rows if buckets is None else rows.where(F.col(BUCKET).isin(buckets))
 
@@ -165,42 +169,51 @@ class BalanceBreaks:
     of history from the card's earliest new row on, seeded with the balance
     of the row just before that point.  Earlier suspects of the card are
     kept as they were.  Suspects are stored with all ten feed columns so the
-    suffix can be cut by the same order.  History, suspects and the batch that
-    last touched each card are kept in buckets of cards.
+    suffix can be cut by the same order.  History (the starting ledger's and
+    the appended rows), suspects and how many rows each batch brought each
+    card are kept in buckets of cards.
     """
 
     HISTORY = StructType([RAW_TRANSACTIONS[c] for c in FEED_COLUMNS])
     SUSPECTS = StructType(HISTORY.fields + [StructField("previous_new_value", LongType())])
-    TOUCHED = StructType([RAW_TRANSACTIONS["card_id"]])
+    TOUCHED = StructType([RAW_TRANSACTIONS["card_id"], StructField("rows", LongType())])
 
     def __init__(self, job: FeedStreamJob):
         self.job, self.cards = job, CardBuckets(job)
+        job.buckets = self.cards
         job.consumers.append(self)
 
     def start(self) -> None:
         self.cards.start()
-        base = self.job.ledger.where(F.col("card_id").isNotNull())
-        if exists(self.job.spark, f"{self.job.path('touched')}/{BATCH}=-1"):
+        if exists(self.job.spark, f"{self.job.path('suspects')}/{BATCH}=-1"):
             return
+        base = self.job.ledger.where(F.col("card_id").isNotNull())
         self.cards.publish("card_history", base, -1)
-        self.cards.publish("suspects", fraud.card_balance_history(base).where("is_break").select(*self.SUSPECTS.names), -1)
-        self.cards.publish("touched", base.select("card_id").distinct(), -1)
+        self.cards.publish("touched", base.groupBy("card_id").agg(F.count("*").alias("rows")), -1)
+        busiest = self.cards.table("touched", self.TOUCHED).agg(F.max("rows")).first()[0]
+        breaks = fraud.card_balance_history(base, most_rows=busiest).where("is_break")
+        self.cards.publish("suspects", breaks.select(*self.SUSPECTS.names), -1)
 
     def _suspects(self, buckets: list[int] | None = None) -> DataFrame:
         latest = self.cards.table("touched", self.TOUCHED, buckets).groupBy("card_id").agg(F.max(BATCH).alias(BATCH))
         return self.cards.table("suspects", self.SUSPECTS, buckets).join(latest, ["card_id", BATCH], "left_semi").select(*self.SUSPECTS.names)
 
     def history(self, buckets: list[int], upto: int) -> DataFrame:
-        return self.cards.table("card_history", self.HISTORY, buckets).where(F.col(BATCH) <= upto).select(*FEED_COLUMNS)
+        rows = self.cards.table("card_history", self.HISTORY, buckets).unionByName(self.cards.table("appended", self.HISTORY, buckets))
+        return rows.where((F.col(BATCH) <= upto) & F.col("card_id").isNotNull()).select(*FEED_COLUMNS)
 
     def __call__(self, batch: DataFrame, new_rows: DataFrame, batch_id: int) -> None:
-        carded = new_rows.where(F.col("card_id").isNotNull()).select(*FEED_COLUMNS)
-        self.cards.publish("card_history", carded, batch_id)
-        buckets = self.cards.of(carded)
-        starts = carded.groupBy("card_id").agg(F.min(order_struct()).alias("_from"))
+        carded = new_rows.where(F.col("card_id").isNotNull())
+        # Each card's earliest new row: once stored, all steps below read it instead of the new rows, and joins know its size.
+        first = F.min_by(F.struct(*FEED_COLUMNS), order_struct()).alias("first")
+        self.job.publish("starts", carded.groupBy("card_id").agg(first, F.count("*").alias("rows")).select("first.*", "rows"), batch_id)
+        touched = self.job.spark.read.parquet(f"{self.job.path('starts')}/{BATCH}={batch_id}")
+        starts = touched.select("card_id", order_struct().alias("_from"))
+        buckets = self.cards.of(touched)
         history = self.history(buckets, batch_id)
-        # Counting all stored rows of each card moves a number per card; counting them after the join would move the rows.
-        busiest = history.groupBy("card_id").count().agg(F.max("count")).first()[0]
+        before = self.cards.table("touched", self.TOUCHED, buckets).where(F.col(BATCH) < batch_id)
+        rows = before.select("card_id", "rows").unionByName(touched.select("card_id", "rows"))
+        busiest = rows.groupBy("card_id").agg(F.sum("rows").alias("rows")).agg(F.max("rows")).first()[0]
         hist = history.join(starts, "card_id")
         earlier = hist.where(order_struct() < F.col("_from"))
         seed = earlier.groupBy("card_id").agg(
@@ -219,7 +232,7 @@ class BalanceBreaks:
             .select(*self.SUSPECTS.names)
         )
         self.cards.publish("suspects", kept.unionByName(recomputed), batch_id)
-        self.cards.publish("touched", starts.select("card_id"), batch_id)
+        self.cards.publish("touched", touched.select("card_id", "rows"), batch_id)
 
     def current(self) -> DataFrame:
         return self._suspects().select(*fraud.SUSPECT_COLUMNS)

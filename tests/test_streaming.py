@@ -7,8 +7,10 @@ import shutil
 
 import pytest
 
+from tapclear.operators.fraud import fraud_suspects
 from tapclear.plans import streams
 from tapclear.sources.schemas import RAW_TRANSACTIONS
+from tests import fixture_tables as fx
 from tests.sql_check import assert_same, normalise
 
 JOBS = ["streaming_ingest", "streaming_balance_breaks", "streaming_merchant_open_totals",
@@ -121,3 +123,38 @@ def test_a_batch_moves_its_cards_histories_once(spark, small_dir, tmp_path, monk
     job.handle(t.raw_transactions, 0)
     assert not counted  # no card has so many rows that the joined histories must be counted before they are sorted
     assert_same(breaks.current(), small_dir, streams.STREAMING_BALANCE_BREAKS_SQL)
+
+
+def test_rows_are_counted_once_and_kept_in_one_place(spark, small_dir, tmp_path, monkeypatch):
+    from tapclear.operators import card_order
+    from tapclear.sources.tables import Tables
+    from tapclear.streaming.feed_stream import BalanceBreaks, FeedStreamJob
+
+    t = Tables(spark, small_dir)
+    job = FeedStreamJob(spark, t.ledger, str(tmp_path / "job"))
+    breaks = BalanceBreaks(job)
+    counted = []
+    monkeypatch.setattr(card_order, "with_segments", lambda *rows: counted.append(rows))
+    breaks.start()
+    job.handle(t.raw_transactions, 0)
+    assert not counted
+    # Histories find the new rows where the job appended them.
+    assert {p.parent.name for p in (tmp_path / "job").glob("*/batch_id=0") if any(p.glob("card_bucket=*"))} == {"appended", "suspects", "touched"}
+    assert breaks.history(list(range(breaks.cards.count)), 0).count() == job.ledger.unionByName(job.appended().select(*job.ledger.columns)).where("card_id is not null").count()
+
+
+def test_breaks_after_batches_without_new_rows_or_cards(spark, tmp_path):
+    from tapclear.sources.tables import Tables
+    from tapclear.streaming.feed_stream import BalanceBreaks, FeedStreamJob
+
+    known = [(*r, None) for r in fx.feed_rows()[2:5]] * 2  # made up: each row is in the ledger twice
+    t = Tables(spark, fx.write_tables(spark, str(tmp_path / "tables"), ledger=known))
+    job = FeedStreamJob(spark, t.ledger, str(tmp_path / "job"))
+    breaks = BalanceBreaks(job)
+    breaks.start()
+    parts = ["transaction_nr in (2, 3)", "card_id is null", "transaction_nr > 4", "true"]
+    for k, part in enumerate(parts):
+        job.handle(t.raw_transactions.where(part), k)
+    assert [job.appended().where(f"batch_id = {k}").count() for k in range(len(parts))] == [0, 2, 3, 1]
+    expected = fraud_suspects(t.ledger.select(*job.ledger.columns).unionByName(job.appended().select(*job.ledger.columns)))
+    assert normalise(breaks.current().collect()) == normalise(expected.collect())
