@@ -60,7 +60,10 @@ def advice_lines(ledger: DataFrame, payments: DataFrame, rows_per_segment: int =
     """
     order = [F.col(c).asc_nulls_last() for c in ("transaction_date", "transaction_nr", "download_date", "terminal_id", "card_id", "card_old_value",
                                                  "amount_cents", "card_new_value", "status", "error_code")]
-    paid = ledger.join(payments.select("lodgement_ref", "merchant_id"), "lodgement_ref")
+    # References begin with the date of payment, so a date's lie close together; other rows are left out before the join moves any.
+    first, last = payments.agg(F.min("lodgement_ref"), F.max("lodgement_ref")).first()
+    near = ledger.where(F.col("lodgement_ref").between(F.lit(first), F.lit(last)))
+    paid = near.join(payments.select("lodgement_ref", "merchant_id"), "lodgement_ref")
     dealt = with_segments(paid, "lodgement_ref", rows_per_segment, order)
     segment = ["lodgement_ref"] if dealt is None else ["lodgement_ref", "_seg"]
     so_far = Window.partitionBy(*segment).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)

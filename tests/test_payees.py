@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
 from tapclear.plans import payees, steps
 from tapclear.plans.store import SettlementStore
+from tapclear.sources.schemas import LEDGER
 from tests import fixture_tables as fx
 from tests.sql_check import normalise
 
@@ -40,6 +42,25 @@ def test_long_advices_are_the_same_in_segments(spark, small_dir):
     assert rows(payees.advice_lines(store.ledger(), store.settlements(), rows_per_segment=7)) == rows(whole)
 
 
+def test_a_date_s_advices_leave_other_rows_out_of_the_join(spark, small_dir):
+    store = SettlementStore.create(spark, small_dir)
+    payments = store.settlements().where("settlement_date = DATE '2024-01-15'")
+    lines = payees.advice_lines(store.ledger(), payments)
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"lodgement_ref#\d+ >= 15012024\d+.*lodgement_ref#\d+ <= 15012024\d+", plan)
+    assert payees.advice_lines(store.ledger(), payments.limit(0)).count() == 0
+
+
+def test_advices_of_unusual_references(spark):
+    """References and rows are made up: other forms than a date and a number, missing ones, and a row that is there twice."""
+    refs = ["150120240000002", "150120240000002", "", "~", None, "150120240000001", "zz"]
+    ledger = spark.createDataFrame([(*r, ref) for r, ref in zip(fx.feed_rows(), refs)], LEDGER)
+    payments = spark.createDataFrame([("150120240000002", 1), ("", 2), ("~", 3), ("15012024", 4)], "lodgement_ref string, merchant_id long")
+    lines = payees.advice_lines(ledger, payments)
+    assert sorted((r.lodgement_ref, r.merchant_id, r.line_nr, r.transaction_nr, r.running_cents) for r in lines.collect()) == [
+        ("", 2, 1, 2, 501), ("150120240000002", 1, 1, 1, 1500), ("150120240000002", 1, 2, 1, 3000), ("~", 3, 1, 3, 2000)]
+
+
 def test_a_replaced_transaction_is_paid_once(spark, tmp_path):
     later = fx.DOWNLOAD + dt.timedelta(days=1)
     sent = fx.feed_rows([(1, "T000000001", 1, 10000, 3000, 7000, "OK", None), (2, "T000000001", 1, 7000, 500, 6500, "OK", None)])
