op4: find distinct byte sequences by sorting

Symptom: Asking the byte model for the sequences in the texts took as much Python time as scoring the texts with the answers.
Evidence: On 0.10 GB of documents, 1,188 CPU seconds were used per GB, of which Python 933; the stage that asks took 42 s of task time. np.unique hashes the numbers when it returns no counts or positions: 266 ns a byte, where sorting took 24.
Fix: Distinct sequences are found by sorting and dropping equal neighbours. They are the same, in the same order.
Effect: at 0.6 GB of input CPU 1172 -> 1031 s, shuffle 2.00 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 3.96 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 17012 -> 9246 s, shuffle 15.84 -> 15.84 GB, spill 0.00 -> 0.00 GB, read 38.32 -> 38.32 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 621 -> 621 MB; with hot keys, at 0.6 GB of input CPU 768 -> 650 s, shuffle 0.95 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.27 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 130 -> 130 MB.

@@ -53,6 +53,14 @@ def byte_sequences(data: np.ndarray, offsets: np.ndarray, depth: int = DEPTH) ->
     return code[at], offsets + np.arange(count + 1)
 
 
+def distinct_codes(codes: np.ndarray) -> np.ndarray:
+    """Distinct codes in ascending order. ``np.unique`` alone would hash them, which takes several times as long as sorting where many differ."""
+    codes = np.sort(codes)
+    new = np.ones(len(codes), bool)
+    new[1:] = codes[1:] != codes[:-1]
+    return codes[new]
+
+
 def _merged(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """Distinct codes and their total counts."""
     codes, counts = (np.concatenate([np.zeros(0, np.int64), *x]) for x in zip(*held)) if held else (np.zeros(0, np.int64),) * 2
@@ -307,10 +315,10 @@ def _ask(parts: int):
             group = batch.column("texts")[0].as_py()
             for texts in _opened(batch):
                 for _, data, offsets in runs(texts.column("text")):
-                    held.append(np.unique(byte_sequences(data, offsets)[0]))
+                    held.append(distinct_codes(byte_sequences(data, offsets)[0]))
                     if len(held) > 8:
-                        held[:] = [np.unique(np.concatenate(held))]
-        codes = np.unique(np.concatenate(held))
+                        held[:] = [distinct_codes(np.concatenate(held))]
+        codes = distinct_codes(np.concatenate(held))
         for part, at in _by_part(codes, parts):
             yield _packed([part], [group], [codes[at]], [None])
 
@@ -335,7 +343,7 @@ def _score(shared, parts: int):
                     codes, begins = byte_sequences(data, offsets)
                     distinct, place = np.unique(codes, return_inverse=True)
                     coded.append((texts.slice(rows.start, rows.stop - rows.start), distinct, place.astype(np.int32), begins))
-        known = np.unique(np.concatenate([np.zeros(0, np.int64), *(distinct for _, distinct, _, _ in coded)]))
+        known = distinct_codes(np.concatenate([np.zeros(0, np.int64), *(distinct for _, distinct, _, _ in coded)]))
         values = np.empty(len(known))
         for part, at in _by_part(known, parts):
             values[at] = answers.pop(part)

@@ -304,6 +304,14 @@ def test_byte_model_keeps_rare_sequences_of_a_large_corpus(spark):
     assert np.allclose([once, never], whole.log10(codes)) and once > never
 
 
+def test_distinct_codes_ascend():
+    import numpy as np
+
+    for codes in ([], [7], [5, 5, 5], [1 << 47, 0, 3, 0, 1 << 47, 2]):
+        found = byte_model.distinct_codes(np.array(codes, np.int64))
+        assert found.dtype == np.int64 and found.tolist() == sorted(set(codes))
+
+
 def test_byte_model_scores_repeated_and_null_ids_alike(spark, docs, texts, monkeypatch):
     rows = [(1, texts[2]), (1, texts[2]), (None, texts[3]), (None, "moss lamp"), (1, "moss lamp"), (2, None)]
     held = spark.createDataFrame(rows, "doc_id long, text string")
